@@ -20,6 +20,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def scalar_fields(schema: StructType) -> list[ScalarField]:
     """Every leaf of the schema, under a path like ``salaire.libelle`` or ``permis[].libelle``."""
     return [leaf for f in schema for leaf in _leaves(f.dataType, f.name, quoted(f.name))]
