@@ -1,0 +1,21 @@
+"""The two inputs that most queries take from an export of the raw tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerhouse.models.staging import staged_postal_codes
+from offerhouse.sources.tables import read_table
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "offer_history")
+
+
+def read_postal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal lookup, staged."""
+    return staged_postal_codes(read_table(spark, data_dir, "postal_codes"))
+
+
+def history_and_postal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_history(spark, data_dir), read_postal(spark, data_dir)

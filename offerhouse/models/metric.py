@@ -5,7 +5,7 @@ It counts mart rows that have an id, so an offer that a dimension repeats counts
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ CELL = ("offer_date", "region_name")
 TALLY_KEYS = (*CELL, *SECTOR_FIELDS, *QUALIFICATION_FIELDS)
 
 
+def last_metric_day(as_of: datetime) -> date:
+    return min(in_utc(as_of).date(), CALENDAR_END)
+
+
 def daily_offers_by_region(mart: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
     """The metric, counted from a mart."""
     counts = mart.groupBy(F.to_date("created_at").alias("offer_date"), "region_name").agg(
@@ -58,7 +62,7 @@ def cells_from_tallies(tallies: DataFrame, postal: DataFrame, as_of: datetime) -
 
 
 def _dense_cells(counts: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
-    days = day_series(CALENDAR_START, min(in_utc(as_of).date(), CALENDAR_END))
+    days = day_series(CALENDAR_START, last_metric_day(as_of))
     return fill_gaps(counts, regions(postal), "offer_date", days)
 
 

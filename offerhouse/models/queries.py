@@ -7,25 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.models import dimensions, mart, metric, staging
+from offerhouse.models.exports import history_and_postal, read_history, read_postal
 from offerhouse.models.star import MART, METRIC
 from offerhouse.operators.reuse import materialize
 from offerhouse.session import scratch_folder
 from offerhouse.sources.store import Store
-from offerhouse.sources.tables import HISTORY_AS_OF, read_table
+from offerhouse.sources.tables import HISTORY_AS_OF
 
 
 def _latest(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return staging.latest_offers(read_table(spark, data_dir, "offer_history"), *fields)
+    return staging.latest_offers(read_history(spark, data_dir), *fields)
 
 
 def staged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each offer: flattened, renamed and with parsed times."""
-    return staging.staged_offers(read_table(spark, data_dir, "offer_history"))
+    return staging.staged_offers(read_history(spark, data_dir))
 
 
 def staged_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One town, department and region for each five-character postal code."""
-    return staging.staged_postal_codes(read_table(spark, data_dir, "postal_codes"))
+    return read_postal(spark, data_dir)
 
 
 def dim_trainings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def dim_trainings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal codes that offers use and the lookup knows."""
     offers = _latest(spark, data_dir, "workplace_postal_code")
-    return dimensions.dim_locations(offers, staged_postal_codes(spark, data_dir))
+    return dimensions.dim_locations(offers, read_postal(spark, data_dir))
 
 
 def dim_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def fact_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_mart(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
     """Every offer with its qualification, place, sector and age; stored, and read back."""
     staged = staged_offers(spark, data_dir).drop(*staging.LISTS, "workplace_geolocation")
-    rows = mart.offers_mart(materialize(staged), staged_postal_codes(spark, data_dir), as_of)
+    rows = mart.offers_mart(materialize(staged), read_postal(spark, data_dir), as_of)
     return Store(spark, scratch_folder(spark, "mart")).replace(MART, rows)
 
 
@@ -70,6 +71,5 @@ def daily_offers_by_region(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """Offers created per day and region, zeros included; stored, and read back."""
-    history = read_table(spark, data_dir, "offer_history")
-    rows = metric.daily_offers_from_history(history, staged_postal_codes(spark, data_dir), as_of)
+    rows = metric.daily_offers_from_history(*history_and_postal(spark, data_dir), as_of)
     return Store(spark, scratch_folder(spark, "metric")).replace(METRIC, rows)
