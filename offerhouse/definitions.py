@@ -10,6 +10,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = frozenset(_FILES)
 
 
 def expand(statement: str) -> str:

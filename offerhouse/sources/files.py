@@ -35,6 +35,8 @@ class HadoopPath:
 
     def stamp(self) -> str:
         """Text that changes whenever the file is replaced."""
+        if not self.exists():
+            raise FileNotFoundError(str(self))
         status = self._fs.getFileStatus(self._path)
         return f"{self}:{status.getLen()}:{status.getModificationTime()}"
 

@@ -33,6 +33,10 @@ class ConcurrentUpdate(RuntimeError):
     """Another job committed first; nothing of this update became visible."""
 
 
+class MissingTable(LookupError):
+    """No commit has written the table yet."""
+
+
 class Snapshot:
     """A store as of one commit: its tables, and the notes that jobs keep beside them."""
 
@@ -49,7 +53,7 @@ class Snapshot:
 
     def _groups(self, table: str) -> list[tuple[StructType, list[str]]]:
         if table not in self:
-            raise LookupError(f"{self.root} holds no table {table}")
+            raise MissingTable(f"{self.root} holds no table {table}")
         return [
             (StructType.fromJson(group["schema"]), [f"{self.root}/{f}" for f in group["folders"]])
             for group in self.tables[table]
