@@ -36,7 +36,7 @@ def distance_km(
 
     shrink = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
     half_chord = F.sqrt(haversine(lat_a, lat_b) + shrink * haversine(lon_a, lon_b))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
 def cartesian_km(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:

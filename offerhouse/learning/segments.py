@@ -47,7 +47,10 @@ def department_segments(
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.0, predictionCol="segment")
+        # Only the row solver copes with fewer distinct profiles than segments.
+        k_means = KMeans(
+            k=n_segments, seed=seed, maxIter=100, tol=0.0, solver="row", predictionCol="segment"
+        )
         assigned = k_means.fit(points).transform(points)
     centre = F.avg("share").over(Window.partitionBy("segment", "sector_no"))
     return (

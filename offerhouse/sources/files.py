@@ -70,10 +70,10 @@ class Journal:
     """JSON entries numbered from 1. An entry is never changed, and a number is taken only once."""
 
     def __init__(self, folder: HadoopPath):
-        self._folder = folder
+        self.folder = folder
 
     def _entry(self, number: int) -> HadoopPath:
-        return self._folder / f"{number:010d}.json"
+        return self.folder / f"{number:010d}.json"
 
     def last_number(self) -> int:
         """The number of the newest entry, 0 if none. Numbers have no gaps, so it is bisected."""
