@@ -17,20 +17,13 @@ from offerhouse.ingest.listing import EmptyBatch, load_listing
 from offerhouse.ingest.postal import load_postal_file
 from offerhouse.plans.lock import AlreadyRunning
 from offerhouse.plans.refresh import Warehouse, refresh
-from offerhouse.plans.target import (
-    DEV,
-    PROD,
-    TARGETS,
-    ChecksFailed,
-    Verdict,
-    describe_models,
-    publish,
-)
+from offerhouse.plans.target import ChecksFailed, Verdict, describe_models, publish
 from offerhouse.quality.checks import ERROR, Check, with_severity
 from offerhouse.quality.suite import WAREHOUSE_CHECKS
 from offerhouse.session import create_session
 from offerhouse.sources.evolution import SchemaConflict
 from offerhouse.sources.landing import Landing
+from offerhouse.sources.layout import DEV, PROD, TARGETS
 from offerhouse.sources.store import ConcurrentUpdate, MissingTable
 from offerhouse.streaming.pages import ingest_pages
 

@@ -85,14 +85,14 @@ def _signatures(uses: DataFrame) -> DataFrame:
     )
 
 
-def resolve_employers(history: DataFrame) -> DataFrame:
+def resolve_employers(source: DataFrame) -> DataFrame:
     """One row for each ``company_name`` in use, with the employer that it belongs to.
 
     The fact table joins to it by that name. An employer is shown under its commonest spelling and
     activity code. Its id comes from the smallest of its keys, so it survives a rebuild.
     """
     fields = ("company_name", "naf_code", "workplace_postal_code")
-    counts = current_offers(history, *fields).groupBy(*fields).agg(F.count("*").alias("n_offers"))
+    counts = current_offers(source, *fields).groupBy(*fields).agg(F.count("*").alias("n_offers"))
     uses = checkpoint(_with_name_key(counts))
     links = edges_by_shared_key(checkpoint(_signatures(uses)), "name_key", ["naf", "signature"])
     members = connected_components(uses, "name_key", links)

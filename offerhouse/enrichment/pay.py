@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerhouse.models.staging import OFFER_ID, current_offers
 
@@ -52,9 +51,9 @@ def with_stated_pay(offers: DataFrame) -> DataFrame:
     return with_annual_pay(offers).selectExpr(*offers.columns, stated)
 
 
-def offer_salaries(history: DataFrame) -> DataFrame:
+def offer_salaries(source: DataFrame) -> DataFrame:
     """The yearly pay of each current offer that says anything about pay."""
-    offers = current_offers(history, "salary_label").where("salary_label IS NOT NULL")
+    offers = current_offers(source, "salary_label").where("salary_label IS NOT NULL")
     return with_annual_pay(offers).select(
         OFFER_ID, "pay_period", "annual_min", "annual_max", "annual_mid", "plausible"
     )

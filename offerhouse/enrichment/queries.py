@@ -1,28 +1,28 @@
-"""The extensions of the star schema, each computed from an export of the raw tables."""
+"""The extensions of the star schema, each computed from an export or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.enrichment import employers, pay, reposts, requirements
-from offerhouse.models.exports import read_history
+from offerhouse.inputs import read_source
 
 
 def offer_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's free-text pay as yearly amounts in euros."""
-    return pay.offer_salaries(read_history(spark, data_dir))
+    return pay.offer_salaries(read_source(spark, data_dir))
 
 
 def offer_requirements_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's skills, trainings, languages, licences and qualities, one to a row."""
-    return requirements.offer_requirements_bridge(read_history(spark, data_dir))
+    return requirements.offer_requirements_bridge(read_source(spark, data_dir))
 
 
 def reposted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies posted again under new ids, as numbered chains."""
-    return reposts.reposted_offers(read_history(spark, data_dir))
+    return reposts.reposted_offers(read_source(spark, data_dir))
 
 
 def employer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a company's name with the employer that it stands for."""
-    return employers.resolve_employers(read_history(spark, data_dir))
+    return employers.resolve_employers(read_source(spark, data_dir))

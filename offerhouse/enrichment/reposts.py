@@ -16,7 +16,7 @@ _VACANCY = ["postal_code", "employer", "title"]
 
 
 def reposted_offers(
-    history: DataFrame, max_gap: timedelta = timedelta(days=30), heavy_rows: int = HEAVY_KEY_ROWS
+    source: DataFrame, max_gap: timedelta = timedelta(days=30), heavy_rows: int = HEAVY_KEY_ROWS
 ) -> DataFrame:
     """The offers in chains of two or more, each with its chain's first offer and its own place.
 
@@ -29,7 +29,7 @@ def reposted_offers(
     gap = max_gap // timedelta(microseconds=1)
     fields = ("workplace_postal_code", "company_name", "job_title", "created_at")
     offers = materialize(
-        current_offers(history, *fields)
+        current_offers(source, *fields)
         .select(
             OFFER_ID,
             F.expr("nullif(workplace_postal_code, '') AS postal_code"),

@@ -18,7 +18,7 @@ _KINDS = {
 }
 
 
-def offer_requirements_bridge(history: DataFrame) -> DataFrame:
+def offer_requirements_bridge(source: DataFrame) -> DataFrame:
     """One row for each element of a current offer's five lists, repeated and null ones included."""
     lists = (
         f"coalesce(transform({holder}, (item, i) -> struct('{kind}' AS kind,"
@@ -26,5 +26,5 @@ def offer_requirements_bridge(history: DataFrame) -> DataFrame:
         " array())"
         for kind, (holder, code, label, level) in _KINDS.items()
     )
-    offers = current_offers(history, *LISTS)
+    offers = current_offers(source, *LISTS)
     return offers.selectExpr(OFFER_ID, f"inline(concat({', '.join(lists)}))")

@@ -15,19 +15,19 @@ from offerhouse.operators.reuse import checkpoint, materialize
 from offerhouse.operators.sequences import in_sequence
 
 
-def _offers_with_point(history: DataFrame, *fields: str) -> DataFrame:
-    offers = current_offers(history, "latitude", "longitude", *fields)
+def _offers_with_point(source: DataFrame, *fields: str) -> DataFrame:
+    offers = current_offers(source, "latitude", "longitude", *fields)
     return offers.where(is_point("latitude", "longitude"))
 
 
 def region_from_coordinates(
-    history: DataFrame, postal: DataFrame, radius_km: float = 30.0
+    source: DataFrame, postal: DataFrame, radius_km: float = 30.0
 ) -> DataFrame:
     """Place the offers that lack a known postal code at the code whose centre is nearest.
 
     The lookup has no coordinates, so centres are learnt from the offers that do have a known code.
     """
-    offers = materialize(with_place(_offers_with_point(history, "workplace_postal_code"), postal))
+    offers = materialize(with_place(_offers_with_point(source, "workplace_postal_code"), postal))
     centres = postal_code_centres(offers.where("region_name IS NOT NULL"))
     return nearest_site(offers.where("region_name IS NULL"), OFFER_ID, centres, radius_km)
 
@@ -56,16 +56,16 @@ def postal_code_centres(located: DataFrame) -> DataFrame:
 
 
 def nearby_competing_offers(
-    history: DataFrame, radius_km: float = 10.0, window: timedelta = timedelta(days=7)
+    source: DataFrame, radius_km: float = 10.0, window: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """For each offer, the others for its occupation that were created nearby and shortly before."""
-    offers = _offers_with_point(history, "rome_code", "created_at").dropna()
+    offers = _offers_with_point(source, "rome_code", "created_at").dropna()
     neighbours = recent_neighbours(offers, OFFER_ID, "rome_code", "created_at", radius_km, window)
     return neighbours.withColumnRenamed("n_neighbours", "n_competitors")
 
 
 def hiring_zones(
-    history: DataFrame, cells_per_degree: int = 20, min_offers: int = 2, one_in: int = 10_000
+    source: DataFrame, cells_per_degree: int = 20, min_offers: int = 2, one_in: int = 10_000
 ) -> DataFrame:
     """The dense cells of a grid, grouped into zones through shared edges and corners.
 
@@ -73,7 +73,7 @@ def hiring_zones(
     most ``one_in`` of them. A zone is named after its cell of smallest ``cell_y``, then ``cell_x``.
     """
     cells = checkpoint(
-        _offers_with_point(history)
+        _offers_with_point(source)
         .selectExpr(
             f"floor(latitude * {cells_per_degree}) AS cell_y",
             f"floor(longitude * {cells_per_degree}) AS cell_x",

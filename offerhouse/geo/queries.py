@@ -1,23 +1,23 @@
-"""The analyses by coordinates, each run on an export of the raw tables."""
+"""The analyses by coordinates, each run on an export or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.geo import analyses
-from offerhouse.models.exports import history_and_postal, read_history
+from offerhouse.inputs import read_source, source_and_postal
 
 
 def region_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A region for the offers that drop out of regional counts for want of a known postal code."""
-    return analyses.region_from_coordinates(*history_and_postal(spark, data_dir))
+    return analyses.region_from_coordinates(*source_and_postal(spark, data_dir))
 
 
 def nearby_competing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, the past week's offers for the same occupation within 10 km."""
-    return analyses.nearby_competing_offers(read_history(spark, data_dir))
+    return analyses.nearby_competing_offers(read_source(spark, data_dir))
 
 
 def hiring_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous areas of dense hiring, cell by cell."""
-    return analyses.hiring_zones(read_history(spark, data_dir))
+    return analyses.hiring_zones(read_source(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerhouse.history import upkeep, versions
 from offerhouse.history.current import merge_current_offers
 from offerhouse.history.table import scratch_history
+from offerhouse.inputs import read_history
 from offerhouse.session import scratch_folder
 from offerhouse.sources.schemas import CREATION_DAY, DEPARTMENT
 from offerhouse.sources.store import Store
@@ -22,7 +23,7 @@ def history_day_range(
     last_day: date = date(2025, 1, 5),
 ) -> DataFrame:
     """Store the history by creation day, and read back a range of days without the others."""
-    history = scratch_history(read_table(spark, data_dir, "offer_history"))
+    history = scratch_history(read_history(spark, data_dir))
     return history.offers(first_day, last_day).select(
         "id",
         "intitule",
@@ -37,21 +38,21 @@ def history_day_range(
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored history without exact copies, and count each day before and after."""
-    return upkeep.compact(scratch_history(read_table(spark, data_dir, "offer_history")))
+    return upkeep.compact(scratch_history(read_history(spark, data_dir)))
 
 
 def history_backfill(
     spark: SparkSession, data_dir: str, created_before: datetime = datetime(2025, 2, 10, tzinfo=UTC)
 ) -> DataFrame:
     """Append the late offers and edits that loads missed, and count what each day gained."""
-    history = scratch_history(read_table(spark, data_dir, "offer_history"))
+    history = scratch_history(read_history(spark, data_dir))
     return upkeep.backfill(read_table(spark, data_dir, "online_offers"), history, created_before)
 
 
 def current_offers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's current offers, merge the online ones in, and tell what became of each."""
     store = Store(spark, scratch_folder(spark, "current"))
-    merge_current_offers(read_table(spark, data_dir, "offer_history"), store)
+    merge_current_offers(read_history(spark, data_dir), store)
     return merge_current_offers(read_table(spark, data_dir, "online_offers"), store).select(
         "job_offer_id",
         "action",
@@ -67,9 +68,9 @@ def current_offers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every offer, with the period in which it was valid."""
-    return versions.version_history(read_table(spark, data_dir, "offer_history"))
+    return versions.version_history(read_history(spark, data_dir))
 
 
 def offer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field of which offer changed when, from what to what."""
-    return versions.field_changes(read_table(spark, data_dir, "offer_history"))
+    return versions.field_changes(read_history(spark, data_dir))

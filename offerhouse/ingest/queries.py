@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from offerhouse.functions.times import parse_instant
 from offerhouse.history.table import History, read_offers, scratch_history
-from offerhouse.ingest import drift, gate, listing, pages
+from offerhouse.ingest import drift, fetches, gate, listing, pages
 from offerhouse.ingest.postal import parse_postal_lines
-from offerhouse.operators.reuse import materialize, spread
+from offerhouse.inputs import read_history
+from offerhouse.operators.partitions import spread
+from offerhouse.operators.reuse import materialize
 from offerhouse.session import scratch_folder
 from offerhouse.sources.schemas import CREATION_DAY, DEPARTMENT
 from offerhouse.sources.store import Store
@@ -25,6 +27,11 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "search_pages"))
 
 
+def _fetch_records(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("fetch_runs", "fetch_manifest", "search_departments")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def _load_or_refuse(online: DataFrame, history: History, as_of: datetime) -> listing.Load:
     try:
         return listing.load_listing(online, history, as_of)
@@ -51,12 +58,8 @@ def page_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fetch run, its failed departments and whether it may be loaded."""
-    return gate.load_gate(
-        pages.validate_pages(_pages(spark, data_dir)),
-        read_table(spark, data_dir, "fetch_runs"),
-        read_table(spark, data_dir, "fetch_manifest"),
-        read_table(spark, data_dir, "search_departments"),
-    )
+    validated = pages.validate_pages(_pages(spark, data_dir))
+    return gate.load_gate(validated, *_fetch_records(spark, data_dir))
 
 
 def shard_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,16 @@ def shard_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.shard_cap_audit(pages.validate_pages(_pages(spark, data_dir)))
 
 
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that searches should have landed and did not."""
+    return fetches.missing_pages(pages.validate_pages(_pages(spark, data_dir)))
+
+
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each department's search fails or goes unreported, and its usual error."""
+    return fetches.fetch_reliability(*_fetch_records(spark, data_dir))
+
+
 def page_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the source sends, and when each first appeared."""
     return drift.page_schema_inference(_pages(spark, data_dir))
@@ -86,7 +99,7 @@ def incremental_history_load(
     spark: SparkSession, data_dir: str, as_of: datetime = LISTING_AS_OF
 ) -> DataFrame:
     """Append the newly created online offers to the stored history, and list the rows appended."""
-    history = scratch_history(read_table(spark, data_dir, "offer_history"))
+    history = scratch_history(read_history(spark, data_dir))
     load = _load_or_refuse(read_table(spark, data_dir, "online_offers"), history, as_of)
     return load.stored_rows.select(
         "id",
@@ -105,7 +118,7 @@ def source_reconciliation(
     """The online offers that the history lacks or holds in an older version."""
     return listing.source_reconciliation(
         read_table(spark, data_dir, "online_offers"),
-        read_table(spark, data_dir, "offer_history"),
+        read_history(spark, data_dir),
         as_of,
     )
 

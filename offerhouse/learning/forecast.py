@@ -17,7 +17,7 @@ RHYTHM_PRIOR_OFFERS = 5000
 
 
 def regional_forecast(
-    history: DataFrame,
+    source: DataFrame,
     postal: DataFrame,
     first_training_day: date,
     last_training_day: date,
@@ -34,7 +34,7 @@ def regional_forecast(
     """
     last_day = last_training_day + timedelta(days=horizon_days)
     days = checkpoint(
-        daily_counts(history, postal, first_training_day, last_day).selectExpr(
+        daily_counts(source, postal, first_training_day, last_day).selectExpr(
             "*",
             "weekday(offer_date) AS weekday",
             f"floor(datediff('{last_training_day}', offer_date) / 7) AS weeks_ago",

@@ -43,13 +43,13 @@ def _with_terms(offers: DataFrame) -> DataFrame:
     return offers.withColumns(words).withColumn("terms", F.expr(terms))
 
 
-def occupation_imputation(history: DataFrame, cutoff: datetime) -> DataFrame:
+def occupation_imputation(source: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the coded offers created before ``cutoff``; predict for later and uncoded ones.
 
     An offer's own ``rome_code`` is returned for comparison only. One without title or skills gets
     the commonest occupation.
     """
-    offers = current_offers(history, "created_at", "rome_code", "job_title", "competences")
+    offers = current_offers(source, "created_at", "rome_code", "job_title", "competences")
     examples = materialize(_with_terms(offers).select(OFFER_ID, "created_at", "rome_code", "terms"))
     is_past = F.col("created_at") < instant(cutoff)
     training = examples.where(is_past & F.isnotnull("rome_code"))

@@ -30,7 +30,6 @@ _CODES = (
     "contract_type_code",
     "experience_required",
     "experience_label",
-    "work_duration_converted",
     "is_apprenticeship",
 )
 _PLACES = ("region_name", "department_code")
@@ -38,9 +37,9 @@ _TRAITS = (*_CODES, *_PLACES, "left(rome_code, 1)", "left(rome_code, 3)")
 _PAY_TRAITS = ("salary_label IS NULL", "stated_annual IS NULL", "int(8 * ln(stated_annual))")
 
 
-def _described_offers(history: DataFrame, postal: DataFrame) -> DataFrame:
+def _described_offers(source: DataFrame, postal: DataFrame) -> DataFrame:
     fields = ("created_at", "workplace_postal_code", "salary_label", "is_hard_to_fill", *_CODES)
-    return with_stated_pay(with_place(current_offers(history, *fields), postal, *_PLACES))
+    return with_stated_pay(with_place(current_offers(source, *fields), postal, *_PLACES))
 
 
 def _as_terms(*traits: str) -> str:
@@ -53,11 +52,11 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return hasher.transform(examples)
 
 
-def hard_to_fill_scores(history: DataFrame, postal: DataFrame, cutoff: datetime) -> DataFrame:
+def hard_to_fill_scores(source: DataFrame, postal: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the flagged offers created before ``cutoff``, and score those created since."""
     examples = _with_features(
         materialize(
-            _described_offers(history, postal).selectExpr(
+            _described_offers(source, postal).selectExpr(
                 OFFER_ID, "created_at", "is_hard_to_fill", _as_terms(*_TRAITS, *_PAY_TRAITS)
             )
         )
@@ -79,14 +78,14 @@ def hard_to_fill_scores(history: DataFrame, postal: DataFrame, cutoff: datetime)
     return scored.select(OFFER_ID, probability.alias("probability"), "is_hard_to_fill")
 
 
-def salary_estimates(history: DataFrame, postal: DataFrame, cutoff: datetime) -> DataFrame:
+def salary_estimates(source: DataFrame, postal: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the plausible pay stated before ``cutoff``, and estimate it for all other offers.
 
     The model is of the logarithm of pay, so each trait raises or lowers it by a percentage.
     """
     examples = _with_features(
         materialize(
-            _described_offers(history, postal).selectExpr(
+            _described_offers(source, postal).selectExpr(
                 OFFER_ID, "created_at", "stated_annual", _as_terms(*_TRAITS)
             )
         )

@@ -1,4 +1,4 @@
-"""The learnt models, each trained and applied on an export of the raw tables."""
+"""The learnt models, each trained and applied on an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerhouse.inputs import read_source, source_and_postal
 from offerhouse.learning import forecast, occupations, offer_models, segments
 from offerhouse.models.dimensions import CALENDAR_START
-from offerhouse.models.exports import history_and_postal, read_history
 
 TRAINING_CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 
@@ -17,31 +17,31 @@ def hard_to_fill_scores(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The probability that each newer offer will lack candidates."""
-    return offer_models.hard_to_fill_scores(*history_and_postal(spark, data_dir), cutoff)
+    return offer_models.hard_to_fill_scores(*source_and_postal(spark, data_dir), cutoff)
 
 
 def salary_estimates(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Estimated yearly pay for the offers that state none, and for newer ones that do."""
-    return offer_models.salary_estimates(*history_and_postal(spark, data_dir), cutoff)
+    return offer_models.salary_estimates(*source_and_postal(spark, data_dir), cutoff)
 
 
 def occupation_imputation(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """A predicted occupation code for the offers that lack one, and for newer ones."""
-    return occupations.occupation_imputation(read_history(spark, data_dir), cutoff)
+    return occupations.occupation_imputation(read_source(spark, data_dir), cutoff)
 
 
 def regional_forecast(
     spark: SparkSession, data_dir: str, last_training_day: date = date(2025, 1, 12)
 ) -> DataFrame:
     """Each region's new offers per day four weeks ahead, beside what happened."""
-    history, postal = history_and_postal(spark, data_dir)
-    return forecast.regional_forecast(history, postal, CALENDAR_START, last_training_day)
+    source, postal = source_and_postal(spark, data_dir)
+    return forecast.regional_forecast(source, postal, CALENDAR_START, last_training_day)
 
 
 def department_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments in at most six types of labour market."""
-    return segments.department_segments(*history_and_postal(spark, data_dir))
+    return segments.department_segments(*source_and_postal(spark, data_dir))

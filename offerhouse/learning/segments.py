@@ -11,9 +11,9 @@ from offerhouse.models.staging import current_offers, with_place
 from offerhouse.operators.reuse import checkpoint
 
 
-def _sector_profiles(history: DataFrame, postal: DataFrame, min_offers: int) -> DataFrame:
+def _sector_profiles(source: DataFrame, postal: DataFrame, min_offers: int) -> DataFrame:
     """Each department's ``shares``: an array with one entry for each sector code in use."""
-    offers = current_offers(history, "workplace_postal_code", "activity_sector_code")
+    offers = current_offers(source, "workplace_postal_code", "activity_sector_code")
     counts = checkpoint(
         with_place(offers, postal, "department_code")
         .selectExpr("department_code", "activity_sector_code AS sector")
@@ -38,11 +38,11 @@ def _sector_profiles(history: DataFrame, postal: DataFrame, min_offers: int) ->
 
 
 def department_segments(
-    history: DataFrame, postal: DataFrame, n_segments: int = 6, min_offers: int = 10, seed: int = 1
+    source: DataFrame, postal: DataFrame, n_segments: int = 6, min_offers: int = 10, seed: int = 1
 ) -> DataFrame:
     """Split the departments by k-means, and tell how far each lies from its segment's mean."""
     # Sorted, the same profiles always give the same starting centres.
-    profiles = checkpoint(_sector_profiles(history, postal, min_offers).orderBy("department_code"))
+    profiles = checkpoint(_sector_profiles(source, postal, min_offers).orderBy("department_code"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:

@@ -1,4 +1,7 @@
-"""The fact table, and the mart that joins it to its dimensions."""
+"""The fact table, and the mart that joins it to its dimensions.
+
+Given only some of the staged fields, both have the columns that follow from those.
+"""
 
 from __future__ import annotations
 
@@ -45,11 +48,14 @@ MART_COLUMNS = """
 """.split()
 
 
+def _those_present(rows: DataFrame, columns: list[str]) -> DataFrame:
+    present = set(rows.columns)
+    return rows.selectExpr(*(name for name in columns if name in present))
+
+
 def fact_offers(staged: DataFrame) -> DataFrame:
-    """One row for each offer. Given only some staged fields, it has the matching fact columns."""
-    renamed = staged.withColumnsRenamed(_FACT_NAMES)
-    available = set(renamed.columns)
-    return renamed.selectExpr(*(name for name in FACT_COLUMNS if name in available))
+    """One row for each offer, with its dimension keys, terms, flags and times."""
+    return _those_present(staged.withColumnsRenamed(_FACT_NAMES), FACT_COLUMNS)
 
 
 def in_capital_region() -> Column:
@@ -76,7 +82,7 @@ def offers_mart(staged: DataFrame, postal: DataFrame, as_of: datetime) -> DataFr
         "days_since_creation": age("DAY", "created_at", as_of),
         "is_idf": in_capital_region(),
     }
-    return facts_with_dimensions(staged, postal).withColumns(derived).selectExpr(*MART_COLUMNS)
+    return _those_present(facts_with_dimensions(staged, postal).withColumns(derived), MART_COLUMNS)
 
 
 def with_mart_copies(tallies: DataFrame) -> DataFrame:

@@ -18,11 +18,12 @@ from offerhouse.models.dimensions import (
     SECTOR_FIELDS,
 )
 from offerhouse.models.mart import DIMENSION_FIELDS, with_mart_copies
-from offerhouse.models.staging import OFFER_ID, keep_latest, ranked_versions, regions, with_place
+from offerhouse.models.staging import OFFER_ID, latest_offers, regions, with_place
 from offerhouse.operators.joins import fill_gaps
 from offerhouse.operators.reuse import checkpoint
 
 CELL = ("offer_date", "region_name")
+TALLIED_FIELDS = ("created_at", *DIMENSION_FIELDS)
 TALLY_KEYS = (*CELL, *SECTOR_FIELDS, *QUALIFICATION_FIELDS)
 
 
@@ -38,21 +39,17 @@ def daily_offers_by_region(mart: DataFrame, postal: DataFrame, as_of: datetime)
     return as_published(_dense_cells(counts, postal, as_of))
 
 
-def daily_offers_from_history(history: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
-    """The same metric from one narrow scan of the history, for when the mart is not wanted."""
-    tallies = tally_members(history, postal).groupBy(*TALLY_KEYS).agg(F.count("*").alias("n"))
-    return as_published(cells_from_tallies(checkpoint(tallies), postal, as_of))
+def daily_offers_without_mart(source: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
+    """The same metric from one narrow scan, for when the mart is not wanted."""
+    members = with_tally_keys(latest_offers(source, *TALLIED_FIELDS), postal)
+    tallies = checkpoint(members.groupBy(*TALLY_KEYS).agg(F.count("*").alias("n")))
+    return as_published(cells_from_tallies(tallies, postal, as_of))
 
 
-def tally_members(history: DataFrame, postal: DataFrame) -> DataFrame:
-    """Each offer's latest version with its rank and its ``TALLY_KEYS``.
-
-    The row without id feeds the dimensions but is counted nowhere, so it gets no day.
-    """
-    latest = keep_latest(ranked_versions(history, "created_at", *DIMENSION_FIELDS))
+def with_tally_keys(latest: DataFrame, postal: DataFrame) -> DataFrame:
+    """Add the offer's cell. The row without id feeds the dimensions but gets no day to count on."""
     day = F.when(F.isnotnull(OFFER_ID), F.to_date("created_at"))
-    placed = with_place(latest, postal).withColumn("offer_date", day)
-    return placed.drop("created_at", "workplace_postal_code")
+    return with_place(latest, postal).withColumn("offer_date", day)
 
 
 def cells_from_tallies(tallies: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:

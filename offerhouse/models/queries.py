@@ -1,4 +1,4 @@
-"""The models of the star schema, each computed from an export of the raw tables."""
+"""The models of the star schema, each computed from an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerhouse.inputs import read_postal, read_source, source_and_postal
 from offerhouse.models import dimensions, mart, metric, staging
-from offerhouse.models.exports import history_and_postal, read_history, read_postal
 from offerhouse.models.star import MART, METRIC
 from offerhouse.operators.reuse import materialize
 from offerhouse.session import scratch_folder
@@ -16,12 +16,12 @@ from offerhouse.sources.tables import HISTORY_AS_OF
 
 
 def _latest(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return staging.latest_offers(read_history(spark, data_dir), *fields)
+    return staging.latest_offers(read_source(spark, data_dir), *fields)
 
 
 def staged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each offer: flattened, renamed and with parsed times."""
-    return staging.staged_offers(read_history(spark, data_dir))
+    return staging.staged_offers(read_source(spark, data_dir))
 
 
 def staged_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,5 @@ def daily_offers_by_region(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """Offers created per day and region, zeros included; stored, and read back."""
-    rows = metric.daily_offers_from_history(*history_and_postal(spark, data_dir), as_of)
+    rows = metric.daily_offers_without_mart(*source_and_postal(spark, data_dir), as_of)
     return Store(spark, scratch_folder(spark, "metric")).replace(METRIC, rows)

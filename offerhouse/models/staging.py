@@ -56,55 +56,52 @@ _STAGED_FIELDS = {
 }
 STAGED_COLUMNS = tuple(_STAGED_FIELDS)
 
-# The fields that a job may ask for: the staged ones that are plain copies, and three more.
+# The fields that a job may ask for: the staged ones that are plain copies, and the coordinates.
 RAW_FIELDS = {name: raw for name, raw in _STAGED_FIELDS.items() if raw} | {
     "latitude": "lieuTravail.latitude",
     "longitude": "lieuTravail.longitude",
-    "description": "description",
 }
+ALL_FIELDS = tuple(name for name in RAW_FIELDS if name != OFFER_ID)
 
 # Two rows of an offer can share their update time and still differ. Such a tie is settled by
 # content, one tier after the other. A later tier only decides between rows that agree on all
 # earlier ones, so a job may stop at the last tier that it uses and still sees the same winner as
 # every other job. Narrow, much-used fields come first, so that most jobs never read the wide ones.
-TIE_BREAK_TIERS = (
+_LEADING_TIERS = (
     ("created_at", "workplace_postal_code"),
-    ("activity_sector_code", "activity_sector_label", "naf_code"),
-    ("qualification_id", "qualification_label"),
-    ("rome_code", "contract_type_code", "is_hard_to_fill", "number_of_positions"),
-    ("is_apprenticeship", "is_disabled_accessible", "salary_label", "rome_label"),
-    ("experience_required", "travel_requirement_code", "company_name", "job_title"),
-    ("latitude", "longitude"),
-    ("competences", "formations"),
     (
-        "job_appellation",
-        "contract_type_label",
-        "contract_nature",
-        "experience_label",
-        "experience_comment",
-        "is_adapted_company",
-        "salary_complement",
-        "work_duration_label",
-        "work_duration_converted",
-        "travel_requirement_label",
-        "langues",
-        "permis",
-        "qualitesProfessionnelles",
+        "naf_code",
+        "activity_sector_code",
+        "activity_sector_label",
+        "qualification_id",
+        "qualification_label",
     ),
-    ("description",),
+    ("rome_code", "contract_type_code", "number_of_positions", "is_hard_to_fill", "salary_label"),
+    ("latitude", "longitude", "is_apprenticeship", "is_disabled_accessible"),
+    ("company_name", "job_title", "experience_required", "experience_label"),
+    ("competences", "rome_label", "travel_requirement_code"),
+    ("formations",),
+)
+TIE_BREAK_TIERS = (
+    *_LEADING_TIERS,
+    tuple(name for name in ALL_FIELDS if name not in sum(_LEADING_TIERS, ("updated_at",))),
 )
 
 
-def offer_fields(history: DataFrame, *fields: str) -> DataFrame:
+def offer_fields(history: DataFrame, *fields: str, also: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its id and the given fields: flattened, renamed, and times parsed."""
-    rows = history.selectExpr(*(f"{RAW_FIELDS[name]} AS {name}" for name in (OFFER_ID, *fields)))
+    renamed = (f"{RAW_FIELDS[name]} AS {name}" for name in dict.fromkeys((OFFER_ID, *fields)))
+    rows = history.selectExpr(*renamed, *also)
     return rows.withColumns({name: parse_instant(name) for name in TIMES if name in fields})
 
 
 def _fingerprint(tier: Sequence[str]) -> str:
-    # The hash skips nulls, so it is also told where they are.
-    values = (f"string({name})" if name in LISTS else name for name in tier)
-    return f"xxhash64({', '.join(values)}, {', '.join(f'isnull({name})' for name in tier)})"
+    def parts(name: str) -> str:
+        # The hash skips nulls, so it is also told where they are, and how long each list is.
+        raw = RAW_FIELDS[name]
+        return f"{raw}, isnull({raw})" + (f", array_size({raw})" if name in LISTS else "")
+
+    return f"xxhash64({', '.join(map(parts, tier))})"
 
 
 def ranked_versions(history: DataFrame, *fields: str) -> DataFrame:
@@ -113,10 +110,11 @@ def ranked_versions(history: DataFrame, *fields: str) -> DataFrame:
     Update times compare as instants, null and unreadable ones earliest. This also takes a stream.
     """
     used = [n for n, tier in enumerate(TIE_BREAK_TIERS, 1) if set(tier) & set(fields)]
-    tiers = TIE_BREAK_TIERS[: max(used, default=0)]
-    rank = ["updated_at", *(f"{_fingerprint(tier)} AS tier_{n}" for n, tier in enumerate(tiers))]
-    rows = offer_fields(history, "updated_at", *(name for tier in tiers for name in tier))
-    return rows.selectExpr(OFFER_ID, *fields, f"struct({', '.join(rank)}) AS {VERSION_RANK}")
+    tiers = {f"tier_{n}": TIE_BREAK_TIERS[n] for n in range(max(used, default=0))}
+    fingerprints = [f"{_fingerprint(tier)} AS {name}" for name, tier in tiers.items()]
+    rank = f"struct({', '.join(['updated_at', *tiers])}) AS {VERSION_RANK}"
+    rows = offer_fields(history, "updated_at", *fields, also=fingerprints)
+    return rows.selectExpr(OFFER_ID, *fields, rank)
 
 
 def keep_latest(versions: DataFrame) -> DataFrame:
@@ -124,21 +122,26 @@ def keep_latest(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, [OFFER_ID], [F.desc(VERSION_RANK)])
 
 
-def latest_offers(history: DataFrame, *fields: str) -> DataFrame:
-    """The given fields of each offer's latest version. All rows without id count as one offer."""
-    return keep_latest(ranked_versions(history, *fields)).drop(VERSION_RANK)
+def latest_offers(source: DataFrame, *fields: str) -> DataFrame:
+    """The given fields of each offer's latest version. All rows without id count as one offer.
+
+    ``source`` is raw rows, or an earlier result of this function, such as the one that a warehouse
+    stores. Every analysis that takes a ``source`` accepts either.
+    """
+    if OFFER_ID in source.columns:
+        return source.selectExpr(OFFER_ID, *fields)
+    return keep_latest(ranked_versions(source, *fields)).drop(VERSION_RANK)
 
 
-def current_offers(history: DataFrame, *fields: str) -> DataFrame:
+def current_offers(source: DataFrame, *fields: str) -> DataFrame:
     """``latest_offers`` without the row that has no id: the offers that analyses count."""
-    return latest_offers(history.where("id IS NOT NULL"), *fields)
+    return latest_offers(source, *fields).where(f"{OFFER_ID} IS NOT NULL")
 
 
-def staged_offers(history: DataFrame) -> DataFrame:
+def staged_offers(source: DataFrame) -> DataFrame:
     """The latest version of each offer, with all staged columns."""
-    copied = [name for name in STAGED_COLUMNS if name in RAW_FIELDS and name != OFFER_ID]
     return (
-        latest_offers(history, *copied, "latitude", "longitude")
+        latest_offers(source, *ALL_FIELDS)
         .withColumn("workplace_geolocation", geolocation("latitude", "longitude"))
         .selectExpr(*STAGED_COLUMNS)
     )
@@ -177,9 +180,9 @@ def with_place(offers: DataFrame, postal: DataFrame, *attributes: str) -> DataFr
     return offers.join(places, code, "left")
 
 
-def regional_offers(history: DataFrame, postal: DataFrame, *fields: str) -> DataFrame:
+def regional_offers(source: DataFrame, postal: DataFrame, *fields: str) -> DataFrame:
     """``current_offers`` with their ``region_name``, null where the postal code is not known."""
-    return with_place(current_offers(history, "workplace_postal_code", *fields), postal)
+    return with_place(current_offers(source, "workplace_postal_code", *fields), postal)
 
 
 def regions(postal: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from offerhouse.operators.reuse import materialize
 
 Models = dict[str, DataFrame]
 
+LATEST_OFFERS = "latest_offers"
 STAGED_OFFERS = "staged_offers"
 STAGED_POSTAL_CODES = "staged_postal_codes"
 MART = "offers_mart"
@@ -32,10 +34,15 @@ def view_models(staged: DataFrame, postal: DataFrame, as_of: datetime) -> Models
     }
 
 
-def all_models(history: DataFrame, lookup: DataFrame, as_of: datetime) -> Models:
-    """The models without a warehouse. The history is reduced once; the rest stays lazy."""
-    staged = materialize(staging.staged_offers(history))
-    postal = materialize(staging.staged_postal_codes(lookup))
+def all_models(
+    source: DataFrame, postal: DataFrame, as_of: datetime, fields: Sequence[str] = ()
+) -> Models:
+    """The models without a warehouse. The source is reduced once; the rest stays lazy.
+
+    Given ``fields``, only those are staged: the models keep all their rows, with fewer columns.
+    """
+    latest = staging.latest_offers(source, *fields) if fields else staging.staged_offers(source)
+    staged, postal = materialize(latest), materialize(postal)
     offers = mart.offers_mart(staged, postal, as_of)
     return view_models(staged, postal, as_of) | {
         MART: offers,

@@ -44,7 +44,9 @@ def search(
     candidates = candidates.take(np.argsort(candidates.time))
     tiles, roots = np.unique(candidates.tile, return_inverse=True)
     levels = list(_levels(roots, candidates.xyz))
-    served = np.flatnonzero(np.isin(probes.tile, tiles))
+    # Probes that follow each other in tile and time look at the same memory.
+    in_order = np.lexsort((probes.time, probes.tile))
+    served = in_order[np.isin(probes.tile[in_order], tiles)]
     for start in range(0, len(served), _PROBES_AT_ONCE):
         index = served[start : start + _PROBES_AT_ONCE]
         batch = probes.take(index)
@@ -86,22 +88,24 @@ def _descend(
     # The open (probe, box) pairs. A counted box stays open while it may hold a nearer point.
     probe, box, counted = np.arange(len(counts)), probes.tile, np.zeros(len(counts), bool)
     for level in levels:
-        above_low = probes.xyz[probe] - level.low[box]
-        below_high = level.high[box] - probes.xyz[probe]
+        position = probes.xyz.take(probe, axis=0)
+        above_low = position - level.low.take(box, axis=0)
+        below_high = level.high.take(box, axis=0) - position
         closest = _length(np.minimum(np.minimum(above_low, below_high), 0))
         inside = _length(np.maximum(above_low, below_high)) <= radius
         first = np.searchsorted(level.entries, box * size + since[probe])
         in_window = np.searchsorted(level.entries, box * size + until[probe]) - first
         keep = (in_window > 0) & (closest <= radius) & (~counted | (closest < nearest[probe]))
-        probe, box, counted, inside, first, in_window = (
-            values[keep] for values in (probe, box, counted, inside, first, in_window)
+        probe, position, box, counted, inside, first, in_window = (
+            values.compress(keep, axis=0)
+            for values in (probe, position, box, counted, inside, first, in_window)
         )
 
         # The window's oldest and newest point bound the distance, and settle a box of one or two.
         ends_in_reach = np.zeros(len(probe), np.int64)
         for entry in (first, first + in_window - 1):
             end = level.entries[entry] % size
-            distance = _length(probes.xyz[probe] - candidates.xyz[end])
+            distance = _length(position - candidates.xyz.take(end, axis=0))
             ends_in_reach += distance <= radius
             other = (distance <= radius) & (candidates.ids[end] != probes.ids[probe])
             np.minimum.at(nearest, probe[other], distance[other])
@@ -109,6 +113,6 @@ def _descend(
         np.add.at(counts, probe[~counted], found[~counted])
 
         deeper = (in_window > 2) & (level.first_child[box] >= 0)
-        probe, counted = np.repeat(probe[deeper], 2), np.repeat((counted | inside)[deeper], 2)
-        box = (level.first_child[box[deeper], None] + [0, 1]).ravel()
+        probe, counted = np.tile(probe[deeper], 2), np.tile((counted | inside)[deeper], 2)
+        box = (level.first_child[box[deeper]] + [[0], [1]]).ravel()
     return counts, nearest

@@ -22,12 +22,11 @@ from offerhouse.operators.sequences import in_sequence
 from offerhouse.session import ship_with_tasks
 
 BLOCK_ROWS = 100_000
-CROWDED_SITE_ROWS = 100_000
+CROWDED_SITE_ROWS = 50_000
 
 _AXES = ["x", "y", "z"]
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 _TILE = ["key", *_CUBE, "period"]
-_BLOCK = [*_TILE, "probe_block", "candidate_block"]
 
 # A tile spans this many radii and time windows. The wider, the fewer points lie near a border.
 _TILE_RADII, _TILE_WINDOWS = 10, 3
@@ -119,41 +118,11 @@ def _search_tiles(
     points: DataFrame, candidates: DataFrame, reach: float, span: int, block_rows: int
 ) -> DataFrame:
     """What each point finds in each block of candidates: ``n``, and the shortest ``chord``."""
-    side, length = _TILE_RADII * reach, _TILE_WINDOWS * span
-    probes = _in_cubes(points, side, reach).selectExpr(
-        "*",
-        "true AS is_probe",
-        f"explode(sequence((time - {span}) DIV {length}, time DIV {length})) AS period",
-    )
-    rows = probes.unionByName(
-        _in_cubes(candidates, side).selectExpr(
-            "*", "false AS is_probe", f"time DIV {length} AS period"
-        )
-    )
-
-    # In a large tile, each block of probes meets each block of candidates.
-    large_tiles = checkpoint(
-        rows.groupBy(*_TILE)
-        .agg(
-            F.expr(f"ceil(count_if(is_probe) / {block_rows}) AS probe_blocks"),
-            F.expr(f"greatest(ceil(count_if(NOT is_probe) / {block_rows}), 1) AS candidate_blocks"),
-        )
-        .where("probe_blocks * candidate_blocks > 1")
-    )
-    (n_large_blocks,) = large_tiles.selectExpr("sum(probe_blocks * candidate_blocks)").first()
-    if n_large_blocks:
-        rows = rows.join(broadcast_if_small(large_tiles), _TILE, "left")
-        for block, is_own in (("probe_block", "is_probe"), ("candidate_block", "NOT is_probe")):
-            n = f"coalesce({block}s, 1)"
-            blocks = f"if({is_own}, array(pmod(xxhash64(id), {n})), sequence(0L, {n} - 1))"
-            rows = rows.selectExpr("*", f"explode({blocks}) AS {block}")
-    else:
-        rows = rows.selectExpr("*", "0 AS probe_block", "0 AS candidate_block")
 
     def search(bundle: pd.DataFrame) -> pd.DataFrame:
         everything = box_tree.Points(
             ids=pd.factorize(bundle["id"])[0],
-            tile=bundle.groupby(_BLOCK, sort=False).ngroup().to_numpy(),
+            tile=bundle.groupby([*_TILE, "block"], sort=False).ngroup().to_numpy(),
             xyz=bundle[_AXES].to_numpy(),
             time=bundle["time"].to_numpy(),
         )
@@ -164,18 +133,61 @@ def _search_tiles(
         chord = np.where(np.isfinite(chord), chord, np.nan)
         return bundle.loc[is_probe, ["id", "key"]].assign(n=n, chord=chord)[n > 0]
 
-    # Most tiles are tiny, so they are bundled and each call gets a worthwhile share of rows.
     ship_with_tasks(box_tree.__name__)
+    rows, n_large_blocks = _in_blocks(_in_tiles(points, candidates, reach, span), block_rows)
+    # Most tiles are tiny, so each task gets a bundle of them. A large tile's blocks are dealt out
+    # to consecutive bundles.
     cores = points.sparkSession.sparkContext.defaultParallelism
-    n_bundles = max(2 * cores, points.count() // block_rows + (n_large_blocks or 0))
+    n_bundles = max(cores, points.count() // block_rows + n_large_blocks)
+    bundle = f"int(pmod(hash({', '.join(_TILE)}) + block, {n_bundles})) AS bundle"
     result = points.selectExpr("id", "key", "bigint(NULL) AS n", "double(NULL) AS chord").schema
     return (
-        rows.select("id", *_AXES, "time", "is_probe", *_BLOCK)
-        .groupBy(F.pmod(F.xxhash64(*_BLOCK), F.lit(n_bundles)))
+        rows.selectExpr("id", *_AXES, "time", "is_probe", *_TILE, "block", bundle)
+        .repartitionById(n_bundles, "bundle")
+        .groupBy("bundle")
         .applyInPandas(search, result)
     )
 
 
+def _in_tiles(points: DataFrame, candidates: DataFrame, reach: float, span: int) -> DataFrame:
+    """Each candidate in its own tile, and each point as a probe in every tile that it reaches."""
+    side, length = _TILE_RADII * reach, _TILE_WINDOWS * span
+    probes = _in_cubes(points, side, reach).selectExpr(
+        "*",
+        "true AS is_probe",
+        f"explode(sequence((time - {span}) DIV {length}, time DIV {length})) AS period",
+    )
+    at_home = _in_cubes(candidates, side).selectExpr(
+        "*", "false AS is_probe", f"time DIV {length} AS period"
+    )
+    return probes.unionByName(at_home)
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """Add ``block``, and tell how many blocks the large tiles have in all.
+
+    Both sides of a large tile are split into parts, and a block is one part of each side.
+    """
+    large_tiles = checkpoint(
+        rows.groupBy(*_TILE)
+        .agg(
+            F.expr(f"ceil(count_if(is_probe) / {block_rows}) AS probe_parts"),
+            F.expr(f"greatest(ceil(count_if(NOT is_probe) / {block_rows}), 1) AS other_parts"),
+        )
+        .where("probe_parts * other_parts > 1")
+    )
+    (n_blocks,) = large_tiles.selectExpr("sum(probe_parts * other_parts)").first()
+    if not n_blocks:
+        return rows.selectExpr("*", "0L AS block"), 0
+
+    rows = rows.join(broadcast_if_small(large_tiles), _TILE, "left")
+    rows = rows.fillna(1, ["probe_parts", "other_parts"])
+    for part, is_own in (("probe_part", "is_probe"), ("other_part", "NOT is_probe")):
+        parts = f"if({is_own}, array(pmod(xxhash64(id), {part}s)), sequence(0L, {part}s - 1))"
+        rows = rows.selectExpr("*", f"explode({parts}) AS {part}")
+    return rows.selectExpr("*", "probe_part * other_parts + other_part AS block"), n_blocks
+
+
 def _count_at_sites(
     points: DataFrame, residents: DataFrame, sites: DataFrame, reach: float, span: int
 ) -> DataFrame:

@@ -33,12 +33,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work on each row.
-
-    A large input has enough splits and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.ingest.listing import next_batch
-from offerhouse.models.exports import read_history, read_postal
+from offerhouse.inputs import read_history, read_lookup, read_postal
 from offerhouse.models.star import MART, METRIC
 from offerhouse.operators.joins import union_all
 from offerhouse.operators.reuse import materialize
 from offerhouse.plans.metric_refresh import StoredMetric
-from offerhouse.plans.target import DEV, PROD, Target, describe_models, promote, publish
+from offerhouse.plans.target import Target, describe_models, promote, publish
 from offerhouse.quality.checks import ERROR, WARN, with_severity
 from offerhouse.quality.suite import WAREHOUSE_CHECKS
 from offerhouse.session import scratch_folder
+from offerhouse.sources.layout import DEV, PROD
 from offerhouse.sources.tables import HISTORY_AS_OF, LISTING_AS_OF, read_table
 
 POLICIES = {"warn_only": WARN, "strict": ERROR}
@@ -27,7 +28,7 @@ def warehouse_build(
     """Build the eleven models in a target, expose them to SQL, and tell the size of each."""
     built = Target(spark, scratch_folder(spark, "warehouse"), target)
     history = read_history(spark, data_dir)
-    built.build(history, read_table(spark, data_dir, "postal_codes"), as_of)
+    built.build(history, read_lookup(spark, data_dir), as_of)
     return describe_models(built.expose(as_default=True))
 
 
@@ -36,7 +37,7 @@ def guarded_publish(
 ) -> DataFrame:
     """Try to publish the build that follows the next load under each policy, and report on prod."""
     history = read_history(spark, data_dir)
-    lookup = read_table(spark, data_dir, "postal_codes")
+    lookup = read_lookup(spark, data_dir)
     batch = next_batch(read_table(spark, data_dir, "online_offers"), history, as_of)
     warehouse = scratch_folder(spark, "warehouse")
     dev, prod = Target(spark, warehouse, DEV), Target(spark, warehouse, PROD)

@@ -20,10 +20,10 @@ from offerhouse.models.staging import (
 from offerhouse.operators.reuse import checkpoint
 
 
-def mart_fanout_impact(history: DataFrame) -> DataFrame:
+def mart_fanout_impact(source: DataFrame) -> DataFrame:
     """The pairs of dimension keys that repeat offers in the mart, and the rows that they add."""
     fields = (*SECTOR_FIELDS, *QUALIFICATION_FIELDS)
-    tallies = checkpoint(latest_offers(history, *fields).groupBy(*fields).count())
+    tallies = checkpoint(latest_offers(source, *fields).groupBy(*fields).count())
     return (
         with_mart_copies(tallies)
         .where("copies > 1")
@@ -66,19 +66,19 @@ def metric_reconciliation(history: DataFrame, postal: DataFrame, as_of: datetime
     return start.union(moves).groupBy("fate").agg(*totals)
 
 
-def _offers_per_postal_code(history: DataFrame) -> DataFrame:
-    offers = current_offers(history, "workplace_postal_code")
+def _offers_per_postal_code(source: DataFrame) -> DataFrame:
+    offers = current_offers(source, "workplace_postal_code")
     return offers.groupBy("workplace_postal_code").count().toDF("postal_code", "n_offers")
 
 
-def postal_reload_impact(history: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+def postal_reload_impact(source: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """How many offers would change region, department or town between two staged lookups."""
 
     def changed(attribute: str) -> str:
         return f"sum(if(old.{attribute} <=> new.{attribute}, 0, n_offers))"
 
     return (
-        _offers_per_postal_code(history)
+        _offers_per_postal_code(source)
         .join(old.selectExpr("postal_code", "struct(*) AS old"), "postal_code", "left")
         .join(new.selectExpr("postal_code", "struct(*) AS new"), "postal_code", "left")
         .groupBy(F.expr("old.region_name AS old_region"), F.expr("new.region_name AS new_region"))
@@ -90,7 +90,7 @@ def postal_reload_impact(history: DataFrame, old: DataFrame, new: DataFrame) ->
     )
 
 
-def contested_postal_codes(history: DataFrame, lookup: DataFrame) -> DataFrame:
+def contested_postal_codes(source: DataFrame, lookup: DataFrame) -> DataFrame:
     """The postal codes that the raw lookup puts in several regions.
 
     Staging simply takes the region that sorts first. This lists each region that lost, and the
@@ -105,6 +105,6 @@ def contested_postal_codes(history: DataFrame, lookup: DataFrame) -> DataFrame:
     return (
         chosen.join(claims, "postal_code")
         .where("other_region != chosen_region")
-        .join(_offers_per_postal_code(history), "postal_code", "left")
+        .join(_offers_per_postal_code(source), "postal_code", "left")
         .fillna(0, "n_offers")
     )

@@ -20,7 +20,7 @@ _CODED_FIELDS = {
 }
 
 
-def _label_uses(history: DataFrame, kinds: Iterable[str]) -> DataFrame:
+def _label_uses(source: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """``kind``, ``code`` and ``label`` for each use in a current offer, from a single scan."""
     fields, uses = [], []
     for kind in kinds:
@@ -32,13 +32,13 @@ def _label_uses(history: DataFrame, kinds: Iterable[str]) -> DataFrame:
         else:
             fields += [code, label]
             uses.append(f"array(struct('{kind}' AS kind, {code} AS code, {label} AS label))")
-    return current_offers(history, *fields).selectExpr(f"inline(concat({', '.join(uses)}))")
+    return current_offers(source, *fields).selectExpr(f"inline(concat({', '.join(uses)}))")
 
 
-def label_conflicts(history: DataFrame) -> DataFrame:
+def label_conflicts(source: DataFrame) -> DataFrame:
     """The codes with more than one label, null included: the cause of repeated dimension rows."""
     return (
-        _label_uses(history, _CODED_FIELDS)
+        _label_uses(source, _CODED_FIELDS)
         .where("code IS NOT NULL")
         .groupBy("kind", "code", "label")
         .count()
@@ -52,10 +52,10 @@ def label_conflicts(history: DataFrame) -> DataFrame:
     )
 
 
-def label_encoding_repair(history: DataFrame) -> DataFrame:
+def label_encoding_repair(source: DataFrame) -> DataFrame:
     """A correction table for the labels whose UTF-8 bytes were read as Windows-1252."""
     return (
-        _label_uses(history, ["occupation", "qualification", "skill"])
+        _label_uses(source, ["occupation", "qualification", "skill"])
         .groupBy("kind", F.col("label").alias("broken_label"))
         .agg(F.count("*").alias("n_uses"))
         # As a generator, the repair stays after the count and runs once for each distinct label.

@@ -69,7 +69,7 @@ def field_completeness(offers: DataFrame) -> DataFrame:
 
 
 def daily_volume_anomalies(
-    history: DataFrame,
+    source: DataFrame,
     postal: DataFrame,
     first_day: date,
     last_day: date,
@@ -81,7 +81,7 @@ def daily_volume_anomalies(
     ``expected`` is the mean of the same weekday in the weeks before. Counts vary by about their
     square root, so ``score`` is the difference over the root of ``expected`` plus one.
     """
-    counts = daily_counts(history, postal, first_day - timedelta(weeks=weeks), last_day)
+    counts = daily_counts(source, postal, first_day - timedelta(weeks=weeks), last_day)
     same_weekday = Window.partitionBy("region_name", F.weekday("offer_date")).orderBy("offer_date")
     return (
         counts.withColumn("expected", F.avg("n_offers").over(same_weekday.rowsBetween(-weeks, -1)))

@@ -1,4 +1,4 @@
-"""Checks and audits, each run on an export of the raw tables."""
+"""Checks and audits, each run on an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.ingest.postal import parse_postal_lines
+from offerhouse.inputs import read_history, read_lookup, read_postal, read_source, source_and_postal
 from offerhouse.models import dimensions, staging
-from offerhouse.models.exports import history_and_postal, read_history, read_postal
 from offerhouse.models.mart import DIMENSION_FIELDS, facts_with_dimensions
 from offerhouse.models.star import MART, Models, all_models
 from offerhouse.operators.reuse import materialize
@@ -18,8 +18,7 @@ from offerhouse.sources.tables import HISTORY_AS_OF, read_table
 
 
 def _models(spark: SparkSession, data_dir: str, as_of: datetime) -> Models:
-    lookup = read_table(spark, data_dir, "postal_codes")
-    return all_models(read_history(spark, data_dir), lookup, as_of)
+    return all_models(*source_and_postal(spark, data_dir), as_of, fields=suite.CHECKED_FIELDS)
 
 
 def quality_report(
@@ -45,7 +44,7 @@ def unique_failures(
 
 def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows whose key is missing from its dimension. Only the key fields are staged."""
-    staged = materialize(staging.latest_offers(read_history(spark, data_dir), *DIMENSION_FIELDS))
+    staged = materialize(staging.latest_offers(read_source(spark, data_dir), *DIMENSION_FIELDS))
     postal = read_postal(spark, data_dir)
     return suite.relationship_failures(
         {
@@ -59,14 +58,14 @@ def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expression_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers with impossible positions, times or latitudes."""
-    offers = staging.current_offers(read_history(spark, data_dir), *suite.OFFER_RULE_FIELDS)
+    offers = staging.current_offers(read_source(spark, data_dir), *suite.OFFER_RULE_FIELDS)
     return suite.expression_failures(offers)
 
 
 def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract, experience and travel codes that are not on their lists."""
     columns = (check.column for check in suite.CODE_LISTS)
-    offers = staging.current_offers(read_history(spark, data_dir), *columns)
+    offers = staging.current_offers(read_source(spark, data_dir), *columns)
     return suite.accepted_values_failures(offers)
 
 
@@ -80,7 +79,7 @@ def source_freshness(
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill rate of each staged column, month by month."""
-    offers = staging.staged_offers(read_history(spark, data_dir).where("id IS NOT NULL"))
+    offers = staging.staged_offers(read_source(spark, data_dir)).where("job_offer_id IS NOT NULL")
     return monitors.field_completeness(offers)
 
 
@@ -91,37 +90,38 @@ def daily_volume_anomalies(
     last_day: date = date(2025, 2, 9),
 ) -> DataFrame:
     """The days on which a region's new offers spike or drop."""
-    history, postal = history_and_postal(spark, data_dir)
-    return monitors.daily_volume_anomalies(history, postal, first_day, last_day)
+    source, postal = source_and_postal(spark, data_dir)
+    return monitors.daily_volume_anomalies(source, postal, first_day, last_day)
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that carry more than one label."""
-    return labels.label_conflicts(read_history(spark, data_dir))
+    return labels.label_conflicts(read_source(spark, data_dir))
 
 
 def label_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels with broken accents, and their repairs."""
-    return labels.label_encoding_repair(read_history(spark, data_dir))
+    return labels.label_encoding_repair(read_source(spark, data_dir))
 
 
 def mart_fanout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that multiply offers in the mart."""
-    return accounting.mart_fanout_impact(read_history(spark, data_dir))
+    return accounting.mart_fanout_impact(read_source(spark, data_dir))
 
 
 def metric_reconciliation(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """Why the daily metric's total differs from the size of the history."""
-    return accounting.metric_reconciliation(*history_and_postal(spark, data_dir), as_of)
+    postal = staging.staged_postal_codes(read_lookup(spark, data_dir))
+    return accounting.metric_reconciliation(read_history(spark, data_dir), postal, as_of)
 
 
 def postal_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that would change place if the delivered postal file replaced the lookup."""
     delivered = parse_postal_lines(read_table(spark, data_dir, "postal_file")).rows
     return accounting.postal_reload_impact(
-        read_history(spark, data_dir),
+        read_source(spark, data_dir),
         old=read_postal(spark, data_dir),
         new=staging.staged_postal_codes(delivered),
     )
@@ -129,5 +129,5 @@ def postal_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contested_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal codes that several regions claim, and the offers that depend on the choice."""
-    lookup = read_table(spark, data_dir, "postal_codes")
-    return accounting.contested_postal_codes(read_history(spark, data_dir), lookup)
+    lookup = read_lookup(spark, data_dir)
+    return accounting.contested_postal_codes(read_source(spark, data_dir), lookup)

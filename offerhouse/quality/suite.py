@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerhouse.models.dimensions import CALENDAR_END, CALENDAR_START
+from offerhouse.models.mart import DIMENSION_FIELDS
 from offerhouse.models.staging import OFFER_ID
 from offerhouse.models.star import MART, METRIC, STAGED_OFFERS, STAGED_POSTAL_CODES, Models
 from offerhouse.operators.joins import union_all
@@ -54,6 +55,16 @@ WAREHOUSE_CHECKS = (
     ExpressionIsTrue(METRIC, "nb_offers", "nb_offers >= 0"),
 )
 
+# The offer fields that those checks look at, directly or through a dimension.
+CHECKED_FIELDS = (
+    *DIMENSION_FIELDS,
+    "created_at",
+    "rome_code",
+    "contract_type_code",
+    "competences",
+    "formations",
+)
+
 # The codes that the source documents for contracts, experience and travel.
 CODE_LISTS = (
     AcceptedValues(STAGED_OFFERS, "contract_type_code", ("CDI", "CDD", "MIS", "SAI", "LIB")),

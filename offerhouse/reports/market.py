@@ -19,11 +19,11 @@ from offerhouse.operators.reuse import checkpoint
 _POSITIONS = "coalesce(sum(number_of_positions), 0) AS n_positions"
 
 
-def offers_by_region(history: DataFrame, postal: DataFrame) -> DataFrame:
+def offers_by_region(source: DataFrame, postal: DataFrame) -> DataFrame:
     """Offers, positions and share of the country for each region; unplaced offers form a null row."""
     fields = ("number_of_positions", "is_apprenticeship", "is_disabled_accessible")
     counts = checkpoint(
-        regional_offers(history, postal, *fields)
+        regional_offers(source, postal, *fields)
         .groupBy("region_name")
         .agg(
             F.count("*").alias("nb_offers"),
@@ -49,9 +49,9 @@ def _with_mart_sectors(tallies: DataFrame, *attributes: str) -> DataFrame:
     return tallies.where("n > 0").join(sectors, "naf_code", "left")
 
 
-def offers_by_sector(history: DataFrame, postal: DataFrame) -> DataFrame:
+def offers_by_sector(source: DataFrame, postal: DataFrame) -> DataFrame:
     """Offers for each sector code and label of the mart, in all and in the capital region."""
-    latest = with_place(latest_offers(history, "workplace_postal_code", *SECTOR_FIELDS), postal)
+    latest = with_place(latest_offers(source, "workplace_postal_code", *SECTOR_FIELDS), postal)
     tallies = _sector_tallies(latest.withColumn("is_idf", in_capital_region()), "is_idf")
     return (
         _with_mart_sectors(tallies, "sector_code", "sector_label")
@@ -60,9 +60,9 @@ def offers_by_sector(history: DataFrame, postal: DataFrame) -> DataFrame:
     )
 
 
-def offer_distribution(history: DataFrame, postal: DataFrame) -> DataFrame:
+def offer_distribution(source: DataFrame, postal: DataFrame) -> DataFrame:
     """Offers by region, mart sector and contract type, with their share of the region."""
-    latest = latest_offers(history, "workplace_postal_code", "contract_type_code", *SECTOR_FIELDS)
+    latest = latest_offers(source, "workplace_postal_code", "contract_type_code", *SECTOR_FIELDS)
     tallies = _sector_tallies(with_place(latest, postal), "region_name", "contract_type_code")
     in_region = F.sum("nb_offers").over(Window.partitionBy("region_name"))
     return (
@@ -73,9 +73,9 @@ def offer_distribution(history: DataFrame, postal: DataFrame) -> DataFrame:
     )
 
 
-def top_sectors(history: DataFrame, k: int = 10) -> DataFrame:
+def top_sectors(source: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` mart sectors with the most offers, each under its smallest label."""
-    tallies = _sector_tallies(latest_offers(history, *SECTOR_FIELDS))
+    tallies = _sector_tallies(latest_offers(source, *SECTOR_FIELDS))
     labels = (
         dim_sectors(tallies).groupBy("sector_code").agg(F.min("sector_label").alias("sector_label"))
     )
@@ -88,7 +88,7 @@ def top_sectors(history: DataFrame, k: int = 10) -> DataFrame:
     return top_overall(sectors, [F.desc("nb_offers"), "sector_code"], k, "sector_rank")
 
 
-def market_cube(history: DataFrame, postal: DataFrame) -> DataFrame:
+def market_cube(source: DataFrame, postal: DataFrame) -> DataFrame:
     """Offers, positions and distinct employers for every subset of region, sector and contract.
 
     ``rollup_level`` adds 4, 2 and 1 for those left out, which tells a subtotal from a real null.
@@ -97,7 +97,7 @@ def market_cube(history: DataFrame, postal: DataFrame) -> DataFrame:
     fields = ("activity_sector_code", "contract_type_code", "company_name", "number_of_positions")
     # The cube multiplies its input by eight, so it is given one row for each employer and cell.
     per_employer = (
-        regional_offers(history, postal, *fields)
+        regional_offers(source, postal, *fields)
         .withColumnRenamed("activity_sector_code", "sector_code")
         .groupBy(*axes, "company_name")
         .agg(F.count("*").alias("n_offers"), F.expr(_POSITIONS))
@@ -114,10 +114,10 @@ def market_cube(history: DataFrame, postal: DataFrame) -> DataFrame:
     )
 
 
-def regional_specialisation(history: DataFrame, postal: DataFrame) -> DataFrame:
+def regional_specialisation(source: DataFrame, postal: DataFrame) -> DataFrame:
     """Each sector's share of a region over its share of the country; above 1, it is a speciality."""
     counts = checkpoint(
-        regional_offers(history, postal, "activity_sector_code")
+        regional_offers(source, postal, "activity_sector_code")
         .selectExpr("region_name", "activity_sector_code AS sector_code")
         .dropna()
         .groupBy("region_name", "sector_code")
@@ -132,14 +132,14 @@ def regional_specialisation(history: DataFrame, postal: DataFrame) -> DataFrame:
     )
 
 
-def employer_concentration(history: DataFrame, postal: DataFrame) -> DataFrame:
+def employer_concentration(source: DataFrame, postal: DataFrame) -> DataFrame:
     """How far a few employers dominate each occupation in each region.
 
     ``hhi`` is the Herfindahl-Hirschman index: the sum of squared shares, 1 for a single employer.
     """
     market = ("region_name", "rome_code")
     return (
-        regional_offers(history, postal, "rome_code", "company_name")
+        regional_offers(source, postal, "rome_code", "company_name")
         .select(*market, clean_name("company_name").alias("employer"))
         .dropna()
         .groupBy(*market, "employer")

@@ -1,4 +1,4 @@
-"""The dashboard tables, each computed from an export of the raw tables."""
+"""The dashboard tables, each computed from an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -6,59 +6,59 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerhouse.models.exports import history_and_postal, read_history, read_postal
+from offerhouse.inputs import read_postal, read_source, source_and_postal
 from offerhouse.reports import market, skills, tension, trends
 from offerhouse.sources.tables import HISTORY_AS_OF, LISTING_AS_OF, read_table
 
 
 def offers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers for each region: the table behind the map."""
-    return market.offers_by_region(*history_and_postal(spark, data_dir))
+    return market.offers_by_region(*source_and_postal(spark, data_dir))
 
 
 def offers_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers for each sector of activity."""
-    return market.offers_by_sector(*history_and_postal(spark, data_dir))
+    return market.offers_by_sector(*source_and_postal(spark, data_dir))
 
 
 def offer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How offers are spread over regions, sectors and contract types."""
-    return market.offer_distribution(*history_and_postal(spark, data_dir))
+    return market.offer_distribution(*source_and_postal(spark, data_dir))
 
 
 def top_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sectors with the most offers."""
-    return market.top_sectors(read_history(spark, data_dir))
+    return market.top_sectors(read_source(spark, data_dir))
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal by region, sector and contract type, for dashboard filters."""
-    return market.market_cube(*history_and_postal(spark, data_dir))
+    return market.market_cube(*source_and_postal(spark, data_dir))
 
 
 def regional_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sectors are over- or under-represented in each region."""
-    return market.regional_specialisation(*history_and_postal(spark, data_dir))
+    return market.regional_specialisation(*source_and_postal(spark, data_dir))
 
 
 def employer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few employers dominate hiring for each occupation in each region."""
-    return market.employer_concentration(*history_and_postal(spark, data_dir))
+    return market.employer_concentration(*source_and_postal(spark, data_dir))
 
 
 def tight_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty occupations that most often lack candidates."""
-    return tension.tight_occupations(read_history(spark, data_dir))
+    return tension.tight_occupations(read_source(spark, data_dir))
 
 
 def tight_sectors_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sectors under most recruitment strain in each region."""
-    return tension.tight_sectors_by_region(*history_and_postal(spark, data_dir))
+    return tension.tight_sectors_by_region(*source_and_postal(spark, data_dir))
 
 
 def dominant_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading contract type of each region in each month."""
-    return trends.dominant_contract_types(*history_and_postal(spark, data_dir))
+    return trends.dominant_contract_types(*source_and_postal(spark, data_dir))
 
 
 def regional_weekly_trend(
@@ -68,8 +68,8 @@ def regional_weekly_trend(
     last_monday: date = date(2025, 2, 3),
 ) -> DataFrame:
     """New offers for each region and week, with growth, a four-week mean and a running total."""
-    history, postal = history_and_postal(spark, data_dir)
-    return trends.regional_weekly_trend(history, postal, first_monday, last_monday)
+    source, postal = source_and_postal(spark, data_dir)
+    return trends.regional_weekly_trend(source, postal, first_monday, last_monday)
 
 
 def offer_age_profile(
@@ -80,23 +80,31 @@ def offer_age_profile(
     return trends.offer_age_profile(listing, read_postal(spark, data_dir), as_of)
 
 
+def offer_withdrawals(
+    spark: SparkSession, data_dir: str, as_of: datetime = LISTING_AS_OF
+) -> DataFrame:
+    """How fast stored offers go offline, by contract type and age."""
+    listing = read_table(spark, data_dir, "online_offers")
+    return trends.offer_withdrawals(read_source(spark, data_dir), listing, as_of)
+
+
 def offer_calendar(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """The country's new offers for each calendar day, with the day's week, quarter and weekday."""
-    return trends.offer_calendar(read_history(spark, data_dir), as_of)
+    return trends.offer_calendar(read_source(spark, data_dir), as_of)
 
 
 def top_skills_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills most often asked for in each occupation."""
-    return skills.top_skills_by_occupation(read_history(spark, data_dir))
+    return skills.top_skills_by_occupation(read_source(spark, data_dir))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that employers ask for together, and how much more often than by chance."""
-    return skills.skill_pairs(read_history(spark, data_dir))
+    return skills.skill_pairs(read_source(spark, data_dir))
 
 
 def occupation_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of occupations linked by shared core skills: where job seekers could move."""
-    return skills.occupation_families(read_history(spark, data_dir))
+    return skills.occupation_families(read_source(spark, data_dir))

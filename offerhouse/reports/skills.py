@@ -36,9 +36,9 @@ def _most_asked(skills: DataFrame, k: int) -> DataFrame:
     return top_per_key(skills, ["rome_code"], [F.desc("n_offers"), "skill_id"], k, "skill_rank")
 
 
-def top_skills_by_occupation(history: DataFrame, k: int = CORE_SKILLS) -> DataFrame:
+def top_skills_by_occupation(source: DataFrame, k: int = CORE_SKILLS) -> DataFrame:
     """Each occupation's ``k`` most asked-for skills, with the share of its offers that list them."""
-    latest = materialize(latest_offers(history, "rome_code", "competences"))
+    latest = materialize(latest_offers(source, "rome_code", "competences"))
     occupations, skills = _demand(latest)
     return (
         _most_asked(skills, k)
@@ -49,14 +49,14 @@ def top_skills_by_occupation(history: DataFrame, k: int = CORE_SKILLS) -> DataFr
     )
 
 
-def skill_pairs(history: DataFrame, min_offers: int = 3) -> DataFrame:
+def skill_pairs(source: DataFrame, min_offers: int = 3) -> DataFrame:
     """The skills that offers list together; a ``lift`` above 1 means more often than by chance."""
-    baskets = current_offers(history, "competences").selectExpr(f"{_SKILL_SET} AS skills")
+    baskets = current_offers(source, "competences").selectExpr(f"{_SKILL_SET} AS skills")
     pairs = frequent_pairs(baskets, "skills", min_offers)
     return pairs.withColumnsRenamed({"a": "skill_a", "b": "skill_b"})
 
 
-def occupation_families(history: DataFrame, min_shared: int = 4) -> DataFrame:
+def occupation_families(source: DataFrame, min_shared: int = 4) -> DataFrame:
     """Group the occupations that are linked, by any path, through ``min_shared`` core skills.
 
     A skill may be core to most occupations, so occupations are never paired with each other. Each
@@ -65,7 +65,7 @@ def occupation_families(history: DataFrame, min_shared: int = 4) -> DataFrame:
     links follows from the counts by inclusion and exclusion: with the weights below, the subsets
     that it shares with any one other occupation add up to exactly 1.
     """
-    occupations, skills = _demand(current_offers(history, "rome_code", "competences"))
+    occupations, skills = _demand(current_offers(source, "rome_code", "competences"))
     weights = [
         (-1) ** (size - min_shared) * comb(size - 1, min_shared - 1)
         for size in range(min_shared, CORE_SKILLS + 1)

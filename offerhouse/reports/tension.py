@@ -15,9 +15,9 @@ def _count_hard(offers: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def tight_occupations(history: DataFrame, k: int = 20, min_offers: int = 10) -> DataFrame:
+def tight_occupations(source: DataFrame, k: int = 20, min_offers: int = 10) -> DataFrame:
     """The ``k`` occupations with the highest share of hard offers, under their commonest label."""
-    offers = current_offers(history, "rome_code", "rome_label", "is_hard_to_fill")
+    offers = current_offers(source, "rome_code", "rome_label", "is_hard_to_fill")
     commonest_label = "min_by(rome_label, struct(isnull(rome_label), -n_offers, rome_label))"
     occupations = (
         _count_hard(offers.where("rome_code IS NOT NULL"), "rome_code", "rome_label")
@@ -35,11 +35,11 @@ def tight_occupations(history: DataFrame, k: int = 20, min_offers: int = 10) ->
 
 
 def tight_sectors_by_region(
-    history: DataFrame, postal: DataFrame, k: int = 3, min_offers: int = 5
+    source: DataFrame, postal: DataFrame, k: int = 3, min_offers: int = 5
 ) -> DataFrame:
     """Each region's ``k`` sectors with the highest share of hard offers, and the region's own."""
     offers = (
-        regional_offers(history, postal, "activity_sector_code", "is_hard_to_fill")
+        regional_offers(source, postal, "activity_sector_code", "is_hard_to_fill")
         .where("region_name IS NOT NULL")
         .withColumnRenamed("activity_sector_code", "sector_code")
     )

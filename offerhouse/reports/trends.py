@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerhouse.functions.times import age, day_series, instant, year_month
 from offerhouse.models.dimensions import dim_dates
 from offerhouse.models.metric import last_metric_day
-from offerhouse.models.staging import current_offers, regional_offers, regions
+from offerhouse.models.staging import OFFER_ID, current_offers, regional_offers, regions
 from offerhouse.operators.joins import fill_gaps
 
 
@@ -22,22 +22,22 @@ def _dense_counts(
 
 
 def daily_counts(
-    history: DataFrame, postal: DataFrame, first_day: date, last_day: date
+    source: DataFrame, postal: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """``n_offers`` created on each ``offer_date`` in each region: each offer once, else 0."""
-    offers = regional_offers(history, postal, "created_at")
+    offers = regional_offers(source, postal, "created_at")
     days = day_series(first_day, last_day)
     return _dense_counts(offers, regions(postal), "offer_date", F.to_date("created_at"), days)
 
 
 def regional_weekly_trend(
-    history: DataFrame, postal: DataFrame, first_monday: date, last_monday: date
+    source: DataFrame, postal: DataFrame, first_monday: date, last_monday: date
 ) -> DataFrame:
     """Each region's new offers week by week, with growth, a four-week mean and a running total."""
     if first_monday.weekday() != 0:
         raise ValueError(f"{first_monday} is not a Monday")
     weekly = _dense_counts(
-        regional_offers(history, postal, "created_at"),
+        regional_offers(source, postal, "created_at"),
         regions(postal),
         "week_start",
         F.trunc("created_at", "week"),
@@ -54,10 +54,10 @@ def regional_weekly_trend(
     )
 
 
-def dominant_contract_types(history: DataFrame, postal: DataFrame) -> DataFrame:
+def dominant_contract_types(source: DataFrame, postal: DataFrame) -> DataFrame:
     """The commonest contract type of each region and month; ties go to the smallest code."""
     return (
-        regional_offers(history, postal, "created_at", "contract_type_code")
+        regional_offers(source, postal, "created_at", "contract_type_code")
         .select("region_name", year_month("created_at"), "contract_type_code")
         .toDF("region_name", "year_month", "code")
         .dropna()
@@ -99,12 +99,28 @@ def offer_age_profile(listing: DataFrame, postal: DataFrame, as_of: datetime) ->
     )
 
 
-def offer_calendar(history: DataFrame, as_of: datetime) -> DataFrame:
+def offer_withdrawals(source: DataFrame, listing: DataFrame, as_of: datetime) -> DataFrame:
+    """The share of stored offers that are no longer listed, by contract type and age in weeks.
+
+    Nothing ever leaves the history, so this is the only sign of how long offers stay open.
+    """
+    listed = listing.selectExpr(f"id AS {OFFER_ID}", "true AS is_listed").distinct()
+    return (
+        current_offers(source, "created_at", "contract_type_code")
+        .where(F.col("created_at") <= instant(as_of))
+        .join(listed, OFFER_ID, "left")
+        .groupBy("contract_type_code", age("WEEK", "created_at", as_of).alias("age_weeks"))
+        .agg(F.count("*").alias("n_offers"), F.expr("count_if(is_listed IS NULL) AS n_withdrawn"))
+        .withColumn("withdrawn_share", F.expr("n_withdrawn / n_offers"))
+    )
+
+
+def offer_calendar(source: DataFrame, as_of: datetime) -> DataFrame:
     """The calendar dimension up to ``as_of``, with the offers and positions created on each day."""
     counts = (
-        current_offers(history, "created_at", "number_of_positions")
+        current_offers(source, "created_at", "number_of_positions")
         .groupBy(F.date_trunc("day", "created_at").alias("timestamp_date"))
         .agg(F.count("*").alias("n_offers"), F.sum("number_of_positions").alias("n_positions"))
     )
-    days = dim_dates(history.sparkSession, as_of, end=last_metric_day(as_of)).drop("built_at")
+    days = dim_dates(source.sparkSession, as_of, end=last_metric_day(as_of)).drop("built_at")
     return days.join(counts, "timestamp_date", "left").fillna(0, ["n_offers", "n_positions"])

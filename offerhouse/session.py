@@ -40,6 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that somebody else may have started."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Unlike the default encoding of times, this one has statistics by which scans skip row groups.
+    set_default(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     # Left alone, Spark lists a table partitioned by day with one task for each day.
     set_default(spark, _LISTING_TASKS, str(max(16, 2 * spark.sparkContext.defaultParallelism)))
     return spark

@@ -22,13 +22,13 @@ from offerhouse.sources.schemas import CREATION_DAY, DEPARTMENT
 HLL_PRECISION = 14
 
 
-def skill_labels_approx(history: DataFrame, tracked_labels: int = 750) -> DataFrame:
+def skill_labels_approx(source: DataFrame, tracked_labels: int = 750) -> DataFrame:
     """The skill dimension in one aggregation. Counts are within 0.35% of a code's uses by default.
 
     If no label stands out from that error, the sketch names none, and any label is as good.
     """
     return (
-        skill_uses(latest_offers(history, "competences"))
+        skill_uses(latest_offers(source, "competences"))
         .groupBy("skill_id")
         .agg(
             F.expr(f"get(approx_top_k(skill_label, 1, {tracked_labels}), 0) AS top"),
@@ -44,14 +44,14 @@ def skill_labels_approx(history: DataFrame, tracked_labels: int = 750) -> DataFr
     )
 
 
-def frequent_titles_approx(history: DataFrame, share: float = 0.002) -> DataFrame:
+def frequent_titles_approx(source: DataFrame, share: float = 0.002) -> DataFrame:
     """Every cleaned title that ``share`` of the offers have, and none that has under half of it.
 
     Only one sketch for each task is shuffled. Its error is below a seventh of ``share``, so cutting
     the estimates midway between the two bounds keeps both promises.
     """
     most, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    titles = current_offers(history, "job_title").select(clean_name("job_title").alias("title"))
+    titles = current_offers(source, "job_title").select(clean_name("job_title").alias("title"))
     return (
         titles.agg(
             F.expr(f"approx_top_k(title, {most}, {tracked}) FILTER (WHERE title IS NOT NULL) AS top"),
@@ -62,11 +62,11 @@ def frequent_titles_approx(history: DataFrame, share: float = 0.002) -> DataFram
     )
 
 
-def salary_quantiles_approx(history: DataFrame, accuracy: int = 2000) -> DataFrame:
+def salary_quantiles_approx(source: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quartiles of plausible yearly pay by occupation; ranks are off by 1 / ``accuracy`` at most."""
     quartiles = F.percentile_approx("stated_annual", [0.25, 0.5, 0.75], accuracy)
     return (
-        with_stated_pay(current_offers(history, "rome_code", "salary_label"))
+        with_stated_pay(current_offers(source, "rome_code", "salary_label"))
         .dropna()
         .groupBy("rome_code")
         .agg(F.count("*").alias("n_offers"), quartiles.alias("q"))

@@ -1,10 +1,10 @@
-"""The estimates, each computed from an export of the raw tables."""
+"""The estimates, each computed from an export or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerhouse.models.exports import read_history
+from offerhouse.inputs import read_history, read_source
 from offerhouse.session import scratch_folder
 from offerhouse.sketches import estimates
 from offerhouse.sources.store import Store
@@ -12,17 +12,17 @@ from offerhouse.sources.store import Store
 
 def skill_labels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximately most frequent label for each skill code."""
-    return estimates.skill_labels_approx(read_history(spark, data_dir))
+    return estimates.skill_labels_approx(read_source(spark, data_dir))
 
 
 def frequent_titles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job titles that at least 0.2% of the offers have."""
-    return estimates.frequent_titles_approx(read_history(spark, data_dir))
+    return estimates.frequent_titles_approx(read_source(spark, data_dir))
 
 
 def salary_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay quartiles for each occupation, as a salary benchmark."""
-    return estimates.salary_quantiles_approx(read_history(spark, data_dir))
+    return estimates.salary_quantiles_approx(read_source(spark, data_dir))
 
 
 def distinct_offers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from offerhouse.definitions import definition
 from offerhouse.enrichment.employers import resolve_employers
 from offerhouse.enrichment.pay import offer_salaries
 from offerhouse.enrichment.reposts import reposted_offers
-from offerhouse.models.exports import read_history
+from offerhouse.inputs import read_history
 from offerhouse.quality.labels import label_encoding_repair
 from tests.building import offer, raw_rows, skills
 from tests.comparing import assert_matches_sql, assert_rows, rows

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerhouse.definitions import expand
+from offerhouse.inputs import source_and_postal
 from offerhouse.learning import queries
 from offerhouse.learning.forecast import regional_forecast
 from offerhouse.learning.occupations import occupation_imputation
 from offerhouse.learning.offer_models import hard_to_fill_scores, salary_estimates
 from offerhouse.learning.queries import TRAINING_CUTOFF
-from offerhouse.models.exports import history_and_postal
 from offerhouse.models.staging import staged_postal_codes
 from tests.building import offer, raw_rows, table, town
 from tests.comparing import assert_rows, connect, rows
@@ -39,7 +39,7 @@ def test_scores_rank_hard_offers_above_the_others(spark, sample_export):
 
 
 def test_every_newer_offer_is_scored_without_its_own_flag(spark, awkward_export):
-    history, postal = history_and_postal(spark, awkward_export)
+    history, postal = source_and_postal(spark, awkward_export)
     flipped = F.expr("offresManqueCandidats != (dateCreation >= '2024-12')")
     scores, again = (
         dict(rows(hard_to_fill_scores(h, postal, TRAINING_CUTOFF), "job_offer_id", "probability"))
@@ -65,7 +65,7 @@ def test_estimated_pay_beats_the_median_by_far(spark, sample_export):
 
 
 def test_every_other_offer_gets_an_estimate_without_its_own_pay(spark, awkward_export):
-    history, postal = history_and_postal(spark, awkward_export)
+    history, postal = source_and_postal(spark, awkward_export)
     hidden = F.expr("if(dateCreation >= '2024-12', NULL, salaire)")
     pay, again = (
         dict(rows(salary_estimates(h, postal, TRAINING_CUTOFF), "job_offer_id", "estimated_annual"))
@@ -93,7 +93,7 @@ def test_occupations_are_mostly_predicted_right(spark, sample_export):
 
 
 def test_every_newer_or_uncoded_offer_gets_a_known_code_without_its_own(spark, awkward_export):
-    history, _ = history_and_postal(spark, awkward_export)
+    history, _ = source_and_postal(spark, awkward_export)
     unseen = F.expr("if(dateCreation >= '2024-12', 'Z9', romeCode)")
     result = occupation_imputation(history, TRAINING_CUTOFF).drop("rome_code")
     again = occupation_imputation(history.withColumn("romeCode", unseen), TRAINING_CUTOFF)

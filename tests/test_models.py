@@ -8,7 +8,7 @@ import pytest
 from offerhouse.definitions import definition
 from offerhouse.models import staging
 from offerhouse.models.dimensions import dim_dates
-from offerhouse.models.metric import daily_offers_from_history
+from offerhouse.models.metric import daily_offers_without_mart
 from offerhouse.models.star import MART, METRIC, all_models
 from offerhouse.quality.checks import run_checks
 from offerhouse.quality.suite import WAREHOUSE_CHECKS
@@ -60,7 +60,8 @@ OFFERS = [
 
 @pytest.fixture(scope="module")
 def models(spark):
-    return all_models(raw_rows(spark, *OFFERS), table(spark, "postal_codes", TOWNS), AS_OF)
+    postal = staging.staged_postal_codes(table(spark, "postal_codes", TOWNS))
+    return all_models(raw_rows(spark, *OFFERS), postal, AS_OF)
 
 
 def test_each_postal_code_gets_its_first_place(models):
@@ -100,9 +101,9 @@ def test_the_metric_has_every_day_and_region(models):
 
 def test_the_metric_is_the_same_without_a_mart(spark, models):
     history, postal = raw_rows(spark, *OFFERS), models["staged_postal_codes"]
-    assert_rows(daily_offers_from_history(history, postal, AS_OF), rows(models[METRIC]))
-    assert daily_offers_from_history(history, postal, at("2023-12-31")).isEmpty()
-    assert daily_offers_from_history(history, postal, at("2035-01-01")).count() == 2192 * 4
+    assert_rows(daily_offers_without_mart(history, postal, AS_OF), rows(models[METRIC]))
+    assert daily_offers_without_mart(history, postal, at("2023-12-31")).isEmpty()
+    assert daily_offers_without_mart(history, postal, at("2035-01-01")).count() == 2192 * 4
 
 
 def test_the_checks_find_the_planted_faults(models):

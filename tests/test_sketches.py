@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from offerhouse.definitions import expand
-from offerhouse.models.exports import read_history
+from offerhouse.inputs import read_history
 from offerhouse.sketches import estimates, queries
 from offerhouse.sources.schemas import STORED_OFFER
 from tests.building import offer, raw_rows, skills

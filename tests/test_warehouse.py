@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 
 from offerhouse.cli import main
-from offerhouse.models.metric import daily_offers_from_history
+from offerhouse.models.metric import daily_offers_without_mart
 from offerhouse.models.staging import staged_postal_codes
 from offerhouse.models.star import MART, METRIC
 from offerhouse.plans.lock import AlreadyRunning
 from offerhouse.plans.metric_refresh import StoredMetric
 from offerhouse.plans.refresh import Warehouse, refresh
-from offerhouse.plans.target import DEV, PROD, ChecksFailed, Target, promote, publish
+from offerhouse.plans.target import ChecksFailed, Target, promote, publish
 from offerhouse.quality.checks import ERROR, NotNull
 from offerhouse.sources.files import Journal
+from offerhouse.sources.layout import DEV, PROD
 from tests.building import POSTAL_HEADER, Fetcher, at, body, offer, raw_rows, table, town
 from tests.comparing import assert_rows, rows
 
@@ -147,7 +148,7 @@ def test_the_stored_metric_equals_a_rebuild_after_each_merge(spark, tmp_path, lo
         ],
     )
     assert metric.merge(raw_rows(spark, *second), postal, AS_OF).isEmpty()
-    rebuilt = daily_offers_from_history(raw_rows(spark, *first, *second), postal, AS_OF)
+    rebuilt = daily_offers_without_mart(raw_rows(spark, *first, *second), postal, AS_OF)
     assert_rows(metric.daily_offers_by_region(), rows(rebuilt))
 
 
