@@ -1,9 +1,10 @@
-"""All queries that run on an export of the raw tables, by name."""
+"""The named queries."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,17 @@ from offerhouse.quality import queries as quality
 from offerhouse.reports import queries as reports
 from offerhouse.sketches import queries as sketches
 
-_MODULES = (ingest, history, models, plans, quality, enrichment, reports, geo, sketches, learning)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define. Each takes a session and a data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(
+    ingest, history, models, plans, quality, enrichment, reports, geo, sketches, learning
+)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerhouse.functions import ColumnOrName
+from offerhouse.functions import ColumnOrName, computed_once
 from offerhouse.functions.text import repair_encoding, squeeze_spaces, strip_accents
 from offerhouse.models.staging import current_offers
 from offerhouse.operators.components import connected_components, edges_by_shared_key
@@ -45,7 +45,7 @@ def _with_name_key(names: DataFrame) -> DataFrame:
     words = F.regexp_replace(F.regexp_replace(plain, rf"{_BRANCH}|\.", ""), "&", " et ")
     tidy = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
     return (
-        names.withColumn("name_key", F.explode(F.array(tidy)))
+        names.withColumn("name_key", computed_once(tidy))
         .where("name_key != ''")
         .withColumn("name_key", _without_words("name_key", LEGAL_FORMS))
     )
@@ -73,7 +73,8 @@ def _signatures(uses: DataFrame) -> DataFrame:
     keys = _main_values(uses, "name_key", naf="naf_code", town="workplace_postal_code")
     slips = """
         transform(
-            filter(sequence(1, length(name_key) + 1), i -> substr(name_key, i, 1) NOT RLIKE '[0-9]'),
+            filter(
+                sequence(1, length(name_key) + 1), i -> substr(name_key, i, 1) NOT RLIKE '[0-9]'),
             i -> concat_ws('|', 'slip', town, overlay(name_key, '', i, 1)))
     """
     may_slip = f"town IS NOT NULL AND length(brand) >= {MIN_LENGTH_FOR_SLIPS}"
@@ -98,7 +99,9 @@ def resolve_employers(source: DataFrame) -> DataFrame:
     members = connected_components(uses, "name_key", links)
 
     identities = _main_values(members, "component", name="company_name", naf_code="naf_code")
-    spellings = members.groupBy("component", "company_name").agg(F.sum("n_offers").alias("n_offers"))
+    spellings = members.groupBy("component", "company_name").agg(
+        F.sum("n_offers").alias("n_offers")
+    )
     sizes = spellings.groupBy("component").agg(
         F.count("*").alias("employer_spellings"), F.sum("n_offers").alias("employer_offers")
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from offerhouse.functions import computed_once
 from offerhouse.models.staging import OFFER_ID, current_offers
 
 # How many of each pay period make a full-time year, at 35 hours a week.
@@ -26,22 +28,23 @@ def with_annual_pay(offers: DataFrame) -> DataFrame:
     def part(group: int) -> str:
         return f"regexp_extract(replace(salary_label, ',', '.'), '{_LABEL}', {group})"
 
-    factors = " ".join(f"WHEN '{period}' THEN {n}" for period, n in PERIODS_PER_YEAR.items())
-    factor = f"CASE pay_period {factors} END"
     parts = (
-        f"nullif({part(1)}, '') AS pay_period,"
-        f" try_cast({part(2)} AS double) AS _from, try_cast({part(3)} AS double) AS _to"
+        f"struct(nullif({part(1)}, '') AS period,"
+        f" try_cast({part(2)} AS double) AS a, try_cast({part(3)} AS double) AS b)"
     )
-    # Behind a generator, the label is read once however many later filters use the amounts.
+    factors = " ".join(f"WHEN '{period}' THEN {n}" for period, n in PERIODS_PER_YEAR.items())
+    factor = f"CASE pay.period {factors} END"
+    plausible = F.col("annual_mid").between(LOWEST_PAY, HIGHEST_PAY).eqNullSafe(True)
     return (
-        offers.selectExpr("*", f"inline(array(struct({parts})))")
+        offers.withColumn("pay", computed_once(F.expr(parts)))
         .selectExpr(
-            "* EXCEPT (_from, _to)",
-            f"least(_from, _to) * {factor} AS annual_min",
-            f"greatest(_from, _to) * {factor} AS annual_max",
+            *offers.columns,
+            "pay.period AS pay_period",
+            f"least(pay.a, pay.b) * {factor} AS annual_min",
+            f"greatest(pay.a, pay.b) * {factor} AS annual_max",
         )
-        .selectExpr("*", "(annual_min + annual_max) / 2 AS annual_mid")
-        .selectExpr("*", f"(annual_mid BETWEEN {LOWEST_PAY} AND {HIGHEST_PAY}) IS TRUE AS plausible")
+        .withColumn("annual_mid", F.expr("(annual_min + annual_max) / 2"))
+        .withColumn("plausible", plausible)
     )
 
 

@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for ``withColumn``, in a form that later filters cannot be pushed into.
+
+    To move a filter toward the scan, Spark copies the expression into it wherever the column is
+    mentioned. It does not do that with the output of a generator.
+    """
+    return F.explode(F.array(costly))

@@ -50,7 +50,7 @@ def history_backfill(
 
 
 def current_offers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's current offers, merge the online ones in, and tell what became of each."""
+    """Store the current offers, merge the online ones in, and tell what became of each."""
     store = Store(spark, scratch_folder(spark, "current"))
     merge_current_offers(read_history(spark, data_dir), store)
     return merge_current_offers(read_table(spark, data_dir, "online_offers"), store).select(

@@ -64,12 +64,12 @@ def load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages and offers for each run and department, flagging searches at the source's cap."""
-    return gate.shard_cap_audit(pages.validate_pages(_pages(spark, data_dir)))
+    return gate.shard_cap_audit(pages.parse_pages(_pages(spark, data_dir)))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that searches should have landed and did not."""
-    return fetches.missing_pages(pages.validate_pages(_pages(spark, data_dir)))
+    return fetches.missing_pages(pages.parse_pages(_pages(spark, data_dir)))
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

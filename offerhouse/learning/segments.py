@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from offerhouse.models.staging import current_offers, with_place
 from offerhouse.operators.reuse import checkpoint
 
+N_STARTS = 4
+
 
 def _sector_profiles(source: DataFrame, postal: DataFrame, min_offers: int) -> DataFrame:
     """Each department's ``shares``: an array with one entry for each sector code in use."""
@@ -37,27 +42,35 @@ def _sector_profiles(source: DataFrame, postal: DataFrame, min_offers: int) -> D
     )
 
 
+def _best_clustering(points: DataFrame, n_segments: int) -> KMeansModel:
+    """k-means from several starts, since a single one often settles on a few odd departments."""
+
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer distinct profiles than segments.
+        return KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.0, solver="row").fit(points)
+
+    with ThreadPoolExecutor(N_STARTS) as pool:
+        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(N_STARTS))
+        return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def department_segments(
-    source: DataFrame, postal: DataFrame, n_segments: int = 6, min_offers: int = 10, seed: int = 1
+    source: DataFrame, postal: DataFrame, n_segments: int = 6, min_offers: int = 10
 ) -> DataFrame:
-    """Split the departments by k-means, and tell how far each lies from its segment's mean."""
+    """Split the departments into segments, and tell how far each lies from its segment's mean."""
     # Sorted, the same profiles always give the same starting centres.
     profiles = checkpoint(_sector_profiles(source, postal, min_offers).orderBy("department_code"))
     if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+        assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        # Only the row solver copes with fewer distinct profiles than segments.
-        k_means = KMeans(
-            k=n_segments, seed=seed, maxIter=100, tol=0.0, solver="row", predictionCol="segment"
-        )
-        assigned = k_means.fit(points).transform(points)
+        assigned = _best_clustering(points, n_segments).transform(points)
     centre = F.avg("share").over(Window.partitionBy("segment", "sector_no"))
     return (
         assigned.selectExpr(
             "department_code",
             "n_offers",
-            "bigint(segment) AS segment",
+            "bigint(prediction) AS segment",
             "posexplode(shares) AS (sector_no, share)",
         )
         .withColumn("gap", F.col("share") - centre)

@@ -56,7 +56,7 @@ def search(
 
 
 def _levels(box: np.ndarray, xyz: np.ndarray) -> Iterator[_Level]:
-    """Halve each box along its longest side, until it holds a single place or at most two points."""
+    """Halve each box along its longest side, until it holds one place or at most two points."""
     members = np.arange(len(xyz))
     while len(members):
         entries = np.sort(box * len(xyz) + members)

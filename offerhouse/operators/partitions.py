@@ -12,12 +12,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
-def bundle_small_files(scan: DataFrame, factor: int = 16) -> DataFrame:
-    """Give each task ``factor`` times more files, without a shuffle and without idling a core.
-
-    Spark reckons every file at 4 MB or more, which leaves a task of tiny files with little to do.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(4 * cores, scan.rdd.getNumPartitions() // factor))

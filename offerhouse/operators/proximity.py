@@ -44,9 +44,9 @@ def _in_cubes(points: DataFrame, side_km: float, reach_km: float = 0.0) -> DataF
 def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, radius_km: float) -> DataFrame:
     """For each point, the other columns of the nearest site within the radius, and ``distance_km``.
 
-    Both sides have a ``latitude`` and a ``longitude``. Ties go to the site whose columns sort first,
-    and a point with no site in reach gets nulls. Each point is measured against the sites around
-    it, so these should be a gazetteer and not grow with the points.
+    Both sides have a ``latitude`` and a ``longitude``. Ties go to the site whose columns sort
+    first, and a point with no site in reach gets nulls. Each point is measured against the sites
+    around it, so these should be a gazetteer and not grow with the points.
     """
     attributes = [name for name in sites.columns if name not in ("latitude", "longitude")]
     position = cartesian_km("latitude", "longitude")

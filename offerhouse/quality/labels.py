@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerhouse.functions import computed_once
 from offerhouse.functions.text import repair_encoding
 from offerhouse.models.staging import current_offers
 
@@ -58,8 +59,7 @@ def label_encoding_repair(source: DataFrame) -> DataFrame:
         _label_uses(source, ["occupation", "qualification", "skill"])
         .groupBy("kind", F.col("label").alias("broken_label"))
         .agg(F.count("*").alias("n_uses"))
-        # As a generator, the repair stays after the count and runs once for each distinct label.
-        .withColumn("repaired_label", F.explode(F.array(repair_encoding("broken_label"))))
+        .withColumn("repaired_label", computed_once(repair_encoding("broken_label")))
         .where("repaired_label IS NOT NULL")
         .select("kind", "broken_label", "repaired_label", "n_uses")
     )

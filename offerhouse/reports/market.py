@@ -20,7 +20,7 @@ _POSITIONS = "coalesce(sum(number_of_positions), 0) AS n_positions"
 
 
 def offers_by_region(source: DataFrame, postal: DataFrame) -> DataFrame:
-    """Offers, positions and share of the country for each region; unplaced offers form a null row."""
+    """Each region's offers, positions and share of the country. Unplaced offers form a null row."""
     fields = ("number_of_positions", "is_apprenticeship", "is_disabled_accessible")
     counts = checkpoint(
         regional_offers(source, postal, *fields)
@@ -115,7 +115,7 @@ def market_cube(source: DataFrame, postal: DataFrame) -> DataFrame:
 
 
 def regional_specialisation(source: DataFrame, postal: DataFrame) -> DataFrame:
-    """Each sector's share of a region over its share of the country; above 1, it is a speciality."""
+    """Each sector's share of a region over its share of the country; above 1 is a speciality."""
     counts = checkpoint(
         regional_offers(source, postal, "activity_sector_code")
         .selectExpr("region_name", "activity_sector_code AS sector_code")

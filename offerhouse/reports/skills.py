@@ -37,7 +37,7 @@ def _most_asked(skills: DataFrame, k: int) -> DataFrame:
 
 
 def top_skills_by_occupation(source: DataFrame, k: int = CORE_SKILLS) -> DataFrame:
-    """Each occupation's ``k`` most asked-for skills, with the share of its offers that list them."""
+    """Each occupation's ``k`` most asked-for skills, with the share of offers that list them."""
     latest = materialize(latest_offers(source, "rome_code", "competences"))
     occupations, skills = _demand(latest)
     return (

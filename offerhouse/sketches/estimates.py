@@ -52,18 +52,16 @@ def frequent_titles_approx(source: DataFrame, share: float = 0.002) -> DataFrame
     """
     most, tracked = math.ceil(2 / share), math.ceil(20 / share)
     titles = current_offers(source, "job_title").select(clean_name("job_title").alias("title"))
+    top = F.expr(f"approx_top_k(title, {most}, {tracked}) FILTER (WHERE title IS NOT NULL)")
     return (
-        titles.agg(
-            F.expr(f"approx_top_k(title, {most}, {tracked}) FILTER (WHERE title IS NOT NULL) AS top"),
-            F.count("title").alias("n_total"),
-        )
+        titles.agg(top.alias("top"), F.count("title").alias("n_total"))
         .selectExpr("inline(top) AS (title, approx_offers)", "n_total")
         .where(F.col("approx_offers") >= 0.75 * share * F.col("n_total"))
     )
 
 
 def salary_quantiles_approx(source: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Quartiles of plausible yearly pay by occupation; ranks are off by 1 / ``accuracy`` at most."""
+    """Quartiles of plausible yearly pay by occupation, with ranks within 1 / ``accuracy``."""
     quartiles = F.percentile_approx("stated_annual", [0.25, 0.5, 0.75], accuracy)
     return (
         with_stated_pay(current_offers(source, "rome_code", "salary_label"))

@@ -54,7 +54,7 @@ class LiveOffers(Store):
 
 
 class LiveRegionCounts(Store):
-    """Offers by creation day and region. An offer that is moved or dated anew leaves its old cell."""
+    """Offers by creation day and region. One that is moved or dated anew leaves its old cell."""
 
     _tally = RunningTally("region_counts", OFFER_ID, VERSION_RANK, CELL)
 

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from offerhouse.history.table import History, append_offers, stored_schema
 from offerhouse.ingest.drift import raw_offers
-from offerhouse.ingest.pages import REJECTED_PAGES, in_departments, rejected_pages, validate_pages
-from offerhouse.operators.partitions import bundle_small_files
-from offerhouse.operators.reuse import cached
+from offerhouse.ingest.pages import REJECTED_PAGES, in_departments, rejected_pages, validated_once
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.store import Draft
 from offerhouse.streaming.sink import drain
@@ -23,8 +21,7 @@ def ingest_pages(landing: Landing, history: History, pages_per_batch: int | None
     departments = landing.departments()
 
     def append(draft: Draft, pages: DataFrame) -> None:
-        expected = in_departments(bundle_small_files(pages), departments)
-        with cached(validate_pages(expected)) as validated:
+        with validated_once(in_departments(pages, departments)) as validated:
             append_offers(draft, raw_offers(validated, stored_schema(draft)))
             draft.append(REJECTED_PAGES, rejected_pages(validated).hint("rebalance"))
 

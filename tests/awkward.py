@@ -99,7 +99,10 @@ def _offer(random: Random, serial: int, n_ids: int, days: list[str]) -> dict:
         **{name: value if random.random() > 0.05 else None for name, value in structs.items()},
         "competences": _list_of(random, code=[*"abcdefghijkA", "", None], libelle=_LABELS),
         "formations": _list_of(
-            random, codeFormation=["f", "F", None], domaineLibelle=_LABELS, niveauLibelle=["Bac", None]
+            random,
+            codeFormation=["f", "F", None],
+            domaineLibelle=_LABELS,
+            niveauLibelle=["Bac", None],
         ),
         "langues": _list_of(random, libelle=["Anglais", None]),
         "permis": _list_of(random, libelle=["B"]),

@@ -127,4 +127,5 @@ class Fetcher:
         self._record("manifest", *(report(run, department) for department in departments))
 
     def page(self, run: int, department: str, text: str, range_start: int = 0) -> None:
-        self._write(f"pages/run_id={run}/departement_recherche={department}", str(range_start), text)
+        folder = f"pages/run_id={run}/departement_recherche={department}"
+        self._write(folder, str(range_start), text)

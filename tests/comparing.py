@@ -37,7 +37,7 @@ def records(frame: DataFrame) -> list[dict]:
 
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Sorted by their text, floats last, so that equal sets of rows line up."""
-    return sorted(tuples, key=lambda row: (repr([v for v in row if type(v) is not float]), repr(row)))
+    return sorted(tuples, key=lambda r: (repr([v for v in r if type(v) is not float]), repr(r)))
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

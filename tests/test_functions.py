@@ -87,7 +87,8 @@ def test_encoding_repair_agrees_with_the_codecs(evaluate):
 
     # Text that is garbled on purpose, made up for this test.
     sound = [*map(chr, range(0x7E, 0x180)), "€", "l’œuvre", "🍰", "plain", ""]
-    garbled = [t.encode().decode(codec, "replace") for t in sound for codec in ("cp1252", "latin-1")]
+    codecs = ("cp1252", "latin-1")
+    garbled = [text.encode().decode(codec, "replace") for text in sound for codec in codecs]
     texts = [*sound, *garbled, "ÃƒÂ©", "Ã© et é", "À€", "í\xa0€", "Ã©\n"]
     assert evaluate(repair_encoding("a"), "a string", texts) == {t: repaired(t) for t in texts}
 
@@ -108,7 +109,7 @@ def test_observed_types_cover_all_values(spark):
         '{"shape": {"a": 1}}',
         '{"shape": "text"}',
     ]
-    rows = spark.createDataFrame(zip(documents), "text string").select(F.parse_json("text").alias("v"))
+    rows = spark.createDataFrame(zip(documents), "text string").selectExpr("parse_json(text) AS v")
     observed = {field.name: field.dataType.simpleString() for field in observed_type(rows, "v")}
     assert observed == {
         "flag": "boolean",

@@ -35,8 +35,8 @@ def test_each_page_gets_the_first_status_that_applies(spark):
     # The broken pages are made up for this test.
     cases = [
         (body(offer("a"), {}), "ok", 2),
-        (body({"id": 7, "lieuTravail": {"latitude": 48}, "competences": [None], "x": [{}]}), "ok", 1),
-        (body({"NombrePostes": "deux", "dateActualisation": "inconnue"}), "ok", 1),
+        (body({"id": 7, "lieuTravail": {"latitude": 48}, "competences": [None]}), "ok", 1),
+        (body({"NombrePostes": "deux", "unknown": [{}], "dateActualisation": "inconnue"}), "ok", 1),
         (None, "empty", 0),
         ('{"resultats": null}', "empty", 0),
         (body(offer("a"))[:-1], "unreadable", None),
@@ -167,7 +167,8 @@ def test_a_first_load_takes_everything(spark, history, exists):
 
 
 def test_later_loads_overlap_by_six_hours_and_a_refusal_keeps_the_mark(spark, history):
-    load_listing(raw_rows(spark, offer("mark", "2024-01-03 00:00:00.900")), history, at("2024-01-04"))
+    first = raw_rows(spark, offer("mark", "2024-01-03 00:00:00.900"))
+    load_listing(first, history, at("2024-01-04"))
     with pytest.raises(EmptyBatch):
         load_listing(raw_rows(spark, offer("future", "2024-02-01")), history, at("2024-01-04"))
 
@@ -189,7 +190,8 @@ def test_later_loads_overlap_by_six_hours_and_a_refusal_keeps_the_mark(spark, hi
 def test_the_postal_file_binds_by_header_and_replaces_the_lookup(spark, tmp_path):
     path, store = tmp_path / "postal.csv", Store(spark, tmp_path / "lookup")
     header = "population;libelle;code_postal"
-    lines = [header, '12;"Île ; dite ""Haute""";01000', "", 'n/a;"";1000', header, '1;"Open;2', "1;2"]
+    lines = [header, '12;"Île ; dite ""Haute""";01000', "", 'n/a;"";1000', header]
+    lines += ['1;"Open;2', "1;2"]
     path.write_text("\r\n".join(lines), encoding="utf-8-sig")
     state = load_postal_file(path, store)
     assert_rows(

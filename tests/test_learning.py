@@ -28,7 +28,7 @@ def exact(export, statement) -> pd.DataFrame:
 
 def ids_where(export, condition):
     offers = "{{current_offers}} LEFT JOIN {{offer_salaries}} USING (job_offer_id)"
-    return sorted(exact(export, f"SELECT job_offer_id FROM {offers} WHERE {condition}").job_offer_id)
+    return sorted(exact(export, f"SELECT * FROM {offers} WHERE {condition}").job_offer_id)
 
 
 def test_scores_rank_hard_offers_above_the_others(spark, sample_export):
@@ -78,7 +78,8 @@ def test_every_other_offer_gets_an_estimate_without_its_own_pay(spark, awkward_e
 
 def test_a_single_example_is_enough_to_answer(spark):
     postal = staged_postal_codes(table(spark, "postal_codes", []))
-    example = offer("past", salaire={"libelle": "Annuel de 30000 Euros"}, offresManqueCandidats=True)
+    pay = {"libelle": "Annuel de 30000 Euros"}
+    example = offer("past", salaire=pay, offresManqueCandidats=True)
     history = raw_rows(spark, example, {"id": "new", "dateCreation": "2025-01-01T00:00:00Z"})
     assert_rows(salary_estimates(history, postal, TRAINING_CUTOFF), [("new", None, 30000.0)])
     assert_rows(hard_to_fill_scores(history, postal, TRAINING_CUTOFF), [("new", 2 / 3, None)])

@@ -51,7 +51,8 @@ OFFERS = [
     _B,
     offer("C", "2024-01-03 00:00", postal="37160", **_sector("56.10A", "55"))
     | {"competences": skills(("S1", "Sql"), ("S2", None), ("S3", "b"))},
-    offer("D", "2024-01-02 08:00", postal="98000", competences=skills(("S2", "Vente"), ("S3", "a"))),
+    offer("D", "2024-01-02 08:00", postal="98000")
+    | {"competences": skills(("S2", "Vente"), ("S3", "a"))},
     offer("E", "2023-12-31 12:00", romeCode=None, **_sector("62.01Z", "62")),
     offer("F", "2024-01-01 00:00", postal=None),
     offer("G", "2024-01-01 00:00", postal="1000"),

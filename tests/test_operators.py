@@ -69,7 +69,8 @@ def test_components_span_long_paths_hubs_and_loners(spark):
         merged = component[a] | component[b]
         component.update(dict.fromkeys(merged, merged))
 
-    result = connected_components(spark.range(810), "id", spark.createDataFrame(edges, "a long, b long"))
+    links = spark.createDataFrame(edges, "a long, b long")
+    result = connected_components(spark.range(810), "id", links)
     assert_rows(result, [(node, min(members)) for node, members in component.items()])
 
 

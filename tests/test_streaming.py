@@ -73,7 +73,7 @@ def test_live_region_counts_equal_the_batch_result(spark, tmp_path, inbox, shuff
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_crash_around_a_commit_counts_no_row_twice(spark, tmp_path, inbox, monkeypatch, committed):
+def test_a_crash_at_a_commit_counts_no_row_twice(spark, tmp_path, inbox, monkeypatch, committed):
     live, commit = LiveOffers(spark, tmp_path / "live"), Journal.write
 
     def crash(journal, number, entry):
@@ -111,8 +111,8 @@ def test_a_run_waits_completes_or_fails_for_good(spark, tmp_path):
     progress = RunProgress(spark, tmp_path / "progress")
     expected = spark.createDataFrame([("01",), ("2A",)], "departement_recherche string")
 
-    first = (report(1, "01", minute=5), report(1, "976", False), report(2, "01", None), report(3, "1"))
-    progress.follow(inbox.deliver(*first), expected)
+    first = (report(1, "01", minute=5), report(1, "976", False), report(2, "01", None))
+    progress.follow(inbox.deliver(*first, report(3, "1")), expected)
     assert rows(progress.current(), "run_id", "run_state") == [(1, "waiting"), (2, "failed")]
 
     second = (report(1, "01", minute=5), report(1, "2A"), report(2, "01"), report(2, "2A"))

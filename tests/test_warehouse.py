@@ -162,7 +162,9 @@ def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path)
     assert run("build", "--as-of", AS_OF) == 0
     assert run("publish", "--strict") == 1
     assert run("publish") == 0
-    statement = "SELECT job_offer_id, city_name FROM fact_offers JOIN dim_locations USING (postal_code)"
+    statement = """
+        SELECT job_offer_id, city_name FROM fact_offers JOIN dim_locations USING (postal_code)
+    """
     assert run("sql", statement, "--target", PROD, "--output", tmp_path / "result") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("a", "Paris"), ("b", "Paris")])
 
