@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerhouse.functions.text import clean_name
 from offerhouse.models.staging import OFFER_ID, current_offers
+from offerhouse.operators.joins import join_group_summaries
 from offerhouse.operators.reuse import materialize
 from offerhouse.operators.sequences import HEAVY_KEY_ROWS, in_sequence
 
@@ -40,11 +41,10 @@ def reposted_offers(
         .dropna()
         .withColumn("period", F.expr(f"time - pmod(time, {gap})"))
     )
-    chained = materialize(
-        offers.join(_chain_of_each_period(offers, gap), [*_VACANCY, "period"]).select(
-            OFFER_ID, "time", "first_offer_id", "chain_size"
-        )
-    )
+    periods = materialize(_chain_of_each_period(offers, gap))
+    is_heavy = F.col("n_offers") > heavy_rows
+    members = join_group_summaries(offers, periods, [*_VACANCY, "period"], is_heavy)
+    chained = materialize(members.select(OFFER_ID, "time", "first_offer_id", "chain_size"))
     numbered = in_sequence(chained, ["first_offer_id"], ["time", OFFER_ID], heavy_rows=heavy_rows)
     return numbered.selectExpr(
         OFFER_ID,
@@ -65,11 +65,10 @@ def _chain_of_each_period(offers: DataFrame, gap: int) -> DataFrame:
     continues = F.col("earliest.time") - F.lag("last_time").over(in_order) <= gap
     opener = F.when(continues, None).otherwise(F.col(f"earliest.{OFFER_ID}"))
     chain = Window.partitionBy(*_VACANCY, "first_offer_id")
-    chains = (
+    return (
         periods.withColumn("opener", opener)
         .withColumn("first_offer_id", F.last("opener", ignorenulls=True).over(in_order))
         .withColumn("chain_size", F.sum("n_offers").over(chain))
         .where("chain_size > 1")
+        .select(*_VACANCY, "period", "n_offers", "first_offer_id", "chain_size")
     )
-    # Stored, it is shuffled afresh for the join, which lets adaptive execution split a hot period.
-    return materialize(chains.select(*_VACANCY, "period", "first_offer_id", "chain_size"))

@@ -95,5 +95,5 @@ def high_water_mark(draft: Draft) -> datetime | None:
     since = newest_creation(read_offers(draft, after_commit=noted["up_to_commit"]))
     earlier = noted["time"] and datetime.fromisoformat(noted["time"])
     mark = max(filter(None, (earlier, since)), default=None)
-    draft.notes["mark"] = {"time": mark and mark.isoformat(), "up_to_commit": last_append(draft)}
+    draft.notes["mark"] = {"time": mark and mark.isoformat(), "up_to_commit": draft.commit_no - 1}
     return mark

@@ -17,10 +17,11 @@ WITH searches AS (
 )
 SELECT run_id,
     count(*) FILTER (failed) AS n_failed,
-    coalesce(string_agg(departement_recherche, ',' ORDER BY departement_recherche) FILTER (failed), '')
+    coalesce(array_to_string(list_sort(list(departement_recherche) FILTER (failed)), ','), '')
         AS failed_departments,
     n_failed / count(*) AS failure_ratio,
     coalesce(sum(n), 0)::BIGINT AS n_offers,
-    CASE WHEN n_failed > 0 THEN 'failed' WHEN n_offers = 0 THEN 'empty' ELSE 'accepted' END AS verdict
+    CASE WHEN n_failed > 0 THEN 'failed' WHEN n_offers = 0 THEN 'empty' ELSE 'accepted' END
+        AS verdict
 FROM outcomes
 GROUP BY run_id

@@ -17,7 +17,7 @@ from offerhouse.models.dimensions import (
     dim_qualifications,
     dim_sectors,
 )
-from offerhouse.operators.joins import enrich
+from offerhouse.operators.joins import broadcast_lookup, enrich
 
 CAPITAL_REGION = "Ile-de-France"
 
@@ -73,7 +73,7 @@ def facts_with_dimensions(staged: DataFrame, postal: DataFrame) -> DataFrame:
         fact_offers(staged),
         [(dim_qualifications(staged), "qualification_id"), (dim_sectors(staged), "naf_id")],
     )
-    return labelled.join(postal, "postal_code", "left")
+    return labelled.join(broadcast_lookup(postal), "postal_code", "left")
 
 
 def offers_mart(staged: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
@@ -96,8 +96,7 @@ def with_mart_copies(tallies: DataFrame) -> DataFrame:
         dim_qualifications(tallies).groupBy("qualification_id").agg(F.count("*").alias("_labels"))
     )
     return (
-        tallies.join(per_sector, "naf_code", "left")
-        .join(per_qualification, "qualification_id", "left")
+        enrich(tallies, [(per_sector, "naf_code"), (per_qualification, "qualification_id")])
         .withColumn("copies", F.expr("coalesce(_sectors, 1) * coalesce(_labels, 1)"))
         .drop("_sectors", "_labels")
     )

@@ -20,7 +20,7 @@ from offerhouse.models.dimensions import (
 from offerhouse.models.mart import DIMENSION_FIELDS, with_mart_copies
 from offerhouse.models.staging import OFFER_ID, latest_offers, regions, with_place
 from offerhouse.operators.joins import fill_gaps
-from offerhouse.operators.reuse import checkpoint
+from offerhouse.operators.reuse import materialize
 
 CELL = ("offer_date", "region_name")
 TALLIED_FIELDS = ("created_at", *DIMENSION_FIELDS)
@@ -42,7 +42,7 @@ def daily_offers_by_region(mart: DataFrame, postal: DataFrame, as_of: datetime)
 def daily_offers_without_mart(source: DataFrame, postal: DataFrame, as_of: datetime) -> DataFrame:
     """The same metric from one narrow scan, for when the mart is not wanted."""
     members = with_tally_keys(latest_offers(source, *TALLIED_FIELDS), postal)
-    tallies = checkpoint(members.groupBy(*TALLY_KEYS).agg(F.count("*").alias("n")))
+    tallies = materialize(members.groupBy(*TALLY_KEYS).agg(F.count("*").alias("n")))
     return as_published(cells_from_tallies(tallies, postal, as_of))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offerhouse.functions.geo import geolocation
 from offerhouse.functions.text import pad_code
 from offerhouse.functions.times import parse_instant
+from offerhouse.operators.joins import broadcast_lookup
 from offerhouse.operators.ranking import first_per_key
 
 OFFER_ID = "job_offer_id"
@@ -171,13 +172,10 @@ def staged_postal_codes(lookup: DataFrame) -> DataFrame:
 
 
 def with_place(offers: DataFrame, postal: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of the staged postal code that is exactly the offer's; by default its region.
-
-    The lookup comes from files, so the planner knows its size and broadcasts it while it is small.
-    """
+    """Add attributes of the place that has exactly the offer's code, by default its region."""
     code = "workplace_postal_code"
     places = postal.selectExpr(f"postal_code AS {code}", *(attributes or ["region_name"]))
-    return offers.join(places, code, "left")
+    return offers.join(broadcast_lookup(places), code, "left")
 
 
 def regional_offers(source: DataFrame, postal: DataFrame, *fields: str) -> DataFrame:

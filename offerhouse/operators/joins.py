@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerhouse.operators.reuse import checkpoint
+from offerhouse.sources.files import HadoopPath
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
+# Files within both bounds are broadcast unmeasured. Spark's own default bound is 10 MB.
+_SMALL_FILES_BYTES, _FEW_FILES = 4 * 1024 * 1024, 16
+
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a join side, measure it, and mark it for broadcast only if it is within the limit.
@@ -27,13 +32,43 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
+def broadcast_lookup(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a side that merely filters or reduces one stored table.
+
+    If the files themselves are small, that settles it without running a job.
+    """
+    files = rows.inputFiles()
+    sizes = (HadoopPath(rows.sparkSession, unquote(uri)).size() for uri in files)
+    if 0 < len(files) <= _FEW_FILES and sum(sizes) <= _SMALL_FILES_BYTES:
+        return F.broadcast(rows)
+    return broadcast_if_small(rows)
+
+
 def enrich(facts: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) -> DataFrame:
-    """Left-join each dimension on its key. Unmatched facts stay; a repeated key repeats them."""
+    """Left-join each dimension on its key. Unmatched facts stay; a repeated key repeats them.
+
+    Each dimension is broadcast if it passes ``broadcast_lookup``.
+    """
     for dimension, key in dimensions:
-        facts = facts.join(broadcast_if_small(dimension), key, "left")
+        facts = facts.join(broadcast_lookup(dimension), key, "left")
     return facts
 
 
+def join_group_summaries(
+    rows: DataFrame, summaries: DataFrame, keys: list[str], is_heavy: Column
+) -> DataFrame:
+    """Inner-join rows to the one stored summary of their group, without gathering a heavy group.
+
+    The summaries of the heavy groups, of which there can only be few, are sent to their rows.
+    """
+    heavy = summaries.where(is_heavy)
+    if heavy.isEmpty():
+        return rows.join(summaries, keys)
+    heavy = broadcast_if_small(heavy)
+    light = rows.join(heavy, keys, "left_anti").join(summaries, keys)
+    return light.unionByName(rows.join(heavy, keys))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided equi-join in which null matches null. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -56,7 +56,9 @@ def in_sequence(
         .withColumn("_slice", F.spark_partition_id())
     )
     light = _numbered(rows.join(heavy_keys, list(keys), "left_anti"), keys, order, step, neighbour)
-    return light.unionByName(_stitched(slices, keys, order, step, neighbour))
+    one_to_a_task = slices.repartitionById(n_slices, "_slice")
+    apart = _numbered(one_to_a_task, [*keys, "_slice"], order, step, neighbour)
+    return light.unionByName(_stitched(apart, _seams(slices, keys, step, neighbour), keys))
 
 
 def _numbered(
@@ -75,31 +77,24 @@ def _numbered(
     )
 
 
-def _stitched(
-    slices: DataFrame, keys: Sequence[str], order: Sequence[str], step: Column, neighbour: Column
-) -> DataFrame:
-    """Number each slice alone, then correct it by what the slices around it hold."""
-    slice_keys = [*keys, "_slice"]
-    ends = slices.groupBy(*slice_keys).agg(
+def _seams(slices: DataFrame, keys: Sequence[str], step: Column, neighbour: Column) -> DataFrame:
+    """For each key's slice: the total before it, the key's total, and the rows on either side."""
+    ends = slices.groupBy(*keys, "_slice").agg(
         F.sum(step).alias("_size"),
         F.min(neighbour).alias("_first"),
         F.max(neighbour).alias("_last"),
     )
-    seams = _numbered(ends, keys, ["_slice"], F.col("_size"), F.struct("_first", "_last"))
-    seams = seams.selectExpr(
-        *slice_keys,
-        "struct(position - _size AS offset, group_size, previous._last, following._first) AS _seam",
-    )
-    return (
-        _numbered(slices, slice_keys, order, step, neighbour)
-        .join(seams, slice_keys)
-        .withColumns(
-            {
-                "position": F.expr("position + _seam.offset"),
-                "group_size": F.col("_seam.group_size"),
-                "previous": F.coalesce("previous", "_seam._last"),
-                "following": F.coalesce("following", "_seam._first"),
-            }
-        )
-        .drop("_slice", "_seam")
-    )
+    in_order = _numbered(ends, keys, ["_slice"], F.col("_size"), F.struct("_first", "_last"))
+    seam = "struct(position - _size AS offset, group_size, previous._last, following._first)"
+    return in_order.selectExpr(*keys, "_slice", f"{seam} AS _seam")
+
+
+def _stitched(apart: DataFrame, seams: DataFrame, keys: Sequence[str]) -> DataFrame:
+    corrected = {
+        "position": F.expr("position + _seam.offset"),
+        "group_size": F.col("_seam.group_size"),
+        "previous": F.coalesce("previous", "_seam._last"),
+        "following": F.coalesce("following", "_seam._first"),
+    }
+    joined = apart.join(broadcast_if_small(seams), [*keys, "_slice"])
+    return joined.withColumns(corrected).drop("_slice", "_seam")

@@ -17,13 +17,13 @@ from offerhouse.models.staging import (
     staged_postal_codes,
     with_place,
 )
-from offerhouse.operators.reuse import checkpoint
+from offerhouse.operators.reuse import materialize
 
 
 def mart_fanout_impact(source: DataFrame) -> DataFrame:
     """The pairs of dimension keys that repeat offers in the mart, and the rows that they add."""
     fields = (*SECTOR_FIELDS, *QUALIFICATION_FIELDS)
-    tallies = checkpoint(latest_offers(source, *fields).groupBy(*fields).count())
+    tallies = materialize(latest_offers(source, *fields).groupBy(*fields).count())
     return (
         with_mart_copies(tallies)
         .where("copies > 1")
@@ -49,7 +49,7 @@ def metric_reconciliation(history: DataFrame, postal: DataFrame, as_of: datetime
         "counted": "true",
     }
     cases = " ".join(f"WHEN {applies} THEN '{fate}'" for fate, applies in fates.items())
-    tallies = checkpoint(
+    tallies = materialize(
         with_place(latest_offers(history, "created_at", *DIMENSION_FIELDS), postal)
         .groupBy(F.expr(f"CASE {cases} END AS fate"), *SECTOR_FIELDS, *QUALIFICATION_FIELDS)
         .count()

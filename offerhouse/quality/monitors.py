@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from offerhouse.functions.times import age, parse_instant, year_month
+from offerhouse.operators.reuse import checkpoint
 from offerhouse.quality.checks import ERROR, WARN
 from offerhouse.reports.trends import daily_counts
 from offerhouse.sources.schemas import DEPARTMENT
@@ -22,9 +23,9 @@ def source_freshness(
     error_after: timedelta = timedelta(days=2),
 ) -> DataFrame:
     """Grade the age of the newest offer, for each expected department and for scope ``all``."""
-    newest = history.groupBy(DEPARTMENT).agg(F.max(parse_instant("dateCreation")).alias("time"))
-    expected = departments.selectExpr(DEPARTMENT, f"{DEPARTMENT} AS scope")
-    overall = history.sparkSession.range(1).selectExpr("'all' AS scope", "timestamp(NULL) AS time")
+    newest = checkpoint(
+        history.groupBy(DEPARTMENT).agg(F.max(parse_instant("dateCreation")).alias("time"))
+    )
     seconds = F.col("age_seconds")
     status = (
         F.when(seconds <= warn_after.total_seconds(), "pass")
@@ -32,12 +33,9 @@ def source_freshness(
         .otherwise(ERROR)
     )
     return (
-        newest.join(expected, DEPARTMENT, "full")
-        .selectExpr("explode(array(scope, 'all')) AS scope", "time")
-        .where("scope IS NOT NULL")
-        .union(overall)
-        .groupBy("scope")
-        .agg(F.max("time").alias("newest_created_at"))
+        departments.join(newest, DEPARTMENT, "left")
+        .union(newest.selectExpr("'all'", "max(time)"))
+        .toDF("scope", "newest_created_at")
         .withColumn("age_seconds", age("SECOND", "newest_created_at", as_of))
         .withColumn("status", status)
     )

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, count(*) OVER (PARTITION BY skill_id) AS n, count(DISTINCT job_offer_id) OVER () AS total
+    SELECT *, count(*) OVER (PARTITION BY skill_id) AS n,
+        count(DISTINCT job_offer_id) OVER () AS total
     FROM {{offer_skills}}
 )
 SELECT a.skill_id AS skill_a, b.skill_id AS skill_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b,

@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT *, avg((is_hard_to_fill IS TRUE)::INT) OVER (PARTITION BY region_name) AS region_hard_share
+    SELECT *,
+        avg((is_hard_to_fill IS TRUE)::INT) OVER (PARTITION BY region_name) AS region_hard_share
     FROM {{placed_offers}}
     WHERE region_name IS NOT NULL
 ), sectors AS (

@@ -33,6 +33,9 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def stamp(self) -> str:
         """Text that changes whenever the file is replaced."""
         if not self.exists():

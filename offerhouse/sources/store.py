@@ -5,7 +5,7 @@ when the job dies. Here Spark writes every batch to a new folder, and a small co
 the folders that make up each table. Nothing is ever deleted, so a query that is already running
 keeps its view of the tables::
 
-    <root>/<table>/commit_no=3/attempt=9f2c41d0/...parquet
+    <root>/<table>/commit_no=3/commit_attempt=a9f2c41d0/...parquet
     <root>/_commits/0000000003.json
 """
 
@@ -75,6 +75,11 @@ class Snapshot:
         rows = reduce(DataFrame.union, (self._scan(*scan, schema) for scan in scans.items()))
         return rows if with_commit_no else rows.drop(COMMIT_NO)
 
+    def added(self, table: str) -> DataFrame:
+        """Only the rows that this very commit wrote."""
+        rows = self.read(table, with_commit_no=True)
+        return rows.where(f"{COMMIT_NO} = {self.commit_no}").drop(COMMIT_NO)
+
     def _scan(self, on_disk: StructType, folders: list[str], schema: StructType) -> DataFrame:
         rows = (
             self.spark.read.schema(StructType([*on_disk, StructField(COMMIT_NO, LongType())]))
@@ -97,7 +102,7 @@ class Draft(Snapshot):
         """Add a batch. Types that conflict with stored ones are refused before any is written."""
         if table in self:
             widen(self.schema(table), rows.schema)
-        folder = f"{table}/{COMMIT_NO}={self.commit_no}/attempt=a{uuid.uuid4().hex[:12]}"
+        folder = f"{table}/{COMMIT_NO}={self.commit_no}/commit_attempt=a{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
@@ -150,9 +155,12 @@ class Store:
         return draft.read(table)
 
     @contextmanager
-    def update(self) -> Iterator[Draft]:
-        """Commit all that the block writes to the draft, or nothing if the block fails."""
-        base = self._commits.last_number()
+    def update(self, seen: Snapshot | None = None) -> Iterator[Draft]:
+        """Commit all that the block writes to the draft, or nothing if the block fails.
+
+        The commit is refused if another came after ``seen``, by default after the block's start.
+        """
+        base = self._commits.last_number() if seen is None else seen.commit_no
         draft = Draft(self.spark, self.root, base + 1, self._commits.read(base))
         yield draft
         try:

@@ -24,7 +24,7 @@ def history(spark, tmp_path):
 
 @pytest.fixture
 def fetcher(tmp_path):
-    return Fetcher(tmp_path / "landing")
+    return Fetcher(tmp_path / "landing zone")
 
 
 def load(fetcher, history, **options):
@@ -114,11 +114,30 @@ def test_each_page_is_loaded_once_even_if_it_or_its_report_comes_late(fetcher, h
 
     fetcher.page(1, "01", body(offer("late page")), range_start=150)
     fetcher.report(2, "2A")
-    load(fetcher, history)
-    assert load(fetcher, history).read(RUN_VERDICTS).isEmpty()
+    assert load(fetcher, history).commit_no == load(fetcher, history).commit_no
     assert rows(history.offers(), "id") == [("late page",), ("on time",), ("waits for a report",)]
 
 
+def test_a_refused_run_is_judged_again_only_once_its_page_is_repaired(fetcher, history):
+    fetcher.run(1)
+    fetcher.page(1, "01", body(offer("a"))[:-2])
+    load(fetcher, history)
+    load(fetcher, history)
+    next(fetcher.folder.glob("pages/*/*/*.json")).write_text(body(offer("a")))
+    verdicts = load(fetcher, history).read(RUN_VERDICTS, with_commit_no=True)
+    assert rows(verdicts, "commit_no", "verdict") == [(1, "failed"), (2, "accepted")]
+    assert rows(history.offers(), "id") == [("a",)]
+
+
+def test_a_refused_run_can_be_let_in_by_tolerating_its_failures(fetcher, history):
+    fetcher.run(1, reported=["01"])
+    fetcher.page(1, "01", body(offer("a")))
+    load(fetcher, history)
+    assert history.offers().isEmpty()
+    load(fetcher, history, max_failure_ratio=0.5)
+    assert rows(history.offers(), "id") == [("a",)]
+
+
 def test_new_fields_are_found_typed_and_read_back_with_old_rows(fetcher, history):
     fetcher.run(1, day="2025-02-11")
     fetcher.run(2, day="2025-02-25")

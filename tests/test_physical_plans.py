@@ -7,7 +7,7 @@ import pytest
 
 from offerhouse.catalog import QUERIES
 from offerhouse.history.table import History
-from offerhouse.ingest.landed import LOADED_PAGES, load_landed_runs, not_yet_loaded
+from offerhouse.ingest.landed import load_landed_runs, pending_work
 from offerhouse.ingest.pages import rejected_pages, validate_pages
 from offerhouse.operators.joins import broadcast_if_small
 from offerhouse.sources.landing import Landing
@@ -75,7 +75,7 @@ def test_the_pages_of_loaded_runs_are_not_read_again(spark, tmp_path):
     fetcher.run(2)
     fetcher.page(2, "01", "{}")
 
-    _, pages = not_yet_loaded(landing.runs(), landing.pages(), state.read(LOADED_PAGES))
+    _, pages = pending_work(landing.runs(), landing.manifest(), landing.pages(), state)
     # The page has been listed by now, so an attempt to read it would fail.
     next(fetcher.folder.glob("pages/run_id=1/*/*.json")).unlink()
     assert rows(pages, "run_id", "body") == [(2, "{}")]
