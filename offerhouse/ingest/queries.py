@@ -43,7 +43,9 @@ def _load_or_refuse(online: DataFrame, history: History, as_of: datetime) -> lis
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed page. Rejected pages are set aside with their body."""
-    validated = materialize(pages.validate_pages(_pages(spark, data_dir)).drop("offers"))
+    rejected_body = F.when(F.expr(pages.IS_REJECTED), F.col("body"))
+    judged = pages.validate_pages(_pages(spark, data_dir))
+    validated = materialize(judged.withColumn("body", rejected_body))
     quarantine = Store(spark, scratch_folder(spark, "quarantine"))
     quarantine.replace(pages.REJECTED_PAGES, pages.rejected_pages(validated))
     return validated.select("page_id", "run_id", DEPARTMENT, "status", "n_offers")

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # No result may depend on the machine's locale or time zone.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -Duser.timezone=Asia/Tokyo",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

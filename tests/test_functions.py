@@ -1,4 +1,5 @@
 import math
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -119,3 +120,9 @@ def test_observed_types_cover_all_values(spark):
         "shape": "string",
         "OBJECT<": "struct<a`b:array<array<double>>>",
     }
+
+
+def test_field_names_are_never_silently_garbled(spark):
+    rows = spark.createDataFrame([('{"télétravail": true}',)], "text string")
+    with suppress(UnicodeError):
+        assert observed_type(rows, F.parse_json("text")).names == ["télétravail"]

@@ -142,7 +142,7 @@ def test_new_fields_are_found_typed_and_read_back_with_old_rows(fetcher, history
     fetcher.run(1, day="2025-02-11")
     fetcher.run(2, day="2025-02-25")
     first = offer("a", prime=100, qualificationCode=7, rien=[{}], departement_recherche=5)
-    second = offer("b", prime=99.5, ID="other", salaire={"devise": "EUR"}, permis=[{"exige": True}])
+    second = offer("b", prime=99.5, ID="other", salaire={"devise": "€"}, permis=[{"exige": True}])
     fetcher.page(1, "01", body(first))
     fetcher.page(2, "2A", body(second))
     load(fetcher, history, started_before=at("2025-02-22"))
@@ -160,7 +160,7 @@ def test_new_fields_are_found_typed_and_read_back_with_old_rows(fetcher, history
     )
     assert_rows(
         history.offers().select("qualificationCode", "salaire.devise", "departement_recherche"),
-        [("7", None, "01"), (None, "EUR", "2A")],
+        [("7", None, "01"), (None, "€", "2A")],
     )
 
 
