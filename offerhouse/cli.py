@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerhouse.catalog import QUERIES
 from offerhouse.history import upkeep
 from offerhouse.ingest.landed import RUN_VERDICTS, load_landed_runs
 from offerhouse.ingest.listing import EmptyBatch, load_listing
-from offerhouse.ingest.postal import load_postal_file
+from offerhouse.ingest.postal import POSTAL_CODES, load_postal_file
+from offerhouse.models.staging import staged_postal_codes
 from offerhouse.plans.lock import AlreadyRunning
 from offerhouse.plans.refresh import Warehouse, refresh
 from offerhouse.plans.target import ChecksFailed, Verdict, describe_models, publish
@@ -23,9 +25,19 @@ from offerhouse.quality.suite import WAREHOUSE_CHECKS
 from offerhouse.session import create_session
 from offerhouse.sources.evolution import SchemaConflict
 from offerhouse.sources.landing import Landing
-from offerhouse.sources.layout import DEV, PROD, TARGETS
+from offerhouse.sources.layout import (
+    DEV,
+    LIVE_OFFERS,
+    LIVE_REGION_COUNTS,
+    PROD,
+    RUN_PROGRESS,
+    TARGETS,
+)
+from offerhouse.sources.schemas import LISTED_OFFER
 from offerhouse.sources.store import ConcurrentUpdate, MissingTable
+from offerhouse.streaming.offers import LiveOffers, LiveRegionCounts
 from offerhouse.streaming.pages import ingest_pages
+from offerhouse.streaming.runs import RunProgress
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +61,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "a folder with an export of the raw tables"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's clock; by default now"},
     "--created-before": {"required": True, "type": datetime.fromisoformat},
+    "--max-failure-ratio": {"type": float, "default": 0.0, "help": "share of failed departments"},
     "--target": {"choices": TARGETS, "default": DEV},
     "--strict": {"action": "store_true", "help": "give every check severity error"},
     "--output": {"help": "write the result to this new folder as Parquet instead of showing it"},
@@ -85,18 +98,23 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _show_checks(report: DataFrame) -> None:
+    _deliver(report.orderBy(F.desc("failures"), "model", "column_name", "check_name"))
+
+
 @_command("refresh", "--warehouse", "--landing", "--postal-file", "--as-of", "--strict")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """the daily job: load, then build and check dev, then build and check prod"""
     paths = (args.landing, args.postal_file, args.warehouse)
     for target, report in refresh(spark, *paths, _as_of(args), _checks(args)).items():
-        _deliver(report.selectExpr(f"'{target}' AS target", "*"))
+        _show_checks(report.selectExpr(f"'{target}' AS target", "*"))
 
 
-@_command("ingest", "--warehouse", "--landing")
+@_command("ingest", "--warehouse", "--landing", "--max-failure-ratio")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """append the landed runs that pass the gate"""
-    state = load_landed_runs(Landing(spark, args.landing), Warehouse(spark, args.warehouse).history)
+    """append the landed runs that pass the gate, and count the verdicts given so far"""
+    landing, history = Landing(spark, args.landing), Warehouse(spark, args.warehouse).history
+    state = load_landed_runs(landing, history, max_failure_ratio=args.max_failure_ratio)
     _deliver(state.read(RUN_VERDICTS).groupBy("verdict").count())
 
 
@@ -106,6 +124,26 @@ def _stream_pages(spark: SparkSession, args: Arguments) -> None:
     ingest_pages(Landing(spark, args.landing), Warehouse(spark, args.warehouse).history)
 
 
+@_command("stream-runs", "--warehouse", "--landing")
+def _stream_runs(spark: SparkSession, args: Arguments) -> None:
+    """take in new fetch reports, and show the state of the latest runs"""
+    landing = Landing(spark, args.landing)
+    progress = RunProgress(spark, f"{args.warehouse}/{RUN_PROGRESS}")
+    progress.follow(landing.manifest_stream(), landing.departments())
+    _deliver(progress.current().orderBy("last_report_at", ascending=False))
+
+
+@_command("stream-offers", "--warehouse", "--offers")
+def _stream_offers(spark: SparkSession, args: Arguments) -> None:
+    """update the live offers and regional counts from the files added to a folder"""
+    arrivals = spark.readStream.schema(LISTED_OFFER).parquet(args.offers)
+    postal = staged_postal_codes(Warehouse(spark, args.warehouse).postal.read(POSTAL_CODES))
+    LiveOffers(spark, f"{args.warehouse}/{LIVE_OFFERS}").follow(arrivals)
+    counts = LiveRegionCounts(spark, f"{args.warehouse}/{LIVE_REGION_COUNTS}")
+    counts.follow(arrivals, postal)
+    _deliver(counts.current().orderBy("offer_date", "n_offers", ascending=False))
+
+
 @_command("load-listing", "--warehouse", "--offers", "--as-of")
 def _load_listing(spark: SparkSession, args: Arguments) -> None:
     """append the listed offers created since the newest stored one"""
@@ -137,7 +175,7 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 def _check(spark: SparkSession, args: Arguments) -> None:
     """run the declared checks on a target"""
     verdict = Verdict.on(Warehouse(spark, args.warehouse).targets[args.target].check(_checks(args)))
-    _deliver(verdict.report)
+    _show_checks(verdict.report)
     verdict.enforce()
 
 
@@ -146,7 +184,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     """check the build in dev and, unless a check blocks it, put it in prod"""
     targets = Warehouse(spark, args.warehouse).targets
     verdict = publish(targets[DEV], targets[PROD], _checks(args))
-    _deliver(verdict.report)
+    _show_checks(verdict.report)
     verdict.enforce()
 
 

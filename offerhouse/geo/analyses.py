@@ -87,10 +87,9 @@ def hiring_zones(
     # Cells side by side are joined into strips at once; only strips are left to be connected.
     row = Window.partitionBy("cell_y").orderBy("cell_x")
     strip_start = F.min("cell_x").over(Window.partitionBy("cell_y", "strip_no"))
-    strips = checkpoint(
-        dense.withColumn("strip_no", F.col("cell_x") - F.row_number().over(row))
-        .withColumn("strip", F.struct(F.col("cell_y").alias("y"), strip_start.alias("x")))
-    )
+    strip = F.struct(F.col("cell_y").alias("y"), strip_start.alias("x"))
+    numbered = dense.withColumn("strip_no", F.col("cell_x") - F.row_number().over(row))
+    strips = checkpoint(numbered.withColumn("strip", strip))
     from_below = strips.selectExpr(
         "cell_y + 1 AS cell_y", "explode(sequence(cell_x - 1, cell_x + 1)) AS cell_x", "strip AS b"
     )

@@ -129,7 +129,7 @@ def latest_offers(source: DataFrame, *fields: str) -> DataFrame:
     ``source`` is raw rows, or an earlier result of this function, such as the one that a warehouse
     stores. Every analysis that takes a ``source`` accepts either.
     """
-    if OFFER_ID in source.columns:
+    if RAW_FIELDS["updated_at"] not in source.columns:
         return source.selectExpr(OFFER_ID, *fields)
     return keep_latest(ranked_versions(source, *fields)).drop(VERSION_RANK)
 

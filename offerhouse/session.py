@@ -82,4 +82,4 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It lasts until this application ends."""
     folder = HadoopPath(spark, shared_folder(spark)) / f"offerhouse-{label}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
-    return str(folder)
+    return folder.qualified()

@@ -30,6 +30,10 @@ class HadoopPath:
     def _fs(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path in full, with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -2,5 +2,8 @@
 
 HISTORY = "raw/history"
 POSTAL = "raw/postal"
+LIVE_OFFERS = "live/offers"
+LIVE_REGION_COUNTS = "live/region_counts"
+RUN_PROGRESS = "live/run_progress"
 DEV, PROD = "dev", "prod"
 TARGETS = (DEV, PROD)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.session import configure
 from offerhouse.sources import schemas
+from offerhouse.sources.files import HadoopPath
 
 # The moments that an export describes, unless a query is told otherwise: when its history was
 # taken, and when its online offers were listed.
@@ -28,4 +29,7 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table under its declared schema; a column that the files lack reads as null."""
-    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if not HadoopPath(spark, path).exists():
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(path)

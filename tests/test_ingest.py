@@ -10,6 +10,7 @@ from offerhouse.ingest.listing import EmptyBatch, load_listing
 from offerhouse.ingest.pages import REJECTED_PAGES, validate_pages
 from offerhouse.ingest.postal import POSTAL_CODES, REJECTED_LINES, load_postal_file
 from offerhouse.sources.delimited import read_lines
+from offerhouse.sources.evolution import SchemaConflict
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.schemas import STORED_OFFER
 from offerhouse.sources.store import Store
@@ -164,6 +165,17 @@ def test_new_fields_are_found_typed_and_read_back_with_old_rows(fetcher, history
     )
 
 
+def test_a_field_that_changes_shape_refuses_the_whole_load(fetcher, history):
+    fetcher.run(1)
+    fetcher.page(1, "01", body(offer("a", contact={"nom": "x"})))
+    loaded = load(fetcher, history)
+    fetcher.run(2)
+    fetcher.page(2, "01", body(offer("b", contact="x")))
+    with pytest.raises(SchemaConflict, match="contact"):
+        load(fetcher, history)
+    assert history.snapshot().commit_no == loaded.commit_no
+
+
 def test_a_bare_landing_folder_expects_all_departments_and_loads_nothing(spark, tmp_path, history):
     landing = Landing(spark, tmp_path)
     assert landing.departments().distinct().count() == 100

@@ -94,7 +94,7 @@ def test_the_lock_admits_one_job_until_released_or_expired(spark, tmp_path):
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     shared_folder(spark)
-    assert scratch_folder(spark, "test").startswith(shared_folder(spark))
+    assert shared_folder(spark) in scratch_folder(spark, "test")
 
 
 def test_a_cluster_must_name_its_shared_folder():

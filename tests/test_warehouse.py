@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from offerhouse.catalog import QUERIES
 from offerhouse.cli import main
+from offerhouse.definitions import definition
+from offerhouse.inputs import read_history, read_lookup
 from offerhouse.models.metric import daily_offers_without_mart
 from offerhouse.models.staging import staged_postal_codes
 from offerhouse.models.star import MART, METRIC
@@ -17,7 +20,7 @@ from offerhouse.quality.checks import ERROR, NotNull
 from offerhouse.sources.files import Journal
 from offerhouse.sources.layout import DEV, PROD
 from tests.building import POSTAL_HEADER, Fetcher, at, body, offer, raw_rows, table, town
-from tests.comparing import assert_rows, rows
+from tests.comparing import assert_matches_sql, assert_rows, rows
 
 AS_OF = at("2024-01-03 08:00")
 HAS_OCCUPATION = NotNull(MART, "rome_code")
@@ -46,6 +49,15 @@ def site(spark, tmp_path):
     return Site(fetcher, postal_file, root, Warehouse(spark, root))
 
 
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_export, tmp_path_factory):
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
+    warehouse.history.append(read_history(spark, awkward_export))
+    warehouse.postal.replace("postal_codes", read_lookup(spark, awkward_export))
+    warehouse.build(PROD, AS_OF)
+    return warehouse.root
+
+
 @pytest.fixture
 def lookup(spark):
     towns = [town("75001", "75", "Paris", "Ile-de-France"), town("1000", "01", "Bourg", "Ain")]
@@ -169,6 +181,36 @@ def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("a", "Paris"), ("b", "Paris")])
 
 
+def test_listings_are_loaded_repaired_and_followed_from_the_command_line(
+    spark, site, tmp_path, capsys
+):
+    def run(*arguments):
+        return main([*map(str, arguments), "--warehouse", str(site.root)])
+
+    first, second = tmp_path / "first", tmp_path / "second"
+    raw_rows(spark, offer("stored"), offer("stored")).write.parquet(str(first))
+    raw_rows(spark, offer("late", "2024-01-01"), offer("new", "2024-01-03")).write.parquet(
+        str(second)
+    )
+    assert run("import-history", "--offers", first) == 0
+    assert run("load-listing", "--offers", second, "--as-of", "2024-01-02") == 1
+    assert run("load-listing", "--offers", second) == 0
+    assert run("backfill", "--offers", second, "--created-before", "2024-01-03") == 0
+    assert run("compact") == 0
+    assert rows(site.warehouse.history.offers(), "id") == [("late",), ("new",), ("stored",)]
+
+    assert run("load-postal", "--postal-file", site.postal_file) == 0
+    assert run("stream-offers", "--offers", second) == 0
+    assert run("stream-runs", "--landing", site.fetcher.folder) == 0
+    shown = capsys.readouterr().out
+    assert "|2024-01-03|Ile-de-France|1 " in shown and "|complete " in shown
+
+
+@pytest.mark.parametrize("name", ["offer_distribution", "metric_reconciliation", "staged_offers"])
+def test_a_warehouse_answers_like_its_export(spark, awkward_export, awkward_warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_warehouse), awkward_export, definition(name))
+
+
 def test_queries_take_their_parameters_from_the_command_line(spark, awkward_export, capsys):
     query = ["query", "offer_calendar", "--data", awkward_export, "--set"]
     assert main([*query, "as_of=2024-01-02"]) == 0
