@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerhouse.catalog import QUERIES
 from offerhouse.history import upkeep
@@ -99,7 +98,7 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 
 def _show_checks(report: DataFrame) -> None:
-    _deliver(report.orderBy(F.desc("failures"), "model", "column_name", "check_name"))
+    _deliver(report.orderBy("check_no"))
 
 
 @_command("refresh", "--warehouse", "--landing", "--postal-file", "--as-of", "--strict")

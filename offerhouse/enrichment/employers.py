@@ -18,7 +18,7 @@ from offerhouse.functions import ColumnOrName, computed_once
 from offerhouse.functions.text import repair_encoding, squeeze_spaces, strip_accents
 from offerhouse.models.staging import current_offers
 from offerhouse.operators.components import connected_components, edges_by_shared_key
-from offerhouse.operators.reuse import checkpoint
+from offerhouse.operators.reuse import materialize
 
 # French legal forms, the words that introduce a branch, and words that say little about a brand.
 LEGAL_FORMS = "eirl ets eurl gie sa sarl sas sasu sci scop selarl snc societe ste".split()
@@ -94,8 +94,8 @@ def resolve_employers(source: DataFrame) -> DataFrame:
     """
     fields = ("company_name", "naf_code", "workplace_postal_code")
     counts = current_offers(source, *fields).groupBy(*fields).agg(F.count("*").alias("n_offers"))
-    uses = checkpoint(_with_name_key(counts))
-    links = edges_by_shared_key(checkpoint(_signatures(uses)), "name_key", ["naf", "signature"])
+    uses = materialize(_with_name_key(counts))
+    links = edges_by_shared_key(materialize(_signatures(uses)), "name_key", ["naf", "signature"])
     members = connected_components(uses, "name_key", links)
 
     identities = _main_values(members, "component", name="company_name", naf_code="naf_code")

@@ -34,7 +34,7 @@ def region_from_coordinates(
 
 def postal_code_centres(located: DataFrame) -> DataFrame:
     """Each code's lower median latitude and longitude, which stray coordinates do not move."""
-    histogram = checkpoint(
+    histogram = materialize(
         located.selectExpr(
             "workplace_postal_code AS postal_code",
             "region_name",

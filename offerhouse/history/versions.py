@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerhouse.models.staging import OFFER_ID, VERSION_RANK, offer_fields, ranked_versions
-from offerhouse.operators.ranking import first_per_key
+from offerhouse.models.staging import OFFER_ID, VERSION_RANK, ranked_versions
 from offerhouse.operators.sequences import in_sequence
 
 VERSIONED_FIELDS = (
@@ -26,14 +25,8 @@ def _ordered_versions(history: DataFrame, fields: Sequence[str], carry: Sequence
     """One row for each id and readable update time, with its place among the offer's versions."""
     identified = history.where("id IS NOT NULL")
     dated = ranked_versions(identified, "updated_at", *fields).where("updated_at IS NOT NULL")
-    versions = first_per_key(dated, [OFFER_ID, "updated_at"], [F.desc(VERSION_RANK)])
-    return in_sequence(
-        versions.drop(VERSION_RANK),
-        [OFFER_ID],
-        ["updated_at"],
-        carry=carry,
-        census=offer_fields(identified),
-    )
+    latest_first = [F.desc(VERSION_RANK)]
+    return in_sequence(dated, [OFFER_ID], ["updated_at"], carry=carry, prefer=latest_first)
 
 
 def version_history(history: DataFrame, fields: Sequence[str] = VERSIONED_FIELDS) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerhouse.models.staging import current_offers, with_place
 from offerhouse.operators.reuse import checkpoint
+from offerhouse.session import side_by_side
 
 N_STARTS = 4
 
@@ -49,9 +49,8 @@ def _best_clustering(points: DataFrame, n_segments: int) -> KMeansModel:
         # Only the row solver copes with fewer distinct profiles than segments.
         return KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.0, solver="row").fit(points)
 
-    with ThreadPoolExecutor(N_STARTS) as pool:
-        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(N_STARTS))
-        return min(models, key=lambda model: model.summary.trainingCost)
+    models = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(N_STARTS)))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def department_segments(

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerhouse.operators.joins import broadcast_if_small
-from offerhouse.operators.reuse import checkpoint, materialize
+from offerhouse.operators.ranking import first_per_key
+from offerhouse.operators.reuse import materialize
 
 HEAVY_KEY_ROWS = 10_000
 _SLICE_ROWS = 1_000_000
@@ -22,7 +23,7 @@ def in_sequence(
     *,
     carry: Sequence[str] = (),
     weight: str | None = None,
-    census: DataFrame | None = None,
+    prefer: Sequence[Column] = (),
     heavy_rows: int = HEAVY_KEY_ROWS,
 ) -> DataFrame:
     """Tell each row where it stands among the rows of its key. Four columns are added:
@@ -32,33 +33,40 @@ def in_sequence(
     - ``previous`` and ``following``: structs of the ``order`` and ``carry`` columns of the rows on
       either side, null at the ends.
 
-    Keys must not be null, and ``order`` must be unique within a key. Keys of up to ``heavy_rows``
-    rows go through a plain window. Heavier ones are cut into ranges that separate tasks number, and
-    that are then stitched together; the result is the same. ``census`` may name a table in which
-    heavy keys are cheaper to spot than in ``rows``, such as the one ``rows`` was reduced from.
+    Keys must not be null. Either ``order`` is unique within a key, or ``prefer`` sorts the rows
+    that share a place and only the first of them is kept.
+
+    Keys of up to ``heavy_rows`` rows take one shuffle and a plain window. Heavier ones are cut into
+    ranges that separate tasks number, and that are then stitched together. ``rows`` is read more
+    than once, so it should be a scan.
     """
     step = F.col(weight) if weight else F.lit(1)
     neighbour = F.struct(*order, *carry)
-    sizes = (rows if census is None else census).groupBy(*keys).count()
-    heavy = sizes.where(f"count > {heavy_rows}")
+
+    def one_per_place(some: DataFrame) -> DataFrame:
+        return first_per_key(some, [*keys, *order], prefer) if prefer else some
+
+    def plainly(light: DataFrame) -> DataFrame:
+        return _numbered(one_per_place(light.repartition(*keys)), keys, order, step, neighbour)
+
+    heavy = rows.groupBy(*keys).count().where(f"count > {heavy_rows}")
     (n_heavy_rows,) = heavy.agg(F.sum("count")).first()
     if not n_heavy_rows:
-        return _numbered(rows, keys, order, step, neighbour)
+        return plainly(rows)
 
-    rows = materialize(rows)
     heavy_keys = broadcast_if_small(heavy.select(*keys))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_slices = max(cores, math.ceil(n_heavy_rows / _SLICE_ROWS))
     # Range bounds differ from one evaluation to the next, so the slices are fixed by storing them.
-    slices = checkpoint(
-        rows.join(heavy_keys, list(keys), "left_semi")
+    slices = materialize(
+        one_per_place(rows.join(heavy_keys, list(keys), "left_semi"))
         .repartitionByRange(n_slices, *keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    light = _numbered(rows.join(heavy_keys, list(keys), "left_anti"), keys, order, step, neighbour)
     one_to_a_task = slices.repartitionById(n_slices, "_slice")
     apart = _numbered(one_to_a_task, [*keys, "_slice"], order, step, neighbour)
-    return light.unionByName(_stitched(apart, _seams(slices, keys, step, neighbour), keys))
+    stitched = _stitched(apart, _seams(slices, keys, step, neighbour), keys)
+    return plainly(rows.join(heavy_keys, list(keys), "left_anti")).unionByName(stitched)
 
 
 def _numbered(

@@ -15,7 +15,7 @@ from offerhouse.plans.metric_refresh import StoredMetric
 from offerhouse.plans.target import Target, describe_models, promote, publish
 from offerhouse.quality.checks import ERROR, WARN, with_severity
 from offerhouse.quality.suite import WAREHOUSE_CHECKS
-from offerhouse.session import scratch_folder
+from offerhouse.session import scratch_folder, side_by_side
 from offerhouse.sources.layout import DEV, PROD
 from offerhouse.sources.tables import HISTORY_AS_OF, LISTING_AS_OF, read_table
 
@@ -41,8 +41,11 @@ def guarded_publish(
     batch = next_batch(read_table(spark, data_dir, "online_offers"), history, as_of)
     warehouse = scratch_folder(spark, "warehouse")
     dev, prod = Target(spark, warehouse, DEV), Target(spark, warehouse, PROD)
-    prod.build(history, lookup, as_of)
-    dev.build(union_all([history, batch]), lookup, as_of)
+    side_by_side(
+        spark,
+        lambda: prod.build(history, lookup, as_of),
+        lambda: dev.build(union_all([history, batch]), lookup, as_of),
+    )
 
     starting_build = prod.snapshot()
     outcomes = []

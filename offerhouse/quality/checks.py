@@ -122,36 +122,40 @@ def with_severity(checks: Iterable[Check], severity: str) -> list[Check]:
     return [replace(check, severity=severity) for check in checks]
 
 
-def by_model[C: Check](checks: Iterable[C]) -> dict[str, list[C]]:
-    grouped = defaultdict(list)
-    for check in checks:
-        grouped[check.model].append(check)
-    return grouped
+def count_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The ``failures`` of each check, by its place ``check_no`` in the list."""
+    shared_scans, counts = defaultdict(list), []
+    for number, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            shared_scans[check.model].append(f"{number}, count_if({check.fails})")
+        else:
+            counts.append(check.count_failures(models).selectExpr(f"map({number}, failures) AS n"))
+    for model, pairs in shared_scans.items():
+        counts.append(models[model].selectExpr(f"map({', '.join(pairs)}) AS n"))
+    return union_all(counts).selectExpr("explode(n) AS (check_no, failures)")
+
+
+def grade(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Name each counted check and give it a ``status``: ``pass``, or its severity."""
+    labels = ", ".join(
+        f"struct('{check.model}' AS model, '{check.column}' AS column_name,"
+        f" '{check.name}' AS check_name, '{check.severity}' AS severity)"
+        for check in checks
+    )
+    return counts.selectExpr("check_no", "failures", f"array({labels})[check_no] AS c").selectExpr(
+        "check_no",
+        "c.model",
+        "c.column_name",
+        "c.check_name",
+        "failures",
+        "c.severity",
+        "if(failures = 0, 'pass', c.severity) AS status",
+    )
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row for each check, with its ``failures`` and a ``status``: ``pass``, or its severity."""
-
-    def outcomes(rows: DataFrame, counted: Iterable[tuple[Check, str]]) -> DataFrame:
-        structs = (
-            f"struct('{check.model}' AS model, '{check.column}' AS column_name,"
-            f" '{check.name}' AS check_name, {count} AS failures, '{check.severity}' AS severity)"
-            for check, count in counted
-        )
-        return rows.selectExpr(f"array({', '.join(structs)}) AS outcomes")
-
-    row_checks = by_model(check for check in checks if isinstance(check, RowCheck))
-    shared_scans = [
-        outcomes(models[model], ((check, f"count_if({check.fails})") for check in group))
-        for model, group in row_checks.items()
-    ]
-    own_scans = [
-        outcomes(check.count_failures(models), [(check, "failures")])
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    report = union_all(shared_scans + own_scans).select(F.inline("outcomes"))
-    return report.selectExpr("*", "if(failures = 0, 'pass', severity) AS status")
+    """One row for each check, with its failures and its status."""
+    return grade(count_failures(models, checks), checks).drop("check_no")
 
 
 def violations(rows: DataFrame, conditions: Mapping[str, str], label: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from offerhouse.quality.checks import (
     NotNull,
     Relationship,
     Unique,
-    by_model,
     violations,
 )
 
@@ -84,11 +84,15 @@ OFFER_RULE_FIELDS = ("number_of_positions", "created_at", "updated_at", "latitud
 
 def not_null_failures(models: Models, checks: Iterable[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """The rows that fail a not-null check, each named by its model's first column."""
+    conditions = defaultdict(dict)
+    for check in checks:
+        if isinstance(check, NotNull):
+            conditions[check.model][check.column] = check.fails
     return union_all(
-        violations(models[model], {c.column: c.fails for c in group}, "column_name").selectExpr(
+        violations(models[model], by_column, "column_name").selectExpr(
             f"'{model}' AS model", "column_name", f"string({models[model].columns[0]}) AS row_key"
         )
-        for model, group in by_model(c for c in checks if isinstance(c, NotNull)).items()
+        for model, by_column in conditions.items()
     )
 
 

@@ -108,6 +108,7 @@ def test_an_offer_with_very_many_versions_has_an_unbroken_history(spark):
         )
         .to(STORED_OFFER)
     )
+    history = history.union(history)
     versions = version_history(history).selectExpr(
         "count_if(version_no = unix_seconds(valid_from) + 1) AS numbered",
         "count_if(version_no = unix_seconds(valid_to)) AS closed",

@@ -45,6 +45,11 @@ def test_a_count_by_week_and_region_reads_four_fields(spark, sample_export, plan
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_versions_are_chosen_and_numbered_in_one_shuffle(spark, sample_export, plan_of):
+    plan = plan_of(QUERIES["offer_version_history"](spark, sample_export))
+    assert operators(plan).count("Exchange") == 1
+
+
 def test_a_page_is_parsed_once_even_under_a_filter(spark, sample_export):
     rejected = rejected_pages(validate_pages(read_table(spark, sample_export, "search_pages")))
     assert rejected._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
