@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerhouse.catalog import QUERIES
 from offerhouse.history import upkeep
+from offerhouse.history.current import merge_current_offers
 from offerhouse.ingest.landed import RUN_VERDICTS, load_landed_runs
 from offerhouse.ingest.listing import EmptyBatch, load_listing
 from offerhouse.ingest.postal import POSTAL_CODES, load_postal_file
@@ -25,6 +26,7 @@ from offerhouse.session import create_session
 from offerhouse.sources.evolution import SchemaConflict
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.layout import (
+    CURRENT,
     DEV,
     LIVE_OFFERS,
     LIVE_REGION_COUNTS,
@@ -32,8 +34,9 @@ from offerhouse.sources.layout import (
     RUN_PROGRESS,
     TARGETS,
 )
+from offerhouse.sources.retention import expired_folders
 from offerhouse.sources.schemas import LISTED_OFFER
-from offerhouse.sources.store import ConcurrentUpdate, MissingTable
+from offerhouse.sources.store import ConcurrentUpdate, MissingTable, Store
 from offerhouse.streaming.offers import LiveOffers, LiveRegionCounts
 from offerhouse.streaming.pages import ingest_pages
 from offerhouse.streaming.runs import RunProgress
@@ -61,6 +64,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's clock; by default now"},
     "--created-before": {"required": True, "type": datetime.fromisoformat},
     "--max-failure-ratio": {"type": float, "default": 0.0, "help": "share of failed departments"},
+    "--keep-commits": {"type": int, "default": 4, "help": "a refresh makes two in each target"},
     "--target": {"choices": TARGETS, "default": DEV},
     "--strict": {"action": "store_true", "help": "give every check severity error"},
     "--output": {"help": "write the result to this new folder as Parquet instead of showing it"},
@@ -187,6 +191,19 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     verdict.enforce()
 
 
+@_command("update-metric", "--warehouse", "--as-of", "--output")
+def _update_metric(spark: SparkSession, args: Arguments) -> None:
+    """merge new loads into the daily metric without a build, and list the changed cells"""
+    _deliver(Warehouse(spark, args.warehouse).update_metric(_as_of(args)), args.output)
+
+
+@_command("merge-listing", "--warehouse", "--offers")
+def _merge_listing(spark: SparkSession, args: Arguments) -> None:
+    """merge a listing into the table of current offers, and count what became of them"""
+    store = Store(spark, f"{args.warehouse}/{CURRENT}")
+    _deliver(merge_current_offers(spark.read.parquet(args.offers), store).groupBy("action").count())
+
+
 @_command("backfill", "--warehouse", "--offers", "--created-before")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """append the late offers and later edits that loads have missed"""
@@ -200,6 +217,13 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     _deliver(upkeep.compact(Warehouse(spark, args.warehouse).history))
 
 
+@_command("expired", "--warehouse", "--keep-commits")
+def _expired(spark: SparkSession, args: Arguments) -> None:
+    """list the folders that no recent commit needs; nothing is deleted"""
+    for folder in expired_folders(Warehouse(spark, args.warehouse).stores(), args.keep_commits):
+        print(folder)
+
+
 @_command("unlock", "--warehouse")
 def _unlock(spark: SparkSession, args: Arguments) -> None:
     """release the lock of a refresh that was killed"""

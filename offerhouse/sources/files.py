@@ -37,6 +37,11 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The qualified paths below this one that match."""
+        matches = self._fs.globStatus((self / pattern)._path) or ()
+        return [status.getPath().toString() for status in matches]
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 

@@ -2,6 +2,8 @@
 
 HISTORY = "raw/history"
 POSTAL = "raw/postal"
+CURRENT = "live/current_offers"
+LIVE_METRIC = "live/metric"
 LIVE_OFFERS = "live/offers"
 LIVE_REGION_COUNTS = "live/region_counts"
 RUN_PROGRESS = "live/run_progress"

@@ -4,8 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from offerhouse.plans.lock import AlreadyRunning, Lock
+from offerhouse.plans.refresh import Warehouse
 from offerhouse.session import scratch_folder, shared_folder
 from offerhouse.sources.evolution import SchemaConflict
+from offerhouse.sources.retention import expired_folders
 from offerhouse.sources.store import ConcurrentUpdate, MissingTable, Store
 from tests.comparing import assert_rows
 
@@ -79,6 +81,20 @@ def test_adopted_tables_survive_moving_the_whole_warehouse(spark, tmp_path):
     assert_rows(Store(spark, tmp_path / "there" / "b").read("t"), [(0,), (1,)])
 
 
+def test_only_folders_that_nobody_needs_have_expired(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    source, borrower = warehouse.postal, warehouse.targets["prod"]
+    for size in (1, 2, 3):
+        source.replace("t", spark.range(size))
+    with borrower.update() as draft:
+        draft.adopt("t", source.snapshot(1))
+    with source.update() as running:
+        running.replace("t", spark.range(4))
+        (expired,) = expired_folders(warehouse.stores(), keep_commits=1)
+        assert "/raw/postal/t/commit_no=2/" in expired
+        assert expired_folders(warehouse.stores(), keep_commits=2) == []
+
+
 def test_the_lock_admits_one_job_until_released_or_expired(spark, tmp_path):
     lock, rival = Lock(spark, tmp_path), Lock(spark, tmp_path)
     with lock.held():

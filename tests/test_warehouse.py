@@ -35,7 +35,7 @@ class Site:
     warehouse: Warehouse
 
     def refresh(self, as_of=AS_OF, checks=(HAS_OCCUPATION,)):
-        spark = self.warehouse.history.spark
+        spark = self.warehouse.spark
         return refresh(spark, self.fetcher.folder, self.postal_file, self.root, as_of, checks)
 
 
@@ -164,6 +164,15 @@ def test_the_stored_metric_equals_a_rebuild_after_each_merge(spark, tmp_path, lo
     assert_rows(metric.daily_offers_by_region(), rows(rebuilt))
 
 
+def test_the_warehouse_metric_catches_up_with_each_load(spark, site, lookup):
+    warehouse = site.warehouse
+    warehouse.postal.replace("postal_codes", lookup)
+    warehouse.history.append(raw_rows(spark, offer("a")))
+    assert warehouse.update_metric(AS_OF).count() == 3 * 2
+    warehouse.history.append(raw_rows(spark, offer("a"), offer("b")))
+    assert rows(warehouse.update_metric(AS_OF), "old_nb_offers", "new_nb_offers") == [(1, 2)]
+
+
 def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path):
     def run(*arguments):
         return main([*map(str, arguments), "--warehouse", str(site.root)])
@@ -197,13 +206,17 @@ def test_listings_are_loaded_repaired_and_followed_from_the_command_line(
     assert run("load-listing", "--offers", second) == 0
     assert run("backfill", "--offers", second, "--created-before", "2024-01-03") == 0
     assert run("compact") == 0
+    assert run("expired", "--keep-commits", 1) == 0
+    assert capsys.readouterr().out.count("/raw/history/offers/") == 3
     assert rows(site.warehouse.history.offers(), "id") == [("late",), ("new",), ("stored",)]
 
     assert run("load-postal", "--postal-file", site.postal_file) == 0
+    assert run("merge-listing", "--offers", second) == 0
     assert run("stream-offers", "--offers", second) == 0
     assert run("stream-runs", "--landing", site.fetcher.folder) == 0
     shown = capsys.readouterr().out
     assert "|2024-01-03|Ile-de-France|1 " in shown and "|complete " in shown
+    assert "|inserted|2 " in shown
 
 
 @pytest.mark.parametrize("name", ["offer_distribution", "metric_reconciliation", "staged_offers"])
