@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +63,10 @@ def occupation_imputation(source: DataFrame, cutoff: datetime) -> DataFrame:
     labels = codes.labels
     slots = max(1, min(MAX_TERM_SLOTS, MAX_WEIGHTS // len(labels)))
     stages = [
-        HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="features"),
-        NaiveBayes(smoothing=0.02),
+        HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="hashed"),
+        # At unit length, an offer's many overlapping terms no longer make the model overconfident.
+        Normalizer(inputCol="hashed", outputCol="features"),
+        NaiveBayes(smoothing=0.0005),
         IndexToString(inputCol="prediction", outputCol="predicted_rome_code", labels=labels),
     ]
     model = Pipeline(stages=stages).fit(codes.transform(training))

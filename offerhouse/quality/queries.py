@@ -43,7 +43,7 @@ def unique_failures(
 
 
 def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart rows whose key is missing from its dimension. Only the key fields are staged."""
+    """The mart rows whose key is missing from its dimension."""
     staged = materialize(staging.latest_offers(read_source(spark, data_dir), *DIMENSION_FIELDS))
     postal = read_postal(spark, data_dir)
     return suite.relationship_failures(
