@@ -75,10 +75,10 @@ def _signatures(uses: DataFrame) -> DataFrame:
         transform(
             filter(
                 sequence(1, length(name_key) + 1), i -> substr(name_key, i, 1) NOT RLIKE '[0-9]'),
-            i -> concat_ws('|', 'slip', town, overlay(name_key, '', i, 1)))
+            i -> xxhash64(town, overlay(name_key, '', i, 1)))
     """
     may_slip = f"town IS NOT NULL AND length(brand) >= {MIN_LENGTH_FOR_SLIPS}"
-    signatures = f"array_append(if({may_slip}, {slips}, array()), replace(brand, ' ', ''))"
+    signatures = f"array_append(if({may_slip}, {slips}, array()), xxhash64(replace(brand, ' ')))"
     return (
         keys.where("naf IS NOT NULL")
         .withColumn("brand", _without_words("name_key", GENERIC_WORDS))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from offerhouse.functions.geo import geolocation
 from offerhouse.functions.text import pad_code
 from offerhouse.functions.times import parse_instant
-from offerhouse.operators.joins import broadcast_lookup
+from offerhouse.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_lookup,
+    join_null_safe,
+    measured,
+)
 from offerhouse.operators.ranking import first_per_key
 
 OFFER_ID = "job_offer_id"
@@ -134,6 +139,25 @@ def latest_offers(source: DataFrame, *fields: str) -> DataFrame:
     return keep_latest(ranked_versions(source, *fields)).drop(VERSION_RANK)
 
 
+def latest_after_load(
+    earlier: DataFrame,
+    history: DataFrame,
+    loaded: DataFrame,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """All fields of a history's ``latest_offers``, given those from before some rows were loaded.
+
+    A day's load touches few offers. If their ids can be broadcast, only their rows are shuffled and
+    the other offers are carried over. Otherwise the whole history is reduced again.
+    """
+    touched, size = measured(loaded.select("id").distinct())
+    if size > limit_bytes:
+        return latest_offers(history, *ALL_FIELDS)
+    touched = F.broadcast(touched)
+    redone = latest_offers(join_null_safe(history, touched, ["id"], "semi"), *ALL_FIELDS)
+    return join_null_safe(earlier, touched.toDF(OFFER_ID), [OFFER_ID], "anti").unionByName(redone)
+
+
 def current_offers(source: DataFrame, *fields: str) -> DataFrame:
     """``latest_offers`` without the row that has no id: the offers that analyses count."""
     return latest_offers(source, *fields).where(f"{OFFER_ID} IS NOT NULL")

@@ -19,6 +19,13 @@ _ROW_OVERHEAD_BYTES = 32
 _SMALL_FILES_BYTES, _FEW_FILES = 4 * 1024 * 1024, 16
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, computed and stored, and about how many bytes they would take in memory."""
+    stored = checkpoint(rows)
+    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
+    return stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a join side, measure it, and mark it for broadcast only if it is within the limit.
 
@@ -26,9 +33,7 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     has shuffled the other side. Beyond the limit the join is an ordinary shuffle join, in which
     adaptive execution splits hot keys.
     """
-    stored = checkpoint(rows)
-    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    stored, size = measured(rows)
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 

@@ -131,6 +131,15 @@ def test_update_times_compare_as_instants_not_as_text(spark):
     assert_rows(staging.latest_offers(history, "job_title"), [("A", times[1])])
 
 
+@pytest.mark.parametrize("limit_bytes", [0, 1_000_000])
+def test_correcting_for_a_load_equals_staging_everything_again(spark, limit_bytes):
+    everything = awkward_tables()["offer_history"]
+    stored, loaded = (raw_rows(spark, *part) for part in (everything[:450], everything[450:]))
+    earlier, history = staging.latest_offers(stored, *staging.ALL_FIELDS), stored.union(loaded)
+    corrected = staging.latest_after_load(earlier, history, loaded, limit_bytes)
+    assert_rows(staging.staged_offers(corrected), rows(staging.staged_offers(history)))
+
+
 def test_every_field_has_one_place_in_the_tie_break():
     tiered = [name for tier in staging.TIE_BREAK_TIERS for name in tier]
     assert sorted([*tiered, "job_offer_id", "updated_at"]) == sorted(staging.RAW_FIELDS)
