@@ -98,6 +98,16 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def join_findings(
+    docs: DataFrame, findings: DataFrame, id_col: str, text_col: str, how: str
+) -> tuple[DataFrame, str]:
+    """Join stored findings to their rows by the row key, as one struct, whose name is returned."""
+    name = spare_name()
+    keys = zip(row_key(id_col, text_col), ROW_KEY)
+    same_row = [own == F.col(name)[key] for own, key in keys]
+    return docs.join(lookup(findings).select(F.struct("*").alias(name)), same_row, how), name
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their keys and so the same on every run."""
     share = (2 * size + 100) / max(rows.count(), 1)

@@ -42,6 +42,7 @@ def learn_dictionaries(
     The texts are chosen by their hash and read whole. Words are ranked by the number of texts that
     use them, then by spelling, and the best stand last, where they are cheapest to refer to. Rows
     without a language or without a letter teach nothing; an empty table gives no dictionaries.
+    The commonest language comes first.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
     labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
@@ -73,7 +74,8 @@ def learn_dictionaries(
     )
     best_last = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)
     contents = chosen.groupBy("lang").agg(F.array_join(best_last["word"], " ")).collect()
-    return {lang: f"{content} ".encode() for lang, content in sorted(contents)}
+    contents.sort(key=lambda row: (-dict(sizes)[row.lang], row.lang))
+    return {lang: f"{content} ".encode() for lang, content in contents}
 
 
 def identify_languages(
@@ -88,14 +90,14 @@ def identify_languages(
     The score, from 0 to 1, is the share of the runner-up's size that the best language saves, over
     the whole text however long. A lone language is compared with no dictionary. A text is rejected
     if its score is under ``min_margin``; ``lang_pred`` still names the best language, and of tied
-    ones the first by name. A null text, a text without a letter, and any text when there are no
+    ones the first given. A null text, a text without a letter, and any text when there are no
     dictionaries is ``und`` with score 0, and rejected. Every row is judged by its text alone, so
     repeated rows stay and agree, and an empty table stays empty.
     """
     if sum(map(len, dictionaries.values())) > MODEL_LIMIT_BYTES:
         raise ValueError("the dictionaries are too large to broadcast")
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,17 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerhouse.llm.decontamination import find_contamination
 from offerhouse.llm.languages import identify_languages, learn_dictionaries
+from offerhouse.llm.near_duplicates import near_duplicate_groups
+from offerhouse.llm.neighbours import nearest_neighbours
 from offerhouse.llm.pieces import SentencePieces
 from offerhouse.llm.quality_rules import learn_rules, score_quality
-from offerhouse.llm.tables import read_corpus_table, tokenizer_path
+from offerhouse.llm.repeats import remove_repeats
+from offerhouse.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_path
 from offerhouse.llm.token_counts import count_tokens
 from offerhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from offerhouse.session import scratch_folder
 
-PIECE_MODEL = "piece_bpe_32k.model"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
 
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document falls in one of several folds. One without an id is in none."""
@@ -37,6 +38,40 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("payload_digest", F.substring_index("payload_digest", ":", -1))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of benchmark items, and of which."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return find_contamination(docs, items, window=13, min_percent=5).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(item_ids).cast("long").alias("n_items"),
+        _digest_of_list(item_ids).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur twice."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=35)
+    words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """The twenty rows with the largest inner product for every twentieth embedding."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % every == 0), vectors, k=20)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by links of 85% similarity in five-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, threshold=0.85, shingle_words=5)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Each document's quality, by rules learnt from three quarters of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)

@@ -80,6 +80,12 @@ class Words:
         """The first word of every run of ``size`` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - size + 1, 0))
 
+    def windows_or_whole(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and size of every such run, and of every shorter text that has words."""
+        sizes = np.clip(self.counts, 1, size)
+        numbers = self.counts - sizes + 1
+        return ranges(self.bounds[:-1], numbers), np.repeat(sizes, numbers)
+
     def rolling(self, lane: int = 0) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
         """A function from the first words and sizes of runs to their 64-bit hashes.
 
