@@ -7,7 +7,6 @@ and the bits of mantissa that follow. A register of 0 marks an empty bucket.
 
 from __future__ import annotations
 
-import math
 from itertools import pairwise
 
 import numpy as np
@@ -72,9 +71,9 @@ class ShingleSets:
 def banding(threshold: float, miss_rate: float) -> tuple[int, int]:
     """The number and size of the longest bands that miss a pair at the threshold that rarely."""
     for size in range(BUCKETS, 0, -1):
-        agreement = min(threshold**size, 1 - miss_rate)
-        if BUCKETS // size * math.log1p(-agreement) <= math.log(miss_rate) + 1e-6:
-            return min(math.ceil(math.log(miss_rate) / math.log1p(-agreement)), BUCKETS // size), size
+        for bands in range(1, BUCKETS // size + 1):
+            if (1 - threshold**size) ** bands <= miss_rate:
+                return bands, size
     raise ValueError(f"{BUCKETS} registers cannot find pairs as unlike as {threshold}")
 
 

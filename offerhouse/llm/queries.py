@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerhouse.llm.decontamination import find_contamination
+from offerhouse.llm.frames import whole_text
 from offerhouse.llm.languages import identify_languages, learn_dictionaries
 from offerhouse.llm.near_duplicates import near_duplicate_groups
 from offerhouse.llm.neighbours import nearest_neighbours
@@ -55,7 +56,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=35)
-    words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    words = F.trim(F.regexp_replace(whole_text("text"), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
