@@ -10,17 +10,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from offerhouse.sources.tables import TABLE_SCHEMAS
-
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table. It fails rather than spill to disk."""
     connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"})
     connection.execute("SET timezone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
