@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerhouse.functions import computed_once
 from offerhouse.operators.reuse import materialize
 from offerhouse.session import set_default
 
@@ -69,7 +70,7 @@ def spare_name() -> str:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = spare_name()
-    rows = rows.withColumn(name, struct)
+    rows = rows.withColumn(name, computed_once(struct))
     fields = rows.schema[name].dataType.fieldNames()
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -7,11 +7,10 @@ and those are compiled into one column expression. Scoring shuffles and broadcas
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -37,13 +36,12 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def holds(rule: Rule, statistics: Column) -> Column:
-    """1.0 where a struct of statistics meets all of a rule's conditions, else 0.0."""
-    tests = (
-        statistics[name] > threshold if is_above else statistics[name] <= threshold
+def _holds(rule: Rule, statistics: str) -> str:
+    """SQL for whether a struct of statistics meets all of a rule's conditions."""
+    return " AND ".join(
+        f"{statistics}.{name} {'>' if is_above else '<='} {threshold}D"
         for name, is_above, threshold in rule
     )
-    return reduce(and_, tests).cast("double")
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,10 @@ class RuleEnsemble:
         lines = (f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in ranked)
         return "\n".join([f"{self.intercept:+.3f} always", *lines])
 
-    def probability(self, statistics: Column) -> Column:
-        terms = (holds(rule, statistics) * weight for rule, weight in self.weights.items())
-        return 1 / (1 + F.exp(-_total([F.lit(self.intercept), *terms])))
+    def probability(self, statistics: str) -> Column:
+        """The model as an expression over the named struct column of statistics."""
+        terms = (f"if({_holds(rule, statistics)}, {w}D, 0D)" for rule, w in self.weights.items())
+        return F.expr(f"1 / (1 + exp(-({_total([f'{self.intercept}D', *terms])})))")
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, *, text_col: str = "text") -> DataFrame:
@@ -99,28 +98,40 @@ def learn_rules(
     marks = marks.where("label IN (0, 1)").join(texts.select("id"), "id", "left_semi").distinct()
     chosen = F.broadcast(bounded_sample(stored(marks), max_rows, "id", "label"))
     measured = texts.join(chosen, "id").select("id", "label", text_statistics("text").alias("of"))
-    # A fixed order and number of tasks make the forest's random draws the same on any cluster.
-    sample = stored(measured).distinct().orderBy("id", "label", "of").limit(max_rows)
-    sample = stored(sample).repartitionById(_FITTING_TASKS, F.hash("id"))
-    sample = sample.sortWithinPartitions("id", "label", "of")
+    sample = stored(stored(measured).distinct().orderBy("id", "label", "of").limit(max_rows))
 
     total, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rules = _forest_rules(sample, trees, depth) if 0 < good < total else []
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (total - good + 1)), {})
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
-    fitted = lasso.fit(_examples(sample, [holds(rule, F.col("of")) for rule in rules]))
+    fitted = lasso.fit(_examples(sample, _indicators(rules)))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
-def _examples(sample: DataFrame, features: list[Column]) -> DataFrame:
-    return sample.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _examples(sample: DataFrame, features: Column) -> DataFrame:
+    """The bounded sample in one sorted partition, so that random draws are alike on any cluster."""
+    values = F.array(*(F.col("of")[name] for name in STATISTICS))
+    ordered = sample.coalesce(1).sortWithinPartitions("id", "label", "of")
+    ordered = ordered.select("label", values.alias("values"))
+    return ordered.select("label", array_to_vector(features).alias("features"))
+
+
+def _indicators(rules: list[Rule]) -> Column:
+    """Which of the rules an array of ``values`` meets.
+
+    Most of these hundreds of rules are about to be discarded, so they are data and not code.
+    """
+    listed = [[(STATISTICS.index(name), int(is_above), t) for name, is_above, t in r] for r in rules]
+    table = f"from_json('{json.dumps(listed)}', 'array<array<array<double>>>')"
+    met = "forall(rule, test -> (v[int(test[0])] > test[2]) = (test[1] = 1))"
+    return F.expr(f"transform(array(values), v -> transform({table}, rule -> double({met})))[0]")
 
 
 def _forest_rules(sample: DataFrame, trees: int, depth: int) -> list[Rule]:
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0)
-    fitted = forest.fit(_examples(sample, [F.col("of")[name] for name in STATISTICS]))
+    fitted = forest.fit(_examples(sample, F.col("values")))
     return sorted({rule for tree in fitted.trees for rule in tree_paths(tree.toDebugString)})
 
 
@@ -136,7 +147,7 @@ def tree_paths(description: str) -> Iterator[Rule]:
                 yield tuple(sorted(path))
 
 
-def _total(terms: list[Column]) -> Column:
+def _total(terms: list[str]) -> str:
     """The sum as a balanced tree, which stays shallow for hundreds of terms."""
     half = len(terms) // 2
-    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerhouse.functions import computed_once
 from offerhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges, run_bounds
 from offerhouse.llm.frames import (
     ROW_KEY,
@@ -67,7 +68,8 @@ def remove_repeats(
     joined, name = join_findings(docs, repeats, id_col, text_col, "left")
     found = F.col(name)
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
-    joined = joined.withColumn(name, cut(whole_text(text_col), found["starts"], found["stops"]))
+    rest = cut(whole_text(text_col), found["starts"], found["stops"])
+    joined = joined.withColumn(name, computed_once(rest))
     text = F.when(found["n_removed"] > 0, found["text"]).otherwise(F.col(text_col))
     counts = {count: found[count] for count in ("n_words", "n_removed")}
     return joined.withColumns({text_col: text, **counts}).drop(name)
