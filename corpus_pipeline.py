@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     judged = identify_languages(_set_aside(docs), learn_dictionaries(docs))
     row = F.col("row").withField("lang", F.col("lang_pred"))
-    return judged.select(F.inline(F.when(~F.col("rejected"), F.array(row))))
+    return judged.where(~F.col("rejected")).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +51,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeats(_set_aside(docs), window=35)
     shorter = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        shorter = shorter.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    left = F.when(F.col("n_removed") == 0, F.array("row"))
-    left = left.when(F.col("n_removed") < F.col("n_words"), F.array(shorter))
-    return cut.select(F.inline(left))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        shorter = shorter.withField("n_chars", n_chars)
+    row = F.when(F.col("n_removed") > 0, shorter).otherwise(F.col("row"))
+    left = cut.where("n_removed = 0 OR n_removed < n_words")
+    return left.select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
