@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from offerhouse.llm.frames import bound_batches, bounded_sample, spare_name, stored
 from offerhouse.llm.text_statistics import STATISTICS, text_statistics
 
-_FITTING_TASKS = 4
-
 
 class Condition(NamedTuple):
     statistic: str
@@ -71,7 +69,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, *, text_col: str = "text
     bound_batches(docs.sparkSession)
     name = spare_name()
     measured = docs.withColumn(name, text_statistics(text_col))
-    return measured.withColumn("score", model.probability(F.col(name))).drop(name)
+    return measured.withColumn("score", model.probability(name)).drop(name)
 
 
 def learn_rules(
