@@ -7,9 +7,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerhouse.functions import ColumnOrName
+from offerhouse.functions import ColumnOrName, column
 
-ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)?"
+_USUAL_FORM = rf"^\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?{_ZONE})?\z"
+# ISO-8601 also allows a time without seconds or minutes, a decimal comma, and no separators.
+_ANY_FORM = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)"
+    rf"(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}\z"
+)
 
 _CALENDAR_PARTS = {
     "day": F.dayofmonth,
@@ -34,9 +40,12 @@ def instant(moment: datetime) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """ISO-8601 text as a timestamp, null if it is anything else.
 
-    The pattern keeps out what Spark's cast would guess at, such as a bare year or time of day.
+    The patterns keep out what Spark's cast would guess at, such as a bare year or time of day.
     """
-    return F.when(F.regexp_like(text, F.lit(ISO_8601)), F.try_to_timestamp(text))
+    spelt_out = F.regexp_replace(text, _ANY_FORM, "$1-$2-$3T$4:$5:$6.$7$8")
+    filled = F.regexp_replace(spelt_out, r"(?<=[:.])(?!\d)", "00")
+    usual = F.when(F.regexp_like(text, F.lit(_USUAL_FORM)), column(text))
+    return F.try_to_timestamp(usual.when(F.regexp_like(text, F.lit(_ANY_FORM)), filled))
 
 
 def age(unit: str, since: ColumnOrName, as_of: datetime) -> Column:
