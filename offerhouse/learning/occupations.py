@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerhouse.functions.text import strip_accents
 from offerhouse.functions.times import instant
 from offerhouse.models.staging import OFFER_ID, current_offers
-from offerhouse.operators.reuse import materialize
+from offerhouse.operators.joins import broadcast_if_small
+from offerhouse.operators.reuse import checkpoint, materialize
 
-# The model holds a weight for each occupation and hashed term, and is sent to every executor.
-# With more occupations the terms are hashed into fewer slots, so that it stays within 64 MB.
-MAX_WEIGHTS = 2**23
-MAX_TERM_SLOTS = 2**14
+_SMOOTHING = 0.0005
+# At unit length, an offer's many overlapping terms no longer make the model overconfident.
+_WEIGHTED_TERMS = ("explode(terms) AS term", "pow(size(terms), -0.5) AS weight")
 
 
 def _words(text: Column) -> Column:
@@ -46,7 +42,7 @@ def _with_terms(offers: DataFrame) -> DataFrame:
 def occupation_imputation(source: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the coded offers created before ``cutoff``; predict for later and uncoded ones.
 
-    An offer's own ``rome_code`` is returned for comparison only. One without title or skills gets
+    An offer's own ``rome_code`` is returned for comparison only. One without any known term gets
     the commonest occupation.
     """
     offers = current_offers(source, "created_at", "rome_code", "job_title", "competences")
@@ -59,18 +55,50 @@ def occupation_imputation(source: DataFrame, cutoff: datetime) -> DataFrame:
             OFFER_ID, "rome_code", "string(NULL) AS predicted_rome_code", "0D AS confidence"
         )
 
-    codes = StringIndexer(inputCol="rome_code", outputCol="label").fit(training)
-    labels = codes.labels
-    slots = max(1, min(MAX_TERM_SLOTS, MAX_WEIGHTS // len(labels)))
-    stages = [
-        HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="hashed"),
-        # At unit length, an offer's many overlapping terms no longer make the model overconfident.
-        Normalizer(inputCol="hashed", outputCol="features"),
-        NaiveBayes(smoothing=0.0005),
-        IndexToString(inputCol="prediction", outputCol="predicted_rome_code", labels=labels),
-    ]
-    model = Pipeline(stages=stages).fit(codes.transform(training))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(wanted).select(
-        OFFER_ID, "rome_code", "predicted_rome_code", confidence.alias("confidence")
+    occupations = checkpoint(
+        training.groupBy("rome_code").agg(
+            F.count("*").alias("n_offers"), F.sum(F.sqrt(F.size("terms"))).alias("mass")
+        )
+    )
+    commonest, its_share = occupations.selectExpr(
+        "min_by(rome_code, struct(-n_offers, rome_code))", "max(n_offers) / sum(n_offers)"
+    ).first()
+    return wanted.join(_likeliest(wanted, training, occupations), OFFER_ID, "left").select(
+        OFFER_ID,
+        "rome_code",
+        F.coalesce("predicted_rome_code", F.lit(commonest)).alias("predicted_rome_code"),
+        F.coalesce("confidence", F.lit(its_share)).alias("confidence"),
+    )
+
+
+def _likeliest(wanted: DataFrame, training: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Each offer's likeliest occupation among those that were seen with any of its terms.
+
+    The model is a table with a row for each term and occupation that occur together, and offers are
+    scored by joining it. Neither terms nor occupations are limited in number.
+    """
+    masses = checkpoint(
+        training.selectExpr("rome_code", *_WEIGHTED_TERMS)
+        .groupBy("term", "rome_code")
+        .agg(F.sum("weight").alias("mass"))
+    )
+    (n_terms,) = masses.agg(F.count_distinct("term")).first()
+    gains = masses.select("term", "rome_code", F.log1p(F.col("mass") / _SMOOTHING).alias("gain"))
+    evidence = (
+        wanted.selectExpr(OFFER_ID, "sqrt(size(terms)) AS length", *_WEIGHTED_TERMS)
+        .join(broadcast_if_small(gains), "term")
+        .groupBy(OFFER_ID, "length", "rome_code")
+        .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
+    )
+    # Every term starts from the likelihood of one that the occupation never had.
+    score = F.expr(f"ln(n_offers) + gain - length * ln(mass + {_SMOOTHING * n_terms}D)")
+    scored = evidence.join(broadcast_if_small(occupations), "rome_code").withColumn("score", score)
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(OFFER_ID)))
+    return (
+        scored.withColumn("odds", odds)
+        .groupBy(OFFER_ID)
+        .agg(
+            F.expr("min(rome_code) FILTER (WHERE odds > 1 - 1e-9)").alias("predicted_rome_code"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )

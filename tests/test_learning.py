@@ -15,7 +15,7 @@ from offerhouse.learning.occupations import occupation_imputation
 from offerhouse.learning.offer_models import hard_to_fill_scores, salary_estimates
 from offerhouse.learning.queries import TRAINING_CUTOFF
 from offerhouse.models.staging import staged_postal_codes
-from tests.building import offer, raw_rows, table, town
+from tests.building import offer, raw_rows, skills, table, town
 from tests.comparing import assert_rows, connect, rows
 
 IS_PAST = "(created_at < '2024-12-01')"
@@ -105,6 +105,18 @@ def test_every_newer_or_uncoded_offer_gets_a_known_code_without_its_own(spark, a
     assert set(rows(again, "job_offer_id", "predicted_rome_code")) <= set(zip(ids, codes))
 
 
+def test_thousands_of_occupations_are_told_apart(spark):
+    def coded(created):
+        return (
+            offer(f"{created}/{n}", created, romeCode=f"R{n}", competences=skills(str(n), "shared"))
+            for n in range(0, 2000, 1 if created < "2024-12" else 7)
+        )
+
+    history = raw_rows(spark, *coded("2024-01-02"), *coded("2025-01-02"))
+    predicted = rows(occupation_imputation(history, TRAINING_CUTOFF))
+    assert len(predicted) == 286 and all(own == guess for _, own, guess, _ in predicted)
+
+
 def test_the_forecast_beats_each_regions_mean(spark, sample_export):
     days = exact(sample_export, "FROM {{regional_daily_counts}}")
     means = days[days.offer_date <= "2025-01-12"].groupby("region_name").n_offers.mean()
