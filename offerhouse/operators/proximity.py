@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerhouse.functions import computed_once
 from offerhouse.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from offerhouse.operators import box_tree
 from offerhouse.operators.joins import broadcast_if_small
@@ -27,6 +28,8 @@ CROWDED_SITE_ROWS = 50_000
 _AXES = ["x", "y", "z"]
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 _TILE = ["key", *_CUBE, "period"]
+_CELL = [*_TILE, "cell"]
+_DIMENSIONS = [*_AXES, "time"]
 
 # A tile spans this many radii and time windows. The wider, the fewer points lie near a border.
 _TILE_RADII, _TILE_WINDOWS = 10, 3
@@ -82,7 +85,8 @@ def recent_neighbours(
 
     Pairs of events are never formed. A spot that holds more than ``crowded_rows`` events of a key
     is answered from a running count. All other events are searched tile by tile, and a tile with
-    more than ``block_rows`` is shared among tasks.
+    more than ``block_rows`` is cut into cells by space and time. An event visits only the cells on
+    the rim of its range and those that may hold its nearest; the others are merely counted.
     """
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     span = window // timedelta(microseconds=1)
@@ -122,7 +126,7 @@ def _search_tiles(
     def search(bundle: pd.DataFrame) -> pd.DataFrame:
         everything = box_tree.Points(
             ids=pd.factorize(bundle["id"])[0],
-            tile=bundle.groupby([*_TILE, "block"], sort=False).ngroup().to_numpy(),
+            tile=bundle.groupby([*_CELL, "block"], sort=False).ngroup().to_numpy(),
             xyz=bundle[_AXES].to_numpy(),
             time=bundle["time"].to_numpy(),
         )
@@ -134,23 +138,27 @@ def _search_tiles(
         return bundle.loc[is_probe, ["id", "key"]].assign(n=n, chord=chord)[n > 0]
 
     ship_with_tasks(box_tree.__name__)
-    rows, n_large_blocks = _in_blocks(_in_tiles(points, candidates, reach, span), block_rows)
-    # Most tiles are tiny, so each task gets a bundle of them. A large tile's blocks are dealt out
+    visits, counted = in_cells(*in_tiles(points, candidates, reach, span), reach, span, block_rows)
+    rows, n_large_blocks = _in_blocks(visits, block_rows)
+    # Most cells are tiny, so each task gets a bundle of them. A large cell's blocks are dealt out
     # to consecutive bundles.
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_bundles = max(cores, points.count() // block_rows + n_large_blocks)
-    bundle = f"int(pmod(hash({', '.join(_TILE)}) + block, {n_bundles})) AS bundle"
+    bundle = f"int(pmod(hash({', '.join(_CELL)}) + block, {n_bundles})) AS bundle"
     result = points.selectExpr("id", "key", "bigint(NULL) AS n", "double(NULL) AS chord").schema
     return (
-        rows.selectExpr("id", *_AXES, "time", "is_probe", *_TILE, "block", bundle)
+        rows.selectExpr("id", *_AXES, "time", "is_probe", *_CELL, "block", bundle)
         .repartitionById(n_bundles, "bundle")
         .groupBy("bundle")
         .applyInPandas(search, result)
+        .unionByName(counted, allowMissingColumns=True)
     )
 
 
-def _in_tiles(points: DataFrame, candidates: DataFrame, reach: float, span: int) -> DataFrame:
-    """Each candidate in its own tile, and each point as a probe in every tile that it reaches."""
+def in_tiles(
+    points: DataFrame, candidates: DataFrame, reach: float, span: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each point as a probe in every tile that it reaches, and each candidate in its own tile."""
     side, length = _TILE_RADII * reach, _TILE_WINDOWS * span
     probes = _in_cubes(points, side, reach).selectExpr(
         "*",
@@ -160,32 +168,98 @@ def _in_tiles(points: DataFrame, candidates: DataFrame, reach: float, span: int)
     at_home = _in_cubes(candidates, side).selectExpr(
         "*", "false AS is_probe", f"time DIV {length} AS period"
     )
-    return probes.unionByName(at_home)
+    return probes, at_home
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Add ``block``, and tell how many blocks the large tiles have in all.
+def in_cells(
+    probes: DataFrame, candidates: DataFrame, reach: float, span: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that must meet in each ``cell``, and the ``n`` that probes find without a visit.
 
-    Both sides of a large tile are split into parts, and a block is one part of each side.
+    A tile of ordinary size is a single cell.
     """
-    large_tiles = checkpoint(
-        rows.groupBy(*_TILE)
-        .agg(
-            F.expr(f"ceil(count_if(is_probe) / {block_rows}) AS probe_parts"),
-            F.expr(f"greatest(ceil(count_if(NOT is_probe) / {block_rows}), 1) AS other_parts"),
-        )
-        .where("probe_parts * other_parts > 1")
+    probes, candidates = (side.selectExpr("*", "0L AS cell") for side in (probes, candidates))
+    large = checkpoint(candidates.groupBy(*_TILE).count().where(f"count > {block_rows}"))
+    if large.isEmpty():
+        return probes.unionByName(candidates), probes.selectExpr("id", "key", "0L AS n").limit(0)
+
+    large = broadcast_if_small(large)
+    ordinary = probes.unionByName(candidates).join(large, _TILE, "left_anti")
+    residents, boxes = _subdivide(candidates.join(large, _TILE, "semi"), reach, span, block_rows)
+    by_tile = boxes.groupBy(*_TILE).agg(F.collect_list(F.struct("cell", "n", "box")).alias("cells"))
+    met = _cells_in_range(probes.drop("cell").join(broadcast_if_small(by_tile), _TILE), reach, span)
+    visits = met.where("NOT is_counted").select(probes.columns)
+    counted = met.where("is_counted").select("id", "key", "n")
+    return ordinary.unionByName(residents).unionByName(visits), counted
+
+
+def _subdivide(
+    candidates: DataFrame, reach: float, span: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Halve cells along their long sides until none is large. Also gives each one's ``box``."""
+    ends = (f"min({name}) AS low_{name}, max({name}) AS high_{name}" for name in _DIMENSIONS)
+    summary = F.count("*").alias("n"), F.expr(f"struct({', '.join(ends)}) AS box")
+    units = dict.fromkeys(_AXES, reach) | {"time": span}
+    sides = {name: f"(box.high_{name} - box.low_{name}) / {unit}D" for name, unit in units.items()}
+    longest = f"greatest({', '.join(sides.values())})"
+    halves = ", ".join(
+        f"1.5 * {side} >= {longest} AND {name} - box.low_{name} > box.high_{name} - {name}"
+        for name, side in sides.items()
+    )
+    while True:
+        candidates = materialize(candidates)
+        boxes = checkpoint(candidates.groupBy(*_CELL).agg(*summary))
+        large = boxes.where(f"n > {block_rows} AND {longest} > 0").drop("n")
+        if large.isEmpty():
+            return candidates, boxes
+        candidates = candidates.join(broadcast_if_small(large), _CELL, "left")
+        cell = F.expr(f"if(box IS NULL, cell, xxhash64(cell, {halves}))")
+        candidates = candidates.withColumn("cell", cell).drop("box")
+
+
+def _cells_in_range(probes: DataFrame, reach: float, span: int) -> DataFrame:
+    """Each probe once for each of its tile's ``cells`` that it reaches.
+
+    A cell ``is_counted`` if it lies wholly in range, and wholly beyond another such cell.
+    """
+
+    def distance(leg: str) -> str:
+        gaps = (f"c.box.low_{axis} - {axis}, {axis} - c.box.high_{axis}" for axis in _AXES)
+        return f"sqrt({' + '.join(f'pow({leg.format(both)}, 2)' for both in gaps)})"
+
+    # Rounding must never settle a cell that the search would judge otherwise.
+    closest = f"{distance('greatest({}, 0)')} * (1 - 1e-9)"
+    farthest = f"{distance('least({})')} * (1 + 1e-9)"
+    overlaps = f"c.box.low_time <= time AND c.box.high_time >= time - {span}"
+    is_whole = f"c.box.low_time >= time - {span} AND c.box.high_time <= time"
+    reached = f"""transform(
+        filter(cells, c -> {overlaps} AND {closest} <= {reach}D),
+        c -> struct(c.cell AS cell, c.n AS n, {closest} AS closest,
+            if({is_whole}, {farthest}, NULL) AS farthest))"""
+    nearest_within = "array_min(transform(cells, c -> if(c.n > 1, c.farthest, NULL)))"
+    is_counted = f"(farthest <= {reach}D AND closest > nearest_within) IS TRUE"
+    return (
+        probes.withColumn("cells", computed_once(F.expr(reached)))
+        .withColumn("nearest_within", computed_once(F.expr(nearest_within)))
+        .selectExpr("* EXCEPT (cells)", "inline(cells)")
+        .withColumn("is_counted", F.expr(is_counted))
     )
-    (n_blocks,) = large_tiles.selectExpr("sum(probe_parts * other_parts)").first()
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """Add ``block``, and tell how many blocks the much-visited cells have in all.
+
+    The probes of such a cell are split among blocks, each of which gets all its candidates.
+    """
+    blocks = F.expr(f"ceil(count_if(is_probe) / {block_rows}) AS blocks")
+    busy = checkpoint(rows.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
+    (n_blocks,) = busy.agg(F.sum("blocks")).first()
     if not n_blocks:
         return rows.selectExpr("*", "0L AS block"), 0
 
-    rows = rows.join(broadcast_if_small(large_tiles), _TILE, "left")
-    rows = rows.fillna(1, ["probe_parts", "other_parts"])
-    for part, is_own in (("probe_part", "is_probe"), ("other_part", "NOT is_probe")):
-        parts = f"if({is_own}, array(pmod(xxhash64(id), {part}s)), sequence(0L, {part}s - 1))"
-        rows = rows.selectExpr("*", f"explode({parts}) AS {part}")
-    return rows.selectExpr("*", "probe_part * other_parts + other_part AS block"), n_blocks
+    rows = rows.join(broadcast_if_small(busy), _CELL, "left").fillna(1, "blocks")
+    own = "if(is_probe, array(pmod(xxhash64(id), blocks)), sequence(0L, blocks - 1))"
+    return rows.selectExpr("*", f"explode({own}) AS block"), n_blocks
 
 
 def _count_at_sites(

@@ -16,8 +16,9 @@ from offerhouse.operators.baskets import frequent_pairs
 from offerhouse.operators.components import connected_components
 from offerhouse.operators.joins import union_all
 from offerhouse.operators.keyed import KeyedTable, RunningTally
-from offerhouse.operators.proximity import nearest_site, recent_neighbours
+from offerhouse.operators.proximity import in_cells, in_tiles, nearest_site, recent_neighbours
 from offerhouse.operators.ranking import most_frequent
+from offerhouse.operators.reuse import materialize
 from offerhouse.operators.sequences import in_sequence
 from offerhouse.sources.store import Store
 from tests.comparing import assert_rows
@@ -148,6 +149,22 @@ def test_recent_neighbours_are_exact_on_every_path(spark, limits):
     assert_rows(recent_neighbours(rows, "name", "k", "t", 10.0, week, **limits), expected)
 
 
+def test_a_dense_tile_costs_each_point_a_few_visits(spark):
+    def visits_and_counts(size, side):
+        axes = (f"{side} * rand({seed}) AS {axis}" for seed, axis in enumerate("xy"))
+        time = "bigint(299 * rand(2))" if side > 10 else "0L"
+        columns = ("id", "0 AS key", *axes, "50D AS z", f"{time} AS time")
+        points = materialize(spark.range(size).selectExpr(*columns))
+        visits, counted = in_cells(*in_tiles(points, points, 10.0, 100), 10.0, 100, block_rows=500)
+        own_tile = "is_probe AND cube_x = 0 AND cube_y = 0 AND period = 0"
+        return visits.where(own_tile).count() / size, counted.count() / size
+
+    # Of the tile's 4 by 4 by 4 cells, a point's range spans at most 1.8 by 1.8 by 2.33 on average.
+    assert visits_and_counts(20_000, side=99)[0] < 1.8 * 1.8 * 2.33
+    visited, counted = visits_and_counts(20_000, side=5)
+    assert counted > 4 * visited
+
+
 def test_nearest_site_is_exact_and_ties_go_to_the_first(spark):
     random = Random(5)
     sites, points = list(enumerate(_scatter(random, 40))), list(enumerate(_scatter(random, 200)))
