@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.offerhouse.singleWriter"
+_RENAME_NEVER_REPLACES = ("hdfs", "webhdfs", "swebhdfs")
+
+
+class UnsafeFileSystem(RuntimeError):
+    """The file system has no step by which only one of two writers creates a file."""
+
 
 class HadoopPath:
     """A path on a Hadoop file system, with the few operations that the jobs need."""
@@ -60,8 +70,25 @@ class HadoopPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create the file so that it appears whole or not at all; fail if it is there already."""
-        pending = HadoopPath(self._spark, f"{self}.{uuid.uuid4().hex}.pending")
+        """Create the file so that it appears whole or not at all; fail if it is there already.
+
+        Of several jobs that try at once, exactly one succeeds. A file system that cannot promise
+        this is refused, unless the session states that only one job writes at a time.
+        """
+        parent = self._path.getParent()
+        self._fs.mkdirs(parent)
+        folder = self._fs.resolvePath(parent).toUri()
+        pending_name = f".{uuid.uuid4().hex}.pending"
+        if folder.getScheme() == "file":
+            _link_new_file(Path(folder.getPath(), pending_name), self._path.getName(), text)
+            return
+        is_alone = self._spark.conf.get(SINGLE_WRITER, "false") == "true"
+        if folder.getScheme() not in _RENAME_NEVER_REPLACES and not is_alone:
+            raise UnsafeFileSystem(
+                f"{folder.getScheme()} cannot keep two writers apart:"
+                f" run one job at a time and set {SINGLE_WRITER}=true"
+            )
+        pending = HadoopPath(self._spark, parent.toString()) / pending_name
         stream = self._fs.create(pending._path, False)
         try:
             stream.write(text.encode())
@@ -77,6 +104,24 @@ class HadoopPath:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Create a folder that did not exist, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+
+def _link_new_file(pending: Path, name: str, text: str) -> None:
+    """On a local disk a rename replaces its target, whereas a hard link fails."""
+    pending.write_bytes(text.encode())
+    try:
+        pending.with_name(name).hardlink_to(pending)
+    finally:
+        pending.unlink()
+
 
 class Journal:
     """JSON entries numbered from 1. An entry is never changed, and a number is taken only once."""

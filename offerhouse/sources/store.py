@@ -26,7 +26,8 @@ from offerhouse.session import configure
 from offerhouse.sources.evolution import overlay, widen
 from offerhouse.sources.files import HadoopPath, Journal
 
-COMMIT_NO = "commit_no"
+COMMIT_NO, _ATTEMPT = "commit_no", "commit_attempt"
+RESERVED_NAMES = (COMMIT_NO, _ATTEMPT)
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -98,15 +99,28 @@ class Snapshot:
 class Draft(Snapshot):
     """The next commit in the making. It reads its own writes; nobody else sees them yet."""
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add a batch. Types that conflict with stored ones are refused before any is written."""
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        arranged: bool = False,
+    ) -> None:
+        """Add a batch. Types that conflict with stored ones are refused before any is written.
+
+        Rows that are already ``arranged`` by their partition are written without another shuffle.
+        """
+        if reserved := [name for name in rows.columns if name.lower() in RESERVED_NAMES]:
+            raise ValueError(f"a stored table cannot have the columns {reserved}")
         if table in self:
             widen(self.schema(table), rows.schema)
-        folder = f"{table}/{COMMIT_NO}={self.commit_no}/commit_attempt=a{uuid.uuid4().hex[:12]}"
+        folder = f"{table}/{COMMIT_NO}={self.commit_no}/{_ATTEMPT}=a{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            dealt = rows if arranged else rows.hint("rebalance", partition_by)
+            writer = dealt.write.partitionBy(partition_by)
         writer.parquet(f"{self.root}/{folder}")
 
         groups, schema = self.tables.setdefault(table, []), rows.schema.jsonValue()

@@ -1,5 +1,9 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -7,6 +11,7 @@ from offerhouse.plans.lock import AlreadyRunning, Lock
 from offerhouse.plans.refresh import Warehouse
 from offerhouse.session import scratch_folder, shared_folder
 from offerhouse.sources.evolution import SchemaConflict
+from offerhouse.sources.files import SINGLE_WRITER, HadoopPath, UnsafeFileSystem
 from offerhouse.sources.retention import expired_folders
 from offerhouse.sources.store import ConcurrentUpdate, MissingTable, Store
 from tests.comparing import assert_rows
@@ -108,6 +113,56 @@ def test_the_lock_admits_one_job_until_released_or_expired(spark, tmp_path):
             pass
 
 
+def test_a_running_job_keeps_its_lease_and_learns_if_it_is_lost(spark, tmp_path):
+    rival = Lock(spark, tmp_path)
+    with Lock(spark, tmp_path).held(lease=timedelta(seconds=2)):
+        time.sleep(2.5)
+        with pytest.raises(AlreadyRunning), rival.held():
+            pass
+    with Lock(spark, tmp_path).held() as lease:
+        rival.force_release()
+        with pytest.raises(AlreadyRunning):
+            lease.renew()
+
+
+def test_of_two_racing_writers_exactly_one_creates_the_file(spark, tmp_path):
+    together = Barrier(2)
+
+    def race(name):
+        won = []
+        for attempt in range(200):
+            together.wait()
+            try:
+                HadoopPath(spark, tmp_path / f"{attempt}.json").create_text(name)
+            except FileExistsError:
+                continue
+            won.append((f"{attempt}.json", name))
+        return won
+
+    with ThreadPoolExecutor(2) as pool:
+        winners = sum(pool.map(race, "ab"), [])
+    assert sorted(winners) == sorted((path.name, path.read_text()) for path in tmp_path.iterdir())
+    assert len(winners) == 200
+
+
+def test_an_object_store_is_written_only_by_a_declared_single_writer(spark):
+    session = spark.newSession()
+    path = HadoopPath(session, "s3a://bucket/made-up.json")
+    path._fs = MagicMock()
+    path._fs.resolvePath().toUri().getScheme.return_value = "s3a"
+    path._fs.exists.return_value = False
+    with pytest.raises(UnsafeFileSystem):
+        path.create_text("")
+    session.conf.set(SINGLE_WRITER, "true")
+    path.create_text("")
+    path._fs.rename.assert_called_once()
+
+
+def test_a_table_cannot_have_the_stores_own_columns(store):
+    with pytest.raises(ValueError, match="Commit_No"):
+        append(store, "SELECT 1 AS Commit_No")
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     shared_folder(spark)
     assert shared_folder(spark) in scratch_folder(spark, "test")
