@@ -26,7 +26,11 @@ def compact(history: History) -> DataFrame:
     """
     with history.update() as draft:
         before = read_offers(draft)
-        draft.replace(OFFERS, before.distinct(), partition_by=CREATION_DAY)
+        # One shuffle brings copies together and lays the rows out by day, a huge day on many tasks.
+        hashed = before.withColumn("_content", F.xxhash64(F.struct("*")))
+        distinct = hashed.repartitionByRange(CREATION_DAY, "_content").distinct()
+        draft.forget(OFFERS)
+        draft.append(OFFERS, distinct.drop("_content"), CREATION_DAY, arranged=True)
     after = (
         read_offers(draft)
         .groupBy(CREATION_DAY)
