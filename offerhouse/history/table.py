@@ -86,14 +86,16 @@ def newest_creation(rows: DataFrame) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
-def high_water_mark(draft: Draft) -> datetime | None:
-    """The newest creation time stored.
-
-    It is noted with the commit, so that the next load scans only the rows appended since.
-    """
-    noted = draft.notes.get("mark", {"time": None, "up_to_commit": 0})
-    since = newest_creation(read_offers(draft, after_commit=noted["up_to_commit"]))
+def high_water_mark(state: Snapshot) -> datetime | None:
+    """The newest creation time stored. Only the rows appended since it was last noted are read."""
+    noted = state.notes.get("mark", {"time": None, "up_to_commit": 0})
+    since = newest_creation(read_offers(state, after_commit=noted["up_to_commit"]))
     earlier = noted["time"] and datetime.fromisoformat(noted["time"])
-    mark = max(filter(None, (earlier, since)), default=None)
+    return max(filter(None, (earlier, since)), default=None)
+
+
+def note_high_water_mark(draft: Draft) -> datetime | None:
+    """The mark before this commit's rows, noted with the commit so that later jobs scan less."""
+    mark = high_water_mark(draft)
     draft.notes["mark"] = {"time": mark and mark.isoformat(), "up_to_commit": draft.commit_no - 1}
     return mark

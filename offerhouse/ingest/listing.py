@@ -9,15 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerhouse.functions.times import instant, is_later, parse_instant
+from offerhouse.functions.times import in_utc, instant, is_later, parse_instant
 from offerhouse.history.table import (
     History,
     append_offers,
     high_water_mark,
     newest_creation,
+    note_high_water_mark,
     read_offers,
 )
 from offerhouse.models.staging import OFFER_ID, current_offers, offer_fields
+from offerhouse.sources.store import Snapshot
 
 # Each load reaches back this far, since offers appear in searches some time after their creation.
 OVERLAP = timedelta(hours=6)
@@ -64,7 +66,7 @@ def load_listing(
     any other failure, that leaves the history and its mark as they were.
     """
     with history.update() as draft:
-        window = LoadWindow.after(high_water_mark(draft), as_of, overlap)
+        window = LoadWindow.after(note_high_water_mark(draft), as_of, overlap)
         batch = window.select(listing)
         if batch.isEmpty():
             raise EmptyBatch(f"no offers to load from {window.start} to {window.end}")
@@ -72,6 +74,22 @@ def load_listing(
     return Load(window, read_offers(draft, after_commit=draft.commit_no - 1))
 
 
+def fetch_window(history: Snapshot, as_of: datetime, overlap: timedelta = OVERLAP) -> DataFrame:
+    """One row that tells the fetcher which creation times to ask for, as the source spells them.
+
+    ``mark`` is the newest creation time stored. Without one, ``full_fetch`` asks for everything.
+    """
+    mark = high_water_mark(history)
+    window = LoadWindow.after(mark, in_utc(as_of), overlap)
+    first, last = (mark and f"{end:%Y-%m-%dT%H:%M:%SZ}" for end in (window.start, window.end))
+    return history.spark.range(1, numPartitions=1).select(
+        F.lit(mark).cast("timestamp").alias("mark"),
+        F.lit(first).cast("string").alias("min_creation_date"),
+        F.lit(last).cast("string").alias("max_creation_date"),
+        F.lit(mark is None).alias("full_fetch"),
+    )
+
+
 def next_batch(listing: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """The rows that ``load_listing`` would append to a history of these rows."""
     return LoadWindow.after(newest_creation(history), as_of).select(listing)

@@ -8,9 +8,8 @@ WITH landed AS (
     UNION ALL
     SELECT run_id, departement_recherche, range_start + 150, 'after_full_page'
     FROM landed
-    WHERE n_offers >= 150
+    WHERE n_offers >= 150 AND range_start + 150 < 3000
 )
 SELECT run_id, departement_recherche, range_start::INT AS range_start, max(evidence) AS evidence
 FROM implied ANTI JOIN landed USING (run_id, departement_recherche, range_start)
-WHERE range_start < 3000
 GROUP BY ALL

@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "offer_history": schemas.STORED_OFFER,
     "online_offers": schemas.LISTED_OFFER,
     "search_pages": schemas.SEARCH_PAGE,
+    "late_pages": schemas.SEARCH_PAGE,
     "fetch_runs": schemas.FETCH_RUN,
     "fetch_manifest": schemas.FETCH_REPORT,
     "search_departments": schemas.SEARCH_DEPARTMENT,

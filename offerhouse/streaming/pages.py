@@ -11,10 +11,16 @@ from offerhouse.sources.landing import Landing
 from offerhouse.sources.store import Draft
 from offerhouse.streaming.sink import drain
 
+PAGES_PER_BATCH = 5000
 
-def ingest_pages(landing: Landing, history: History, pages_per_batch: int | None = None) -> None:
+
+def ingest_pages(
+    landing: Landing, history: History, pages_per_batch: int = PAGES_PER_BATCH
+) -> None:
     """Append the offers of each new ok page of an expected department, and set bad pages aside.
 
+    A backlog of any size is drained, in commits of at most ``pages_per_batch`` pages.
+
     Repeats and late pages are all appended; staging resolves them. A history should be fed either
     by this stream or by the batch loader, since neither knows what the other has loaded.
     """

@@ -180,6 +180,15 @@ def awkward_tables() -> dict[str, list[dict]]:
         "offer_history": history,
         "online_offers": _raw_rows(random, range(600, 800), 600, [*_DAYS, "2025-03-03"]),
         "search_pages": _pages(random),
+        "late_pages": [
+            page(number, text, run, landed_at=datetime(2025, 3, day, tzinfo=UTC))
+            for number, text, run, day in (
+                (40, body({"id": "late", "prime": 1}), 1, 1),
+                (41, body(*[{"id": "later", "prime": "une"}] * 3000), 1, 3),
+                (42, '{"resultats": [', 2, 3),
+                (43, body({}), 4, 3),
+            )
+        ],
         "fetch_runs": [
             {"run_id": run, "started_at": datetime(2025, 2, 20 + run, tzinfo=UTC)}
             for run in range(1, 9)

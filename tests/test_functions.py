@@ -1,5 +1,4 @@
 import math
-from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -30,6 +29,12 @@ def test_only_iso_times_are_parsed(evaluate):
         "2024-01-31T09:00:00.500Z": at("2024-01-31 09:00:00.5"),
         "2024-01-31T09:00:00Z": at("2024-01-31 09:00"),
         "2024-01-31T00:30:00+02:00": at("2024-01-30 22:30"),
+        "2025-02-11T09:00Z": at("2025-02-11 09:00"),
+        "2025-02-11T09:00+01:00": at("2025-02-11 08:00"),
+        "2025-02-11T09:00:00,5Z": at("2025-02-11 09:00:00.5"),
+        "20250211T090000Z": at("2025-02-11 09:00"),
+        "20250211T09-0130": at("2025-02-11 10:30"),
+        **dict.fromkeys(["2025-02-11T25:00Z", "2025-02-11T9:00Z", "2025-02"]),
         **dict.fromkeys(["2024-02-30T09:00:00Z", "2024", "09:00:00", "now", "", None]),
     }
     assert evaluate(parse_instant("a"), "a string", cases) == cases
@@ -103,6 +108,11 @@ def test_a_document_is_exactly_one_json_value(evaluate):
     assert evaluate(F.to_json(parse_document("a")), "a string", cases) == cases
 
 
+def _observed(spark, documents):
+    rows = spark.createDataFrame(zip(documents), "text string")
+    return observed_type(rows.withColumn("value", F.parse_json("text")), "value", "text", "$")
+
+
 def test_observed_types_cover_all_values(spark):
     documents = [
         '{"flag": true, "whole": 1, "number": 1, "mixed": 1, "never": null, "OBJECT<": {"x": []}}',
@@ -110,8 +120,7 @@ def test_observed_types_cover_all_values(spark):
         '{"shape": {"a": 1}}',
         '{"shape": "text"}',
     ]
-    rows = spark.createDataFrame(zip(documents), "text string").selectExpr("parse_json(text) AS v")
-    observed = {field.name: field.dataType.simpleString() for field in observed_type(rows, "v")}
+    observed = {field.name: field.dataType.simpleString() for field in _observed(spark, documents)}
     assert observed == {
         "flag": "boolean",
         "whole": "bigint",
@@ -122,7 +131,5 @@ def test_observed_types_cover_all_values(spark):
     }
 
 
-def test_field_names_are_never_silently_garbled(spark):
-    rows = spark.createDataFrame([('{"télétravail": true}',)], "text string")
-    with suppress(UnicodeError):
-        assert observed_type(rows, F.parse_json("text")).names == ["télétravail"]
+def test_field_names_keep_their_accents(spark):
+    assert _observed(spark, ['{"télétravail": true}']).names == ["télétravail"]

@@ -4,13 +4,13 @@ import pytest
 
 from offerhouse.history.profile import field_profile, rows_by_day_and_department
 from offerhouse.history.table import History
+from offerhouse.ingest import landed
 from offerhouse.ingest.gate import load_gate, shard_cap_audit
-from offerhouse.ingest.landed import CAPPED_SEARCHES, RUN_VERDICTS, load_landed_runs
-from offerhouse.ingest.listing import EmptyBatch, load_listing
+from offerhouse.ingest.landed import CAPPED_SEARCHES, RUN_VERDICTS, load_landed_runs, run_ledger
+from offerhouse.ingest.listing import EmptyBatch, fetch_window, load_listing
 from offerhouse.ingest.pages import REJECTED_PAGES, validate_pages
 from offerhouse.ingest.postal import POSTAL_CODES, REJECTED_LINES, load_postal_file
 from offerhouse.sources.delimited import read_lines
-from offerhouse.sources.evolution import SchemaConflict
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.schemas import STORED_OFFER
 from offerhouse.sources.store import Store
@@ -38,6 +38,7 @@ def test_each_page_gets_the_first_status_that_applies(spark):
         (body(offer("a"), {}), "ok", 2),
         (body({"id": 7, "lieuTravail": {"latitude": 48}, "competences": [None]}), "ok", 1),
         (body({"NombrePostes": "deux", "unknown": [{}], "dateActualisation": "inconnue"}), "ok", 1),
+        (body(*({"dateCreation": t} for t in ("2025-02-11T09:00Z", "20250211T090000Z"))), "ok", 2),
         (None, "empty", 0),
         ('{"resultats": null}', "empty", 0),
         (body(offer("a"))[:-1], "unreadable", None),
@@ -165,15 +166,86 @@ def test_new_fields_are_found_typed_and_read_back_with_old_rows(fetcher, history
     )
 
 
-def test_a_field_that_changes_shape_refuses_the_whole_load(fetcher, history):
+def test_a_field_that_changes_shape_is_kept_as_json_and_blocks_no_run(fetcher, history):
     fetcher.run(1)
-    fetcher.page(1, "01", body(offer("a", contact={"nom": "x"})))
-    loaded = load(fetcher, history)
-    fetcher.run(2)
-    fetcher.page(2, "01", body(offer("b", contact="x")))
-    with pytest.raises(SchemaConflict, match="contact"):
-        load(fetcher, history)
-    assert history.snapshot().commit_no == loaded.commit_no
+    fetcher.page(1, "01", body(offer("a", contact={"nom": "x"}, tags="t", salaire={"parts": [1]})))
+    load(fetcher, history)
+    for run in (2, 3):
+        fetcher.run(run)
+    clashing = offer("b", contact="x", contact_json=1, tags=["t"], salaire={"parts": {"n": 1}})
+    fetcher.page(2, "01", body(clashing))
+    fetcher.page(3, "01", body(offer("clean")))
+    load(fetcher, history)
+    columns = ("id", "contact.nom", "contact_json_", "contact_json", "tags", "salaire.parts_json")
+    assert_rows(
+        history.offers().select(*columns),
+        [
+            ("a", "x", None, None, "t", None),
+            ("b", None, "x", 1, '["t"]', '{"n":1}'),
+            ("clean", None, None, None, None, None),
+        ],
+    )
+
+
+def test_reserved_and_accented_names_are_kept_and_stray_files_set_aside(fetcher, history):
+    fields = {"commit_no": 7, "Commit_Attempt": "x", "télétravail": "é", "100% 😀\\u": True}
+    fetcher.run(1)
+    fetcher.page(1, "01", body(offer("a", **fields)).replace("t\\u00e9l", "tél"))
+    folder = next(fetcher.folder.glob("pages/*/*"))
+    (folder / "notes.json").write_text(body(offer("stray")))
+    (folder / "99999999999-1.json").write_text("{}")
+    state = load(fetcher, history)
+    kept = history.offers().select("commit_no_", "Commit_Attempt_", "télétravail", "`100% 😀\\u`")
+    assert rows(kept) == [tuple(fields.values())]
+    assert rows(state.read(REJECTED_PAGES), "status") == [("stray",)] * 2
+
+
+def test_a_run_is_judged_on_its_old_and_new_pages_together(fetcher, history, caplog):
+    fetcher.run(1)
+    for number in range(19):
+        fetcher.page(1, "01", body(*[{}] * 150), range_start=150 * number)
+    assert rows(run_ledger(load(fetcher, history), 0)) == [(1, "accepted", 2850, 2850, 0)]
+    assert "at the cap" not in caplog.text
+
+    # The search visibly lacks a page, so its run is open and needs no turn among the closed ones.
+    fetcher.page(1, "01", body(*[{}] * 150), range_start=2850)
+    state = load(fetcher, history, closed_runs=0)
+    assert rows(run_ledger(state, 1)) == [(1, "accepted", 150, 3000, 1)]
+    assert "at the cap" in caplog.text
+
+    fetcher.report(1, "01")
+    assert rows(run_ledger(load(fetcher, history), 2)) == [(1, "accepted", 0, 3000, 1)]
+    assert "refused" not in caplog.text
+
+
+def test_closed_runs_are_listed_only_in_turn_and_late_pages_load(fetcher, history, monkeypatch):
+    listed, pages = [], Landing.pages
+    monkeypatch.setattr(Landing, "pages", lambda self, ids: listed.append(ids) or pages(self, ids))
+    monkeypatch.setattr(landed, "RUNS_PER_COMMIT", 2)
+    for run in (1, 2, 3):
+        fetcher.run(run)
+        fetcher.page(run, "01", body(offer("on time")))
+    load(fetcher, history)
+    assert listed == [(1, 2), (3,)] and history.offers().count() == 3
+    (only_file,) = pages(Landing(history.spark, fetcher.folder), [2]).inputFiles()
+    assert "run_id=2/" in only_file
+
+    listed.clear()
+    fetcher.page(3, "2A", body(offer("late")))
+    for closed_runs in (0, 2, 2, None):
+        load(fetcher, history, closed_runs=closed_runs)
+    assert listed == [(), (1, 2), (1, 3), (1, 2), (3,)]
+    assert rows(history.offers(), "id") == [("late",)] + [("on time",)] * 3
+
+
+def test_the_next_fetch_starts_six_hours_before_the_mark(spark, history):
+    as_of = at("2024-02-01T10:00+02:00")
+    assert rows(fetch_window(history.snapshot(), as_of)) == [(None, None, None, True)]
+    newest = offer(None, "2024-01-03 05:00:00.900")
+    state = history.append(raw_rows(spark, newest, offer("a"), offer("b", dateCreation="hier")))
+    assert rows(fetch_window(state, as_of)) == [
+        (at("2024-01-03 05:00:00.900"), "2024-01-02T23:00:00Z", "2024-02-01T08:00:00Z", False)
+    ]
 
 
 def test_a_bare_landing_folder_expects_all_departments_and_loads_nothing(spark, tmp_path, history):

@@ -106,6 +106,16 @@ def test_pages_are_ingested_once_and_bad_ones_set_aside(spark, tmp_path):
     assert rows(history.read(REJECTED_PAGES), "run_id", "status") == [(2, "bad_type")]
 
 
+@pytest.mark.parametrize(("pages_per_batch", "commits"), [(1, 3), (3, 1)])
+def test_a_field_that_changes_shape_stops_no_batch(spark, tmp_path, pages_per_batch, commits):
+    fetcher, history = Fetcher(tmp_path / "landing"), History(spark, tmp_path / "history")
+    for name, contact in (("a", {"nom": "x"}), ("b", "x"), ("c", ["x"])):
+        fetcher.page(1, "01", body(offer(name, contact=contact)))
+    ingest_pages(Landing(spark, fetcher.folder), history, pages_per_batch)
+    assert rows(history.offers(), "id", "romeCode") == [(name, "M1805") for name in "abc"]
+    assert history.snapshot().commit_no == commits
+
+
 def test_a_run_waits_completes_or_fails_for_good(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "fetch_manifest")
     progress = RunProgress(spark, tmp_path / "progress")
