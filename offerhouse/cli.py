@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -13,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from offerhouse.catalog import QUERIES
 from offerhouse.history import upkeep
 from offerhouse.history.current import merge_current_offers
-from offerhouse.ingest.landed import RUN_VERDICTS, load_landed_runs
-from offerhouse.ingest.listing import EmptyBatch, load_listing
+from offerhouse.ingest.landed import CLOSED_RUNS_PER_LOAD, load_landed_runs, run_ledger
+from offerhouse.ingest.listing import EmptyBatch, fetch_window, load_listing
 from offerhouse.ingest.postal import POSTAL_CODES, load_postal_file
 from offerhouse.models.staging import staged_postal_codes
+from offerhouse.plans.catalogue import describe_columns, describe_models
 from offerhouse.plans.lock import AlreadyRunning
 from offerhouse.plans.refresh import Warehouse, refresh
-from offerhouse.plans.target import ChecksFailed, Verdict, describe_models, publish
-from offerhouse.quality.checks import ERROR, Check, with_severity
-from offerhouse.quality.suite import WAREHOUSE_CHECKS
+from offerhouse.plans.target import publish, verdict_on
+from offerhouse.quality.checks import ERROR, Check, ChecksFailed, with_severity
+from offerhouse.quality.settings import BadSettings, checks_from_settings
 from offerhouse.session import create_session
 from offerhouse.sources.evolution import SchemaConflict
+from offerhouse.sources.files import HadoopPath, UnsafeFileSystem
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.layout import (
     CURRENT,
@@ -38,7 +41,7 @@ from offerhouse.sources.retention import expired_folders
 from offerhouse.sources.schemas import LISTED_OFFER
 from offerhouse.sources.store import ConcurrentUpdate, MissingTable, Store
 from offerhouse.streaming.offers import LiveOffers, LiveRegionCounts
-from offerhouse.streaming.pages import ingest_pages
+from offerhouse.streaming.pages import PAGES_PER_BATCH, ingest_pages
 from offerhouse.streaming.runs import RunProgress
 
 log = logging.getLogger(__name__)
@@ -46,12 +49,14 @@ log = logging.getLogger(__name__)
 # A job that declines to run says why in one line, and exits with status 1.
 _REFUSALS = (
     AlreadyRunning,
+    BadSettings,
     ChecksFailed,
     ConcurrentUpdate,
     EmptyBatch,
     FileNotFoundError,
     MissingTable,
     SchemaConflict,
+    UnsafeFileSystem,
 )
 _SHOWN_ROWS = 50
 
@@ -67,6 +72,9 @@ _OPTIONS = {
     "--keep-commits": {"type": int, "default": 4, "help": "a refresh makes two in each target"},
     "--target": {"choices": TARGETS, "default": DEV},
     "--strict": {"action": "store_true", "help": "give every check severity error"},
+    "--checks": {"help": "a JSON file of further checks and severities"},
+    "--rescan": {"action": "store_true", "help": "look for late pages in all closed runs"},
+    "--pages-per-batch": {"type": int, "default": PAGES_PER_BATCH, "help": "pages in one commit"},
     "--output": {"help": "write the result to this new folder as Parquet instead of showing it"},
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command list"},
@@ -90,8 +98,10 @@ def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC)
 
 
-def _checks(args: Arguments) -> Sequence[Check]:
-    return with_severity(WAREHOUSE_CHECKS, ERROR) if args.strict else WAREHOUSE_CHECKS
+def _checks(spark: SparkSession, args: Arguments) -> Sequence[Check]:
+    settings = json.loads(HadoopPath(spark, args.checks).read_text()) if args.checks else {}
+    checks = checks_from_settings(settings)
+    return with_severity(checks, ERROR) if args.strict else checks
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:
@@ -102,41 +112,55 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 
 def _show_checks(report: DataFrame) -> None:
-    _deliver(report.orderBy("check_no"))
+    report.orderBy("check_no").show(report.count(), truncate=False)
 
 
-@_command("refresh", "--warehouse", "--landing", "--postal-file", "--as-of", "--strict")
+@_command("refresh", "--warehouse", "--landing", "--postal-file", "--as-of", "--checks", "--strict")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """the daily job: load, then build and check dev, then build and check prod"""
     paths = (args.landing, args.postal_file, args.warehouse)
-    for target, report in refresh(spark, *paths, _as_of(args), _checks(args)).items():
+    for target, report in refresh(spark, *paths, _as_of(args), _checks(spark, args)).items():
         _show_checks(report.selectExpr(f"'{target}' AS target", "*"))
 
 
-@_command("ingest", "--warehouse", "--landing", "--max-failure-ratio")
+@_command("ingest", "--warehouse", "--landing", "--max-failure-ratio", "--rescan", "--output")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """append the landed runs that pass the gate, and count the verdicts given so far"""
+    """append the landed runs that pass the gate, and tell where each run stands"""
     landing, history = Landing(spark, args.landing), Warehouse(spark, args.warehouse).history
-    state = load_landed_runs(landing, history, max_failure_ratio=args.max_failure_ratio)
-    _deliver(state.read(RUN_VERDICTS).groupBy("verdict").count())
+    before = history.snapshot().commit_no
+    state = load_landed_runs(
+        landing,
+        history,
+        max_failure_ratio=args.max_failure_ratio,
+        closed_runs=None if args.rescan else CLOSED_RUNS_PER_LOAD,
+    )
+    _deliver(run_ledger(state, before).orderBy("run_id", ascending=False), args.output)
 
 
-@_command("stream-pages", "--warehouse", "--landing")
+@_command("next-window", "--warehouse", "--as-of")
+def _next_window(spark: SparkSession, args: Arguments) -> None:
+    """print, as JSON, the creation times that the fetcher should ask for next"""
+    window = fetch_window(Warehouse(spark, args.warehouse).history.snapshot(), _as_of(args))
+    print(json.dumps(window.drop("mark").first().asDict()))
+
+
+@_command("stream-pages", "--warehouse", "--landing", "--pages-per-batch")
 def _stream_pages(spark: SparkSession, args: Arguments) -> None:
     """append the pages landed since the last start, without a gate"""
-    ingest_pages(Landing(spark, args.landing), Warehouse(spark, args.warehouse).history)
+    history = Warehouse(spark, args.warehouse).history
+    ingest_pages(Landing(spark, args.landing), history, args.pages_per_batch)
 
 
-@_command("stream-runs", "--warehouse", "--landing")
+@_command("stream-runs", "--warehouse", "--landing", "--output")
 def _stream_runs(spark: SparkSession, args: Arguments) -> None:
     """take in new fetch reports, and show the state of the latest runs"""
     landing = Landing(spark, args.landing)
     progress = RunProgress(spark, f"{args.warehouse}/{RUN_PROGRESS}")
     progress.follow(landing.manifest_stream(), landing.departments())
-    _deliver(progress.current().orderBy("last_report_at", ascending=False))
+    _deliver(progress.current().orderBy("last_report_at", ascending=False), args.output)
 
 
-@_command("stream-offers", "--warehouse", "--offers")
+@_command("stream-offers", "--warehouse", "--offers", "--output")
 def _stream_offers(spark: SparkSession, args: Arguments) -> None:
     """update the live offers and regional counts from the files added to a folder"""
     arrivals = spark.readStream.schema(LISTED_OFFER).parquet(args.offers)
@@ -144,7 +168,7 @@ def _stream_offers(spark: SparkSession, args: Arguments) -> None:
     LiveOffers(spark, f"{args.warehouse}/{LIVE_OFFERS}").follow(arrivals)
     counts = LiveRegionCounts(spark, f"{args.warehouse}/{LIVE_REGION_COUNTS}")
     counts.follow(arrivals, postal)
-    _deliver(counts.current().orderBy("offer_date", "n_offers", ascending=False))
+    _deliver(counts.current().orderBy("offer_date", "n_offers", ascending=False), args.output)
 
 
 @_command("load-listing", "--warehouse", "--offers", "--as-of")
@@ -174,19 +198,27 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     _deliver(describe_models(target.models()))
 
 
-@_command("check", "--warehouse", "--target", "--strict")
+@_command("describe", "--warehouse", "--target", "--output")
+def _describe(spark: SparkSession, args: Arguments) -> None:
+    """list every column of a target's models with its type, checks and description"""
+    build = Warehouse(spark, args.warehouse).targets[args.target].snapshot()
+    _deliver(describe_columns(build), args.output)
+
+
+@_command("check", "--warehouse", "--target", "--checks", "--strict")
 def _check(spark: SparkSession, args: Arguments) -> None:
     """run the declared checks on a target"""
-    verdict = Verdict.on(Warehouse(spark, args.warehouse).targets[args.target].check(_checks(args)))
+    target = Warehouse(spark, args.warehouse).targets[args.target]
+    verdict = verdict_on(target.check(_checks(spark, args)))
     _show_checks(verdict.report)
     verdict.enforce()
 
 
-@_command("publish", "--warehouse", "--strict")
+@_command("publish", "--warehouse", "--checks", "--strict")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """check the build in dev and, unless a check blocks it, put it in prod"""
     targets = Warehouse(spark, args.warehouse).targets
-    verdict = publish(targets[DEV], targets[PROD], _checks(args))
+    verdict = publish(targets[DEV], targets[PROD], _checks(spark, args))
     _show_checks(verdict.report)
     verdict.enforce()
 
@@ -204,17 +236,17 @@ def _merge_listing(spark: SparkSession, args: Arguments) -> None:
     _deliver(merge_current_offers(spark.read.parquet(args.offers), store).groupBy("action").count())
 
 
-@_command("backfill", "--warehouse", "--offers", "--created-before")
+@_command("backfill", "--warehouse", "--offers", "--created-before", "--output")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """append the late offers and later edits that loads have missed"""
-    history = Warehouse(spark, args.warehouse).history
-    _deliver(upkeep.backfill(spark.read.parquet(args.offers), history, args.created_before))
+    listing, history = spark.read.parquet(args.offers), Warehouse(spark, args.warehouse).history
+    _deliver(upkeep.backfill(listing, history, args.created_before), args.output)
 
 
-@_command("compact", "--warehouse")
+@_command("compact", "--warehouse", "--output")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """rewrite the history without its exact copies"""
-    _deliver(upkeep.compact(Warehouse(spark, args.warehouse).history))
+    _deliver(upkeep.compact(Warehouse(spark, args.warehouse).history), args.output)
 
 
 @_command("expired", "--warehouse", "--keep-commits")

@@ -12,6 +12,7 @@ from offerhouse.operators.ranking import first_per_key, most_frequent
 
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2029, 12, 31)
+BUILD_TIME = "_dbt_updated_at"
 
 QUALIFICATION_FIELDS = ("qualification_id", "qualification_label")
 SECTOR_FIELDS = ("naf_code", "activity_sector_code", "activity_sector_label")
@@ -27,7 +28,7 @@ def dim_dates(
         *calendar_parts("d"),
         F.date_format("d", "yyyy-MM-dd").alias("date"),
         year_month("d").alias("year_month"),
-        instant(as_of).alias("built_at"),
+        instant(as_of).alias(BUILD_TIME),
     )
 
 

@@ -37,13 +37,13 @@ def view_models(staged: DataFrame, postal: DataFrame, as_of: datetime) -> Models
 def all_models(
     source: DataFrame, postal: DataFrame, as_of: datetime, fields: Sequence[str] = ()
 ) -> Models:
-    """The models without a warehouse. The source is reduced once; the rest stays lazy.
+    """The models without a warehouse. Staging and the mart are computed once; the rest is lazy.
 
     Given ``fields``, only those are staged: the models keep all their rows, with fewer columns.
     """
     latest = staging.latest_offers(source, *fields) if fields else staging.staged_offers(source)
     staged, postal = materialize(latest), materialize(postal)
-    offers = mart.offers_mart(staged, postal, as_of)
+    offers = materialize(mart.offers_mart(staged, postal, as_of))
     return view_models(staged, postal, as_of) | {
         MART: offers,
         METRIC: metric.daily_offers_by_region(offers, postal, as_of),

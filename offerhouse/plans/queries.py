@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerhouse.ingest.listing import next_batch
+from offerhouse.ingest.listing import EmptyBatch, load_listing, next_batch
+from offerhouse.ingest.postal import POSTAL_CODES
 from offerhouse.inputs import read_history, read_lookup, read_postal
 from offerhouse.models.star import MART, METRIC
 from offerhouse.operators.joins import union_all
 from offerhouse.operators.reuse import materialize
+from offerhouse.plans.catalogue import count_keys, describe_columns, describe_models
 from offerhouse.plans.metric_refresh import StoredMetric
-from offerhouse.plans.target import Target, describe_models, promote, publish
+from offerhouse.plans.refresh import Warehouse
+from offerhouse.plans.target import Target, publish
 from offerhouse.quality.checks import ERROR, WARN, with_severity
 from offerhouse.quality.suite import WAREHOUSE_CHECKS
 from offerhouse.session import scratch_folder, side_by_side
-from offerhouse.sources.layout import DEV, PROD
+from offerhouse.sources.files import HadoopPath
+from offerhouse.sources.layout import DEV, PROD, PUBLISHED
 from offerhouse.sources.tables import HISTORY_AS_OF, LISTING_AS_OF, read_table
 
 POLICIES = {"warn_only": WARN, "strict": ERROR}
@@ -32,6 +37,34 @@ def warehouse_build(
     return describe_models(built.expose(as_default=True))
 
 
+def model_catalog(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """Build the models, and list every column with its type, checks and description."""
+    built = Target(spark, scratch_folder(spark, "warehouse"))
+    built.build(read_history(spark, data_dir), read_lookup(spark, data_dir), as_of)
+    return describe_columns(built.snapshot())
+
+
+def published_models(
+    spark: SparkSession, data_dir: str, as_of: datetime = LISTING_AS_OF
+) -> DataFrame:
+    """Build both targets before and after a load, clear dev, and read prod as an outsider would."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.history.append(read_history(spark, data_dir))
+    warehouse.postal.replace(POSTAL_CODES, read_lookup(spark, data_dir))
+    with HadoopPath(spark, warehouse.targets[DEV].root).as_temporary_folder():
+        for target in warehouse.targets:
+            warehouse.build(target, as_of)
+        with suppress(EmptyBatch):
+            load_listing(read_table(spark, data_dir, "online_offers"), warehouse.history, as_of)
+        for target in warehouse.targets:
+            warehouse.build(target, as_of)
+
+    outsider, prod = spark.newSession(), f"{warehouse.root}/{PROD}"
+    edition = outsider.read.json(f"{prod}/{PUBLISHED}").orderBy("edition", ascending=False).first()
+    folders = edition.models.asDict()
+    return count_keys({name: outsider.read.parquet(f"{prod}/{folders[name]}") for name in folders})
+
+
 def guarded_publish(
     spark: SparkSession, data_dir: str, as_of: datetime = LISTING_AS_OF
 ) -> DataFrame:
@@ -50,7 +83,7 @@ def guarded_publish(
     starting_build = prod.snapshot()
     outcomes = []
     for policy, severity in POLICIES.items():
-        promote(starting_build, prod)
+        prod.promote(starting_build)
         verdict = publish(dev, prod, with_severity(WAREHOUSE_CHECKS, severity))
         live = prod.snapshot()
         offer_total = live.read(METRIC).selectExpr("coalesce(sum(nb_offers), 0)").scalar()

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,22 @@ from offerhouse.functions.nested import text_literal
 from offerhouse.operators.joins import broadcast_if_small, union_all
 
 WARN, ERROR = "warn", "error"
+PARENT_COLUMNS = ("parent_model", "parent_field")
+
+
+class Tally(NamedTuple):
+    """A SQL ``value`` of each row of a model. Nulls are not counted."""
+
+    model: str
+    value: str
+    is_parent: bool = False
 
 
 @dataclass(frozen=True)
 class Check(ABC):
     name: ClassVar[str]
+    # The failures that one tallied value stands for, in SQL over its ``n`` and ``has_parent``.
+    failures_of_value: ClassVar[str] = "n"
 
     model: str
     column: str
@@ -37,14 +48,14 @@ class Check(ABC):
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
         """No rows means that the check passes."""
 
-    def count_failures(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        """One row, with the number of failing rows as ``failures``."""
-        return self.failing_rows(models).selectExpr("count(*) AS failures")
+    def tallies(self) -> list[Tally]:
+        """What must be counted to tell the number of failures."""
+        return [Tally(self.model, self.column)]
 
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that each row passes or fails by itself. All those of a model share one scan."""
+    """A check that each row passes or fails by itself."""
 
     @property
     @abstractmethod
@@ -54,6 +65,9 @@ class RowCheck(Check):
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
         return models[self.model].where(self.fails)
 
+    def tallies(self) -> list[Tally]:
+        return [Tally(self.model, f"if({self.fails}, 'fails', NULL)")]
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -91,6 +105,7 @@ class Unique(Check):
     """Fails once for each value that several rows have."""
 
     name = "unique"
+    failures_of_value = "if(n > 1, 1, 0)"
 
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
         filled = models[self.model].where(f"{self.column} IS NOT NULL")
@@ -99,54 +114,109 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Fails for each row whose value is missing from the same column of the ``parent`` model."""
+    """Fails for each row whose value is missing from a column of the ``parent`` model.
+
+    That column is ``parent_field``, by default the one of the same name.
+    """
 
     name = "relationships"
+    failures_of_value = "if(has_parent, 0, n)"
 
     parent: str
+    parent_field: str | None = None
 
-    def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        keys = broadcast_if_small(models[self.parent].select(self.column).distinct())
-        return self._orphans(models[self.model], keys)
+    @property
+    def parent_column(self) -> str:
+        return self.parent_field or self.column
 
-    def count_failures(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        per_value = models[self.model].groupBy(self.column).count()
-        orphans = self._orphans(per_value, models[self.parent])
-        return orphans.selectExpr("coalesce(sum(count), 0) AS failures")
+    def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        keys = models[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
+        children = models[self.model].where(f"{self.column} IS NOT NULL")
+        return children.join(broadcast_if_small(keys), self.column, "left_anti")
 
-    def _orphans(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        return children.where(f"{self.column} IS NOT NULL").join(parents, self.column, "left_anti")
+    def tallies(self) -> list[Tally]:
+        return [*super().tallies(), Tally(self.parent, self.parent_column, is_parent=True)]
 
 
 def with_severity(checks: Iterable[Check], severity: str) -> list[Check]:
     return [replace(check, severity=severity) for check in checks]
 
 
-def count_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The ``failures`` of each check, by its place ``check_no`` in the list."""
-    shared_scans, counts = defaultdict(list), []
-    for number, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            shared_scans[check.model].append(f"{number}, count_if({check.fails})")
-        else:
-            counts.append(check.count_failures(models).selectExpr(f"map({number}, failures) AS n"))
-    for model, pairs in shared_scans.items():
-        counts.append(models[model].selectExpr(f"map({', '.join(pairs)}) AS n"))
-    return union_all(counts).selectExpr("explode(n) AS (check_no, failures)")
+def count_failures(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], skip: Collection[int] = ()
+) -> DataFrame:
+    """The ``failures`` of each check, by its place ``check_no`` in the list.
+
+    However many checks there are, each model is scanned once, and all values meet in one shuffle.
+    """
+    sharing = _equal_checks(models, {n: c for n, c in enumerate(checks) if n not in skip})
+    stacks = defaultdict(list)
+    for number in sharing:
+        for model, value, is_parent in checks[number].tallies():
+            stacks[model].append(f"{number}, string({value}), {is_parent}")
+    values = union_all(
+        models[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (no, value, is_parent)")
+        for model, rows in stacks.items()
+    )
+    tallied = (
+        values.where("value IS NOT NULL")
+        .groupBy("no", "value")
+        .agg(F.expr("count_if(NOT is_parent) AS n"), F.bool_or("is_parent").alias("has_parent"))
+    )
+    failures = " ".join(f"WHEN {no} THEN {checks[no].failures_of_value}" for no in sharing)
+    numbers = " ".join(f"WHEN {no} THEN array({_listed(same)})" for no, same in sharing.items())
+    zeros = values.sparkSession.sql(f"SELECT explode(array({_listed(sharing)})), 0L")
+    return (
+        tallied.selectExpr("no", f"CASE no {failures} END AS failures")
+        .union(zeros)
+        .groupBy("no")
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr(f"explode(CASE no {numbers} END) AS check_no", "failures")
+    )
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(map(str, numbers))
+
+
+def _equal_checks(
+    models: Mapping[str, DataFrame], checks: Mapping[int, Check]
+) -> dict[int, list[int]]:
+    """The checks to count, each with all those that are bound to have its count.
+
+    Those are uniqueness checks on a column that two views take unchanged from the same rows.
+    """
+
+    def is_equal(first: Check, second: Check) -> bool:
+        if not (type(first) is type(second) is Unique and first.column == second.column):
+            return False
+        columns = (models[check.model].select(check.column) for check in (first, second))
+        one, other = (column._jdf.queryExecution().optimizedPlan() for column in columns)
+        return one.sameResult(other)
+
+    sharing = {}
+    for number, check in checks.items():
+        first = next((earlier for earlier in sharing if is_equal(checks[earlier], check)), number)
+        sharing.setdefault(first, []).append(number)
+    return sharing
 
 
 def grade(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Name each counted check and give it a ``status``: ``pass``, or its severity."""
-    labels = ", ".join(
-        f"struct('{check.model}' AS model, '{check.column}' AS column_name,"
-        f" '{check.name}' AS check_name, '{check.severity}' AS severity)"
-        for check in checks
-    )
-    return counts.selectExpr("check_no", "failures", f"array({labels})[check_no] AS c").selectExpr(
+
+    def label(check: Check) -> str:
+        parents = [tally for tally in check.tallies() if tally.is_parent]
+        model, column = map(text_literal, parents[0][:2]) if parents else ["string(NULL)"] * 2
+        return (
+            f"struct('{check.model}' AS model, '{check.column}' AS column_name,"
+            f" '{check.name}' AS check_name, {model} AS parent_model, {column} AS parent_field,"
+            f" '{check.severity}' AS severity)"
+        )
+
+    labelled = counts.selectExpr("*", f"array({', '.join(map(label, checks))})[check_no] AS c")
+    return labelled.selectExpr(
         "check_no",
-        "c.model",
-        "c.column_name",
-        "c.check_name",
+        *(f"c.{name}" for name in ("model", "column_name", "check_name", *PARENT_COLUMNS)),
         "failures",
         "c.severity",
         "if(failures = 0, 'pass', c.severity) AS status",
@@ -158,6 +228,31 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     return grade(count_failures(models, checks), checks).drop("check_no")
 
 
+class ChecksFailed(RuntimeError):
+    """A check of severity ``error`` failed. The report says which."""
+
+
+class Verdict(NamedTuple):
+    """What the checks found: how many failed, and how many of those have severity ``error``."""
+
+    report: DataFrame
+    failed_checks: int
+    blocking_checks: int
+
+    @classmethod
+    def on(cls, report: DataFrame) -> Verdict:
+        counts = report.selectExpr("count_if(failures > 0)", f"count_if(status = '{ERROR}')")
+        return cls(report, *counts.first())
+
+    @property
+    def may_publish(self) -> bool:
+        return self.blocking_checks == 0
+
+    def enforce(self) -> None:
+        if not self.may_publish:
+            raise ChecksFailed(f"{self.blocking_checks} checks of severity {ERROR} failed")
+
+
 def violations(rows: DataFrame, conditions: Mapping[str, str], label: str) -> DataFrame:
     """Each row once for every SQL condition that it meets, with that one's name as ``label``."""
     names = ", ".join(f"if({met}, {text_literal(name)}, NULL)" for name, met in conditions.items())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,13 @@ from offerhouse.models.mart import DIMENSION_FIELDS, facts_with_dimensions
 from offerhouse.models.star import MART, Models, all_models
 from offerhouse.operators.reuse import materialize
 from offerhouse.quality import accounting, labels, monitors, suite
-from offerhouse.quality.checks import run_checks
+from offerhouse.quality.checks import PARENT_COLUMNS, Verdict, run_checks
+from offerhouse.quality.settings import STRICT_ON_KEYS, checks_from_settings
+from offerhouse.sources.files import HadoopPath
 from offerhouse.sources.tables import HISTORY_AS_OF, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _models(spark: SparkSession, data_dir: str, as_of: datetime) -> Models:
     return all_models(*source_and_postal(spark, data_dir), as_of, fields=suite.CHECKED_FIELDS)
@@ -25,7 +31,23 @@ def quality_report(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """The outcome of each of the warehouse's declared checks."""
-    return run_checks(_models(spark, data_dir, as_of), suite.WAREHOUSE_CHECKS)
+    return run_checks(_models(spark, data_dir, as_of), suite.WAREHOUSE_CHECKS).drop(*PARENT_COLUMNS)
+
+
+def configured_checks(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF, settings_file: str = ""
+) -> DataFrame:
+    """The outcome of the checks under a user's settings; by default, ones strict about keys."""
+    source, postal = source_and_postal(spark, data_dir)
+    if settings_file:
+        settings, fields = json.loads(HadoopPath(spark, settings_file).read_text()), ()
+    else:
+        settings, fields = STRICT_ON_KEYS, suite.CHECKED_FIELDS
+    checks = checks_from_settings(settings)
+    verdict = Verdict.on(materialize(run_checks(all_models(source, postal, as_of, fields), checks)))
+    if not verdict.may_publish:
+        log.warning("%d checks have the status error", verdict.blocking_checks)
+    return verdict.report
 
 
 def not_null_failures(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerhouse.functions.times import age, day_series, instant, year_month
-from offerhouse.models.dimensions import dim_dates
+from offerhouse.models.dimensions import BUILD_TIME, dim_dates
 from offerhouse.models.metric import last_metric_day
 from offerhouse.models.staging import OFFER_ID, current_offers, regional_offers, regions
 from offerhouse.operators.joins import fill_gaps
@@ -122,5 +122,5 @@ def offer_calendar(source: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy(F.date_trunc("day", "created_at").alias("timestamp_date"))
         .agg(F.count("*").alias("n_offers"), F.sum("number_of_positions").alias("n_positions"))
     )
-    days = dim_dates(source.sparkSession, as_of, end=last_metric_day(as_of)).drop("built_at")
+    days = dim_dates(source.sparkSession, as_of, end=last_metric_day(as_of)).drop(BUILD_TIME)
     return days.join(counts, "timestamp_date", "left").fillna(0, ["n_offers", "n_positions"])

@@ -9,3 +9,6 @@ LIVE_REGION_COUNTS = "live/region_counts"
 RUN_PROGRESS = "live/run_progress"
 DEV, PROD = "dev", "prod"
 TARGETS = (DEV, PROD)
+
+# Inside prod: the files that tell outside readers where its models are.
+PUBLISHED = "published"

@@ -4,15 +4,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerhouse.catalog import QUERIES
 from offerhouse.history.table import History
-from offerhouse.ingest.landed import load_landed_runs, pending_work
-from offerhouse.ingest.pages import rejected_pages, validate_pages
+from offerhouse.history.upkeep import compact
+from offerhouse.ingest.drift import raw_offers
+from offerhouse.ingest.landed import load_landed_runs, pending_work, run_standings
+from offerhouse.ingest.pages import rejected_pages, validate_pages, validated_once
 from offerhouse.operators.joins import broadcast_if_small
 from offerhouse.sources.landing import Landing
+from offerhouse.sources.schemas import STORED_OFFER
+from offerhouse.sources.store import Draft
 from offerhouse.sources.tables import read_table
-from tests.building import Fetcher, body, offer, raw_rows
+from tests.building import Fetcher, body, offer, page, raw_rows, table
 from tests.comparing import rows
 
 
@@ -80,7 +85,32 @@ def test_the_pages_of_loaded_runs_are_not_read_again(spark, tmp_path):
     fetcher.run(2)
     fetcher.page(2, "01", "{}")
 
-    _, pages = pending_work(landing.runs(), landing.manifest(), landing.pages(), state)
+    runs = run_standings(landing.runs(), landing.manifest(), state)
+    _, pages, _ = pending_work(runs, landing.pages(), state)
     # The page has been listed by now, so an attempt to read it would fail.
     next(fetcher.folder.glob("pages/run_id=1/*/*.json")).unlink()
     assert rows(pages, "run_id", "body") == [(2, "{}")]
+
+
+def test_new_fields_are_found_without_parsing_a_body_again(spark):
+    with validated_once(table(spark, "search_pages", [page(1, body({"prime": 1}))])) as validated:
+        blanked = validated.withColumn("body", F.lit("no longer JSON"))
+        assert "prime" in raw_offers(blanked, STORED_OFFER).columns
+
+
+def test_the_checks_scan_each_model_once(spark, sample_export, plan_of):
+    steps = operators(plan_of(QUERIES["quality_report"](spark, sample_export)))
+    assert steps.count("Scan") <= 14 and steps.count("Exchange") <= 12
+
+
+def test_compaction_shuffles_the_history_once(spark, tmp_path, monkeypatch, plan_of):
+    history, written, append = History(spark, tmp_path), [], Draft.append
+    history.append(raw_rows(spark, offer("a"), offer("a")))
+
+    def recording(draft, name, frame, *args, arranged=False):
+        written.append((operators(plan_of(frame)).count("Exchange"), arranged))
+        append(draft, name, frame, *args, arranged=arranged)
+
+    monkeypatch.setattr(Draft, "append", recording)
+    compact(history)
+    assert written == [(1, True)]

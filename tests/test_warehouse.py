@@ -1,23 +1,26 @@
 """The daily refresh, publication and the command line, from files to published tables."""
 
+import json
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerhouse.catalog import QUERIES
 from offerhouse.cli import main
 from offerhouse.definitions import definition
 from offerhouse.inputs import read_history, read_lookup
+from offerhouse.models.mart import MART_COLUMNS
 from offerhouse.models.metric import daily_offers_without_mart
 from offerhouse.models.staging import staged_postal_codes
 from offerhouse.models.star import MART, METRIC
 from offerhouse.plans.lock import AlreadyRunning
 from offerhouse.plans.metric_refresh import StoredMetric
 from offerhouse.plans.refresh import Warehouse, refresh
-from offerhouse.plans.target import ChecksFailed, Target, promote, publish
-from offerhouse.quality.checks import ERROR, NotNull
-from offerhouse.sources.files import Journal
+from offerhouse.plans.target import CHECK_REPORT, Target, publish
+from offerhouse.quality.checks import ERROR, ChecksFailed, NotNull
+from offerhouse.sources.files import HadoopPath, Journal
 from offerhouse.sources.layout import DEV, PROD
 from tests.building import POSTAL_HEADER, Fetcher, at, body, offer, raw_rows, table, town
 from tests.comparing import assert_matches_sql, assert_rows, rows
@@ -64,12 +67,22 @@ def lookup(spark):
     return table(spark, "postal_codes", towns)
 
 
+def published(root, model):
+    """A model of prod, read without Spark and without the library."""
+    edition = json.loads(max(root.glob("prod/published/*.json")).read_text())
+    return pq.read_table(root / "prod" / edition["models"][model], partitioning=None)
+
+
 def test_each_refresh_follows_new_pages_new_lookups_and_the_clock(site):
-    reports = site.refresh()
-    assert {name: rows(report, "failures", "status") for name, report in reports.items()} == {
-        DEV: [(1, "warn")],
-        PROD: [(1, "warn")],
-    }
+    with HadoopPath(site.warehouse.spark, site.root / DEV).as_temporary_folder():
+        reports = site.refresh(checks=[HAS_OCCUPATION, NotNull("fact_offers", "job_title")])
+        assert {name: rows(report, "failures", "status") for name, report in reports.items()} == {
+            DEV: [(1, "warn"), (2, "warn")],
+            PROD: [(1, "warn"), (2, "warn")],
+        }
+    mart = published(site.root, MART)
+    assert mart.column_names == MART_COLUMNS
+    assert sorted(mart["job_offer_id"].to_pylist()) == ["a", "b"]
 
     site.fetcher.run(2)
     site.fetcher.page(2, "2A", body(offer("a", "2024-01-04")))
@@ -125,7 +138,9 @@ def test_publication_is_guarded_and_can_be_rolled_back(spark, tmp_path, lookup):
     def live():
         prod.expose()
         both = f"SELECT job_offer_id, (SELECT sum(nb_offers) FROM prod_{METRIC}) FROM prod_{MART}"
-        return rows(spark.sql(both))
+        found = rows(spark.sql(both))
+        assert published(tmp_path, "fact_offers")["job_offer_id"].to_pylist() == [found[0][0]]
+        return found
 
     dev, prod = Target(spark, tmp_path), Target(spark, tmp_path, PROD)
     prod.build(raw_rows(spark, offer("old", postal=None)), lookup, AS_OF)
@@ -135,8 +150,9 @@ def test_publication_is_guarded_and_can_be_rolled_back(spark, tmp_path, lookup):
     assert not blocked.may_publish and rows(blocked.report, "status") == [("error",)]
     assert live() == [("old", 0)]
     assert publish(dev, prod, [HAS_OCCUPATION]).may_publish
+    assert all(f.startswith(prod.root) and ".." not in f for f in prod.snapshot().folders(MART))
     assert live() == [("new", 1)]
-    promote(prod.snapshot(1), prod)
+    prod.promote(prod.snapshot(1))
     assert live() == [("old", 0)]
 
 
@@ -173,7 +189,7 @@ def test_the_warehouse_metric_catches_up_with_each_load(spark, site, lookup):
     assert rows(warehouse.update_metric(AS_OF), "old_nb_offers", "new_nb_offers") == [(1, 2)]
 
 
-def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path):
+def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path, capsys):
     def run(*arguments):
         return main([*map(str, arguments), "--warehouse", str(site.root)])
 
@@ -181,6 +197,19 @@ def test_each_stage_runs_on_its_own_from_the_command_line(spark, site, tmp_path)
     assert run("ingest", "--landing", site.fetcher.folder) == 0
     assert run("load-postal", "--postal-file", site.postal_file) == 0
     assert run("build", "--as-of", AS_OF) == 0
+    assert run("next-window") == 0
+    assert '"min_creation_date": "2024-01-02T03:00:00Z"' in capsys.readouterr().out
+
+    settings = tmp_path / "checks.json"
+    own = {"check": "relationships", "model": MART, "column": "city_name", "severity": "error"}
+    for parent in ({"parent": "dim_locations", "parent_field": "region_name"}, {"misspelt": 1}):
+        settings.write_text(json.dumps({"checks": [own | parent]}))
+        assert run("check", "--checks", settings) == 1
+    report = site.warehouse.targets[DEV].read(CHECK_REPORT)
+    assert report.count() == 37
+    blocking = report.where("status = 'error'")
+    assert rows(blocking, "parent_field", "failures") == [("region_name", 2)]
+
     assert run("publish", "--strict") == 1
     assert run("publish") == 0
     statement = """
@@ -205,7 +234,9 @@ def test_listings_are_loaded_repaired_and_followed_from_the_command_line(
     assert run("load-listing", "--offers", second, "--as-of", "2024-01-02") == 1
     assert run("load-listing", "--offers", second) == 0
     assert run("backfill", "--offers", second, "--created-before", "2024-01-03") == 0
-    assert run("compact") == 0
+    assert run("compact", "--output", tmp_path / "days") == 0
+    days = spark.read.parquet(str(tmp_path / "days"))
+    assert rows(days, "rows_before", "rows_after") == [(1, 1), (1, 1), (2, 1)]
     assert run("expired", "--keep-commits", 1) == 0
     assert capsys.readouterr().out.count("/raw/history/offers/") == 3
     assert rows(site.warehouse.history.offers(), "id") == [("late",), ("new",), ("stored",)]
@@ -224,6 +255,14 @@ def test_a_warehouse_answers_like_its_export(spark, awkward_export, awkward_ware
     assert_matches_sql(QUERIES[name](spark, awkward_warehouse), awkward_export, definition(name))
 
 
+def test_the_catalogue_describes_every_column(spark, awkward_export):
+    columns = {row[:2]: row[2:] for row in rows(QUERIES["model_catalog"](spark, awkward_export))}
+    assert len(columns) == 137 and all(row[-1] for row in columns.values())
+    assert len({(model, row[-2]) for (model, _), row in columns.items()}) == 11
+    assert columns["dim_dates", "timestamp_date"][:4] == (1, "timestamp", 2192, "not_null,unique")
+    assert columns["staged_offers", "permis"][:2] == (34, "array<struct<libelle:string>>")
+
+
 def test_queries_take_their_parameters_from_the_command_line(spark, awkward_export, capsys):
     query = ["query", "offer_calendar", "--data", awkward_export, "--set"]
     assert main([*query, "as_of=2024-01-02"]) == 0
