@@ -1,7 +1,7 @@
 """From chat logs to training text, in built-in Spark functions only.
 
-A log has one row for each event: ``conv_id``, ``seq`` (its order in the conversation), ``turn`` (the
-message that it is about), ``kind``, ``role`` and ``text``. The kinds are
+A log has one row for each event: ``conv_id``, ``seq`` (its order in the conversation), ``turn``
+(the message that it is about), ``kind``, ``role`` and ``text``. The kinds are
 
 - ``message``, which opens a message with its first text,
 - ``delta``, which appends streamed text,
@@ -109,7 +109,8 @@ def render(
         role.alias("role"),
         text.alias("text"),
     )
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_part = Window.partitionBy("conv_id", "part")
+    in_order = in_part.orderBy(F.asc_nulls_last("turn"), "role", "text")
     body = template.escape(text)
     size = F.octet_length(head) + F.octet_length(body) + len(tail.encode())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -143,8 +144,8 @@ def masked_text(formatted: Column, loss_mask: Column, template: Template = Templ
 
     def spans_of(utf8: Column) -> Column:
         def cut(span: Column) -> Column:
-            start, size = (span["start"] + 1).cast("int"), (span["stop"] - span["start"]).cast("int")
-            return template.unescape(F.substr(utf8, start, size).cast("string"))
+            start, stop = (span[end].cast("int") for end in ("start", "stop"))
+            return template.unescape(F.substr(utf8, start + 1, stop - start).cast("string"))
 
         return F.array_join(F.transform(loss_mask, cut), "")
 

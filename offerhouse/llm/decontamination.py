@@ -149,7 +149,7 @@ class _Sieve:
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct window: its ``words``, their ``shingles``, and the ``item_ids`` that have it."""
+    """Each distinct window: its ``words``, its ``shingles``, and the ``item_ids`` that have it."""
     items = benchmark.select("item_id", whole_text("text").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +187,7 @@ def _uses(texts: DataFrame, sieve: _Sieve) -> DataFrame:
 
 
 def _rarest(shingles: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each window with its rarest ``shingle``, the first of equals, and the word it starts ``at``."""
+    """Each window with its rarest ``shingle``, the first of equals, and the word it is ``at``."""
     ranked = F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "at", "shingle")
     windows = shingles.join(uses, "shingle", "left").groupBy("words", "item_ids")
     return windows.agg(F.min(ranked).alias("rarest")).select("words", "item_ids", "rarest.*")
@@ -199,7 +199,9 @@ def _probes(texts: DataFrame, sieve: _Sieve, window: int) -> DataFrame:
     A row's probes have a ``number`` from 0. A row with none is kept, with nulls.
     """
 
-    @F.arrow_udf("n_words long, words array<string>, probes array<struct<shingle long, position int>>")
+    probe = "struct<shingle long, position int>"
+
+    @F.arrow_udf(f"n_words long, words array<string>, probes array<{probe}>")
     def scan(batch: pa.Array) -> pa.Array:
         words = Words(batch, ALPHANUMERIC)
         first, shingles = sieve.passing(words)

@@ -122,7 +122,7 @@ def uniform_draw(*keys: Column | str) -> Column:
 
 
 def part_counts(rows: DataFrame, key: str, weight: Column, capacity: int) -> DataFrame:
-    """Into how many ``parts`` each key's rows must be cut for a part to weigh about ``capacity``."""
+    """The number of ``parts`` to cut each key's rows into, so one weighs about ``capacity``."""
     parts = F.least(F.ceil(F.sum(weight) / capacity), F.count("*"))
     return rows.groupBy(key).agg(parts.cast("int").alias("parts"))
 

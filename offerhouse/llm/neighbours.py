@@ -55,7 +55,8 @@ def nearest_neighbours(
     table is empty there are no rows. ``numbers_per_task`` bounds memory, not the result.
     """
     bound_batches(queries.sparkSession)
-    queries, candidates = (stored(_usable(side, id_col, vector_col)) for side in (queries, candidates))
+    queries = stored(_usable(queries, id_col, vector_col))
+    candidates = stored(_usable(candidates, id_col, vector_col))
     length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
     longest = F.max(F.size("vector"))
     count, radius, dimension = candidates.agg(F.count("*"), F.max(length), longest).first()
@@ -206,7 +207,8 @@ class _Best:
     def table(self) -> pa.Table:
         self._rank()
         queries, rows, scores = self._held[0]
-        return pa.table({"query_id": self._query_ids[queries], "id": self._ids[rows], "score": scores})
+        columns = [self._query_ids[queries], self._ids[rows], scores]
+        return pa.table(columns, ["query_id", "id", "score"])
 
     def _without_surplus_copies(self, rows: np.ndarray) -> np.ndarray:
         """Of equal vectors only the first ids can be returned: k, and one that may be the query."""

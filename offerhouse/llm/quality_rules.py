@@ -121,7 +121,7 @@ def _indicators(rules: list[Rule]) -> Column:
 
     Most of these hundreds of rules are about to be discarded, so they are data and not code.
     """
-    listed = [[(STATISTICS.index(name), int(is_above), t) for name, is_above, t in r] for r in rules]
+    listed = [[(STATISTICS.index(name), int(above), t) for name, above, t in r] for r in rules]
     table = f"from_json('{json.dumps(listed)}', 'array<array<array<double>>>')"
     met = "forall(rule, test -> (v[int(test[0])] > test[2]) = (test[1] = 1))"
     return F.expr(f"transform(array(values), v -> transform({table}, rule -> double({met})))[0]")

@@ -1,8 +1,8 @@
 """Hash tables of p-stable projections, for the largest inner product, with multiprobe sequences.
 
-A hash is ``floor((a . x + b) / w)`` with Gaussian ``a`` (Datar et al., 2004). Vectors are scaled into
-the unit ball and lifted onto the sphere above it, where the largest inner product is the smallest
-distance (Neyshabur and Srebro, 2015). A query also visits the buckets across its nearest
+A hash is ``floor((a . x + b) / w)`` with Gaussian ``a`` (Datar et al., 2004). Vectors are scaled
+into the unit ball and lifted onto the sphere above it, where the largest inner product is the
+smallest distance (Neyshabur and Srebro, 2015). A query also visits the buckets across its nearest
 boundaries, the likeliest first (Lv et al., "Multi-Probe LSH", 2007).
 """
 

@@ -23,7 +23,9 @@ from offerhouse.llm.frames import BATCH_BYTES, bound_batches, lookup, stored
 from offerhouse.llm.warc_records import format_record, gzip_member, labelled_digest, read_records
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The headers that are also given as columns.
 _HEADER_COLUMNS = {
@@ -145,7 +147,8 @@ def read_archives(
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as stream:
+            stream = pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path)
+            with stream:
                 rows, size = [], 0
                 for record in read_records(stream):
                     rows.append({"archive": path, **record._asdict()})

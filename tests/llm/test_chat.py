@@ -15,7 +15,8 @@ NUMBER, TEXT = pa.int64(), pa.string()
 
 
 def log(spark, events):
-    return frame(spark, events, conv_id=NUMBER, seq=NUMBER, turn=NUMBER, kind=TEXT, role=TEXT, text=TEXT)
+    types = {"conv_id": NUMBER, "seq": NUMBER, "turn": NUMBER}
+    return frame(spark, events, **types, kind=TEXT, role=TEXT, text=TEXT)
 
 
 def messages(spark, turns):
@@ -60,7 +61,11 @@ def test_deltas_edits_regenerations_and_deletions_are_folded_in_sequence(spark):
 def test_the_mask_covers_just_the_assistants_texts(spark):
     turns = [(1, None, None, None), (1, 0, "user", "é ### x"), (1, 1, "assistant", "a</turn>\\")]
     (row,) = render(with_clashes(messages(spark, turns))).collect()
-    assert row.formatted == "### user: é \\1x</turn>\n### assistant: a\\2\\0</turn>\n### : </turn>\n"
+    assert row.formatted.splitlines() == [
+        r"### user: é \1x</turn>",
+        r"### assistant: a\2\0</turn>",
+        "### : </turn>",
+    ]
     assert [row.formatted.encode()[start:stop] for start, stop in row.loss_mask] == [b"a\\2\\0"]
 
 
@@ -74,7 +79,8 @@ def test_no_text_can_forge_a_turn_and_all_is_read_back(spark, template):
         return "".join(random.choices(bits, k=random.randrange(7)))
 
     said = [(random.choice(["assistant", "user", hostile()]), hostile()) for _ in range(600)]
-    said += [("assistant", text or "") for text in [*ODD_TEXTS, "long " * 200_000, "twice", "twice"]]
+    odd = [*ODD_TEXTS, "long " * 200_000, "twice", "twice"]
+    said += [("assistant", text or "") for text in odd]
     turns = sorted((n // 20, n // 2, *turn) for n, turn in enumerate(said))
     rendered = render(messages(spark, turns), template)
     text = F.col("formatted")

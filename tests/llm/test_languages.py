@@ -22,7 +22,7 @@ def labelled(spark, given):
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    given = [(name, speech(name, 80, n)) for name, count in (("aa", 40), ("bb", 400)) for n in range(count)]
+    given = [(name, speech(name, 80, n)) for n, name in enumerate(["aa"] * 40 + ["bb"] * 400)]
     given += [given[0], (None, speech("cc", 500)), ("cc", None), ("cc", "123 ...")]
     return learn_dictionaries(with_clashes(labelled(spark, given)), rows_per_language=30)
 

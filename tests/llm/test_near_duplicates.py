@@ -51,7 +51,7 @@ def test_borderline_groups_chains_and_odd_rows(spark, monkeypatch, is_cramped):
     texts = [base, short, short[:21], short[:20], long, edited(random, long, 300)]
     # Most pairs of this crowd fall just short of a link, and its first member links to none.
     crowd = prose(random, 150)
-    texts += [edited(random, crowd, edits) for edits in [4, *random.choices([1, 2, 2, 3, 3], k=120)]]
+    texts += [edited(random, crowd, n) for n in [4, *random.choices([1, 2, 2, 3, 3], k=120)]]
     for _ in range(25):
         texts.append(base := edited(random, base, 2))
     for tie in (prose(random, 24) for _ in range(30)):
@@ -69,7 +69,8 @@ def test_borderline_groups_chains_and_odd_rows(spark, monkeypatch, is_cramped):
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
-    given = with_clashes(documents(spark, [(2, "a b"), (1, "A  b"), (None, "a b"), (3, ""), (4, "")]))
+    docs = [(2, "a b"), (1, "A  b"), (None, "a b"), (3, ""), (4, "")]
+    given = with_clashes(documents(spark, docs))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert_rows(kept.select("doc_id"), [(1,), (None,), (3,), (4,)])

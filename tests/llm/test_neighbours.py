@@ -50,7 +50,7 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_queries_that_were_not_fitt
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [-math.inf, 1]]
-    given = [(0, [1, 2]), (1, [3]), (2, [1, 1]), (2, [1, 1]), (3, [-1, 0]), (3, [-5, 0]), (None, [9, 9])]
+    given = [(0, [1, 2]), (1, [3]), *[(2, [1, 1])] * 2, (3, [-1, 0]), (3, [-5, 0]), (None, [9, 9])]
     table = with_clashes(vectors(spark, [*given, *enumerate(unusable, 10)]), "score", "rank")
     found = nearest_neighbours(table.where("vec_id = 0 OR vec_id >= 10"), table)
     assert_rows(found, [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)])
@@ -65,16 +65,18 @@ def test_probes_come_in_the_order_of_their_expected_distance():
     inside = np.random.default_rng(0).uniform(size=(200_000, 3))
     costs = (np.sort(np.hstack([inside, 1 - inside])) ** 2).mean(axis=0)
     probes = perturbations(3, 100)
-    possible = {p for p in product((0, 1), repeat=6) if not any(p[i] and p[5 - i] for i in range(3))}
+    possible = {p for p in product((0, 1), repeat=6) if not np.dot(p, p[::-1])}
     assert len(probes) == 27 and set(map(tuple, probes.tolist())) == possible
     assert (np.diff(probes @ costs) > -0.005).all()
 
 
 def test_clustered_vectors_are_searched_among_few_candidates():
     random = np.random.default_rng(2)
-    matrix = np.repeat(random.normal(size=(200, 32)), 25, axis=0) + random.normal(0, 0.2, (5000, 32))
+    centres = np.repeat(random.normal(size=(200, 32)), 25, axis=0)
+    matrix = centres + random.normal(0, 0.2, centres.shape)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     family, recall = fit_family(matrix[::25], matrix[1::25], 1.0, 4, max_probes=128, recall=0.95)
     buckets = family.buckets(matrix)
-    met = [np.isin(buckets, probes).any(axis=1).mean() for probes in family.probe_sequences(matrix[::250])]
+    sequences = family.probe_sequences(matrix[::250])
+    met = [np.isin(buckets, probes).any(axis=1).mean() for probes in sequences]
     assert recall >= 0.95 and family.probes > 1 and np.mean(met) < 0.05

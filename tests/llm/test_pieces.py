@@ -51,7 +51,7 @@ def test_odd_rows_make_the_round_trip(spark):
     )
     assert documents(spark, []).select(pieces.round_trip("text")).isEmpty()
 
-    odd_ids = spark.sql("SELECT explode(array(NULL, array(NULL, 272, NULL), array(-1, 32000))) AS ids")
+    odd_ids = spark.createDataFrame(zip([None, [None, 272, None], [-1, 32_000]]), "ids array<int>")
     assert rows(odd_ids.select(pieces.decode("ids"))) == [(" ⁇  ⁇ ",), ("",), ("the",)]
 
 

@@ -25,7 +25,7 @@ def labels(spark, marks):
 def test_held_out_labels_are_predicted(spark, sample_export):
     truth = dict(sample_rows(sample_export, "labels", "doc_id", "quality"))
     scored = rows(quality_scores(spark, sample_export))
-    right = [truth[n] == predicted for n, held_out, _, predicted in scored if held_out and n in truth]
+    right = [truth[n] == guess for n, held_out, _, guess in scored if held_out and n in truth]
     assert len(right) > 50 and sum(right) / len(right) >= 0.95
     assert all(predicted == (score >= 0.7) and 0 <= score <= 1 for *_, score, predicted in scored)
 
@@ -35,7 +35,8 @@ def test_a_few_rules_are_learnt_from_a_bounded_sample_of_odd_rows(spark):
     texts = [" ".join(prose(random, random.randint(20, 90))) for _ in range(300)]
     docs = with_odd_rows(text if n % 2 else text.upper() for n, text in enumerate(texts))
     docs.append((1001, " ".join(texts * 20)))
-    marks = [(n, n % 2) for n in range(4, 200)] * 2 + [(5, 0), (7, None), (None, 1), (9999, 1), (9, 3)]
+    odd_marks = [(5, 0), (7, None), (None, 1), (9999, 1), (9, 3)]
+    marks = [(n, n % 2) for n in range(4, 200)] * 2 + odd_marks
     given = with_clashes(documents(spark, docs), "score", "quality", "of")
     model = learn_rules(given, with_clashes(labels(spark, marks), "text"), max_rows=150)
     assert 0 < len(model.weights) < 40 and "upper_share" in str(model)
@@ -82,14 +83,14 @@ def test_every_node_of_a_tree_gives_a_rule():
 
 def test_statistics_worked_by_hand(spark):
     docs = documents(spark, [(1, "Go go 4$!\n\nGo go 4$!"), (2, None)])
-    full, empty = (row[1].asDict() for row in sorted(docs.select("doc_id", text_statistics(F.col("text"))).collect()))
+    (_, full), (_, empty) = rows(docs.select("doc_id", text_statistics(F.col("text"))))
     assert empty == dict.fromkeys(STATISTICS, 0)
     assert {name: value for name, value in full.items() if value} == pytest.approx(
         {
             "n_words": 6,
             "mean_word_bytes": 14 / 6,
             "words_per_line": 3,
-            **dict.fromkeys(["upper_share", "digit_share", "exclamation_share", "symbol_share"], 0.1),
+            **{f"{kind}_share": 0.1 for kind in ("upper", "digit", "exclamation", "symbol")},
             "short_word_share": 1,
             "distinct_word_share": 2 / 6,
             "top_word_share": 4 / 6,

@@ -20,7 +20,8 @@ def by_brute_force(docs, window):
     for doc_id, words in split:
         starts = (at for at in range(len(words) - window + 1) if seen[words[at : at + window]] > 1)
         gone = {at + step for at in starts for step in range(window)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), kept
 
 
 @pytest.mark.parametrize(("window", "broadcast_bytes"), [(35, 2**20), (8, 0), (1, 2**20)])
@@ -31,7 +32,7 @@ def test_exactly_the_words_of_repeated_windows_go(spark, monkeypatch, window, br
     for size in (window - 1, window, window + 1, 3 * window):
         for offset in range(20):
             passage = prose(random, size)
-            texts += [prose(random, lead) + passage + prose(random, lead % 3) for lead in (offset, 7)]
+            texts += [prose(random, n) + passage + prose(random, n % 3) for n in (offset, 7)]
     common, twice = prose(random, 50), prose(random, 40)
     texts += [prose(random, n % 9) + common for n in range(200)]
     texts += [["ha"] * count for count in (window, 500)] + [["ho"] * (window + 1), ["hu"] * window]

@@ -18,12 +18,14 @@ def by_the_library(docs, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "broadcast"), [(WORD_TOKENIZER, 200), (WORD_TOKENIZER, 0), ("byte_bpe_50k.json", 10**5)]
+    ("name", "broadcast"),
+    [(WORD_TOKENIZER, 200), (WORD_TOKENIZER, 0), ("byte_bpe_50k.json", 10**5)],
 )
 def test_counts_equal_the_library_on_odd_rows(spark, name, broadcast):
     random = Random(1)
     bits = [*map(chr, range(0x180)), *string.punctuation, *" " * 60, *prose(random, 60)]
-    bits += ["'s", "'LL", "\u0301", "Σ", "\u2028", "\u3000", "½", "<|endoftext|>", "<|startoftext|>"] * 5
+    bits += ["'s", "'LL", "\u0301", "Σ", "\u2028", "\u3000", "½"] * 5
+    bits += ["<|endoftext|>", "<|startoftext|>"] * 5
     texts = ["".join(random.choices(bits, k=30)) for _ in range(1000)]
     docs = with_odd_rows([*texts, " ".join(prose(random, 20_000))])
     given = with_clashes(documents(spark, docs), "n_bytes", "frequency")
@@ -32,7 +34,8 @@ def test_counts_equal_the_library_on_odd_rows(spark, name, broadcast):
 
 
 def test_the_sample_has_the_counts_of_the_library(spark, sample_export):
-    counts = by_the_library(sample_rows(sample_export, "documents", "doc_id", "text"), WORD_TOKENIZER)
+    docs = sample_rows(sample_export, "documents", "doc_id", "text")
+    counts = by_the_library(docs, WORD_TOKENIZER)
     assert_rows(document_token_counts(spark, sample_export), ((*r, r[2] > 2048) for r in counts))
 
 

@@ -47,7 +47,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_odd_rows(texts: Iterable[str | None]) -> list[tuple[int | None, str | None]]:
-    """The texts and the odd ones by number, and then a repeated row and a repeated and a null id."""
+    """The texts and the odd ones by number, then a repeated row, a repeated id and null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return [*rows, rows[0], (1, rows[2][1]), (None, rows[3][1]), (None, None), (None, None)]
 
