@@ -7,6 +7,8 @@ extra ones included. An empty table stays empty, and texts of any length are pro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from offerhouse.llm.near_duplicates import drop_near_duplicates
 from offerhouse.llm.pieces import SentencePieces
 from offerhouse.llm.repeats import remove_repeats
 from offerhouse.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_path
+from offerhouse.session import create_session
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -96,3 +99,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data).write.parquet(args.output)
