@@ -42,7 +42,8 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its smallest neighbour."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("a", "b")
+    # Adaptive execution splits a hub's edges only if the other side of the join is stored.
+    smallest = checkpoint(_smallest_neighbours(edges)).withColumnRenamed("a", "b")
     moved = edges.join(smallest, "b", "left")
     return moved.selectExpr("a", "coalesce(smallest, b) AS b")
 
