@@ -14,11 +14,17 @@ from tests.building import write_export
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    java_options = [
+        # No result may depend on the machine's locale or time zone.
+        "-Dfile.encoding=US-ASCII -Duser.timezone=Asia/Tokyo",
+        # On tiny inputs the optimising compiler costs more time than it saves.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    ]
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # No result may depend on the machine's locale or time zone.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -Duser.timezone=Asia/Tokyo",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
