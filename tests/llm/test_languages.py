@@ -61,6 +61,11 @@ def test_odd_rows_stay_with_their_columns(spark, dictionaries):
     assert all(0 <= score <= 1 for *_, score in found)
 
 
+def test_a_filter_on_the_result_does_not_compress_the_texts_again(spark, dictionaries, capsys):
+    identify_languages(documents(spark, [(1, "a")]), dictionaries).where("NOT rejected").explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_one_language_or_none(spark, dictionaries):
     docs = documents(spark, [(1, speech("aa", 50)), (2, speech("cc", 50))])
     alone = identify_languages(docs, {"aa": dictionaries["aa"]})
