@@ -166,8 +166,10 @@ def _verified_links(
     strays = crowd.join(largest, ["hub", "component"], "left_anti")
     if strays.isEmpty():
         return links
+    # Both sides come from the same tables. Naming their columns anew lets Spark tell them apart.
+    columns = ["hub", *TILE, *_LinkRule.COLUMNS]
     left, right = (
-        side.join(evidence, "id").select("hub", *TILE, *_LinkRule.COLUMNS).groupBy("hub", *TILE)
+        side.join(evidence, "id").select(columns).toDF(*columns).groupBy("hub", *TILE)
         for side in tiles(strays, crowd, "hub", "id", weight, capacity)
     )
     across = left.cogroup(right).applyInArrow(lambda some, rest: rule.links(some, rest), _LINKS)
