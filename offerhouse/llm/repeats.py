@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerhouse.functions import computed_once
-from offerhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges, run_bounds
+from offerhouse.llm.arrays import (
+    binaries,
+    flat_bytes,
+    lists,
+    offsets_of,
+    ranges,
+    run_bounds,
+    scrambled,
+)
 from offerhouse.llm.frames import (
     ROW_KEY,
     join_findings,
@@ -85,14 +94,14 @@ def find_repeats(
     buckets = max(cores, math.ceil(size / _TEXT_BYTES_PER_BUCKET))
 
     # Rows that share an id share their anchors, which costs some work and saves a column.
-    fields = ["doc_key", "position", "print"]
-    hits = _matched(texts, partial(_runs, block), fields, buckets, _hit_blocks)
-    anchored = stored(_spans(hits, before=window - block, after=1))
+    post = _Post(buckets, keys=["doc_key"], digests=["print"])
+    hits = post.matches(texts, partial(_runs, block), _hit_blocks)
+    anchored = stored(post.spans(hits, before=window - block, after=1))
 
-    fields = [*ROW_KEY, "position", "print", "check"]
+    post = _Post(buckets, keys=ROW_KEY, digests=["print", "check"])
     around_hits = texts.join(lookup(anchored), "doc_key")
-    confirmed = _matched(around_hits, partial(_extensions, window), fields, buckets, _equal_windows)
-    return stored(_spans(confirmed, before=0, after=window))
+    confirmed = post.matches(around_hits, partial(_extensions, window), _equal_windows)
+    return stored(post.spans(confirmed, before=0, after=window))
 
 
 def _runs(block: int, batch: pa.RecordBatch) -> tuple[np.ndarray, Entries]:
@@ -143,49 +152,67 @@ def _equal_windows(entries: Entries) -> np.ndarray:
     return order[np.repeat(sizes > 1, sizes)]
 
 
-def _matched(
-    texts: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, Entries]],
-    fields: list[str],
-    buckets: int,
-    matches_in: Callable[[Entries], np.ndarray],
-) -> DataFrame:
-    """Send entries to their buckets, and list the ``positions`` that match, by row and bucket."""
-    fields, keys = ["role", *fields], [field for field in fields if field in ROW_KEY]
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, entries = entries_of(batch)
-            if len(hashes):
-                yield _parcels(hashes, entries, buckets).select(["bucket", *fields])
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = {field: bytearray() for field in fields}
-        for batch in batches:
-            for field, content in received.items():
-                content += flat_bytes(batch[field])[0].data
-        entries = {field: np.frombuffer(received[field], _ENTRY[field]) for field in fields}
-        found = np.append(matches_in(entries), np.flatnonzero(entries["role"] == _SETTLED))
-        # In the order of arrival, the entries of a row stand together.
-        found.sort()
-        bounds = run_bounds(*(entries[key][found] for key in keys))
-        rows = {key: entries[key][found[bounds[:-1]]] for key in keys}
-        yield pa.record_batch(rows | {"positions": lists(entries["position"][found], bounds)})
-
-    # The sort gives a task that is run again the same batches, and so the same parcels.
-    parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
-        send, ", ".join(["bucket int", *(f"{field} binary" for field in fields)])
-    )
-    return parcels.repartitionById(buckets, "bucket").mapInArrow(
-        receive, ", ".join([*(f"{key} long" for key in keys), "positions array<int>"])
-    )
+class _Post(NamedTuple):
+    """Carries entries to the bucket of their hash, and the matching ones on to that of their row.
 
+    A parcel is one row of a DataFrame, with all that a batch has for a bucket as packed arrays.
+    """
 
-def _parcels(hashes: np.ndarray, entries: Entries, buckets: int) -> pa.RecordBatch:
-    """A batch's entries as one row for each bucket.
+    buckets: int
+    keys: list[str]
+    digests: list[str]
+
+    def matches(
+        self,
+        texts: DataFrame,
+        entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, Entries]],
+        matching: Callable[[Entries], np.ndarray],
+    ) -> DataFrame:
+        """Parcels of the row and position of each entry that matches another."""
+        buckets, place = self.buckets, [*self.keys, "position"]
+        fields = [*place, "role", *self.digests]
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bucket, entries = _addressed(*entries_of(batch), buckets)
+                yield _packed(bucket, {field: entries[field] for field in fields})
+
+        def compare(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries = _unpacked(parcels, fields)
+            is_found = entries["role"] == _SETTLED
+            is_found[matching(entries)] = True
+            found = {field: entries[field][is_found] for field in place}
+            yield _packed(_bucket_of_row(found["doc_key"], buckets), found)
+
+        # The sort gives a task that is run again the same batches, and so the same parcels.
+        sent = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(send, _parcel_columns(fields))
+        return sent.repartitionById(buckets, "bucket").mapInArrow(compare, _parcel_columns(place))
+
+    def spans(self, matches: DataFrame, before: int, after: int) -> DataFrame:
+        """Widen each position by some words on either side, and merge what touches, by row."""
+        keys = self.keys
+
+        def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _unpacked(parcels, ["position", *keys])
+            order = np.lexsort(list(found.values()))
+            positions, *owners = (values[order] for values in found.values())
+            leaps = np.cumsum(np.diff(positions, prepend=0) > before + after)
+            spans, rows = run_bounds(leaps, *owners), run_bounds(*owners)
+            bounds = np.searchsorted(spans, rows)
+            starts = lists(np.maximum(positions[spans[:-1]] - before, 0), bounds)
+            stops = lists(positions[spans[1:] - 1] + after, bounds)
+            columns = [*(owner[rows[:-1]] for owner in owners), starts, stops]
+            yield pa.record_batch(columns, [*keys, "starts", "stops"])
+
+        columns = "".join(f"{key} long, " for key in keys) + "starts array<int>, stops array<int>"
+        return matches.repartitionById(self.buckets, "bucket").mapInArrow(merge, columns)
+
+
+def _addressed(hashes: np.ndarray, entries: Entries, buckets: int) -> tuple[np.ndarray, Entries]:
+    """The entries that a batch sends, with the bucket of each.
 
     Of equal entries, one goes to the bucket of their hash on behalf of all. That they repeat is
-    settled, so each also goes to a bucket chosen by its row, merely to be listed.
+    settled, so each also goes to the bucket of its row, merely to be listed.
     """
     order = np.argsort(hashes)
     digests = [hashes, entries["check"]] if "check" in entries else [hashes]
@@ -194,34 +221,45 @@ def _parcels(hashes: np.ndarray, entries: Entries, buckets: int) -> pa.RecordBat
     starts, sizes = bounds[:-1][is_repeated], sizes[is_repeated]
     settled, delegates = order[ranges(starts, sizes)], order[starts]
 
-    roles, is_sent = entries.pop("role"), np.ones(len(hashes), bool)
+    roles, is_sent = entries["role"], np.ones(len(hashes), bool)
     np.maximum.at(roles, np.repeat(delegates, sizes), roles[settled])
     is_sent[settled], is_sent[delegates] = False, True
     sent, settled = np.flatnonzero(is_sent), np.sort(settled)
 
-    by_hash = (hashes[sent] >> np.uint64(32)).view(np.int64) * buckets >> 32
-    bucket = np.append(by_hash, entries["doc_key"][settled] % buckets)
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket, chosen = bucket[order], np.append(sent, settled)[order]
-    columns = {field: values[chosen] for field, values in entries.items()}
-    columns["print"] = hashes.astype(np.uint32)[chosen]
-    columns["role"] = np.append(roles[sent], np.full(len(settled), _SETTLED, np.uint8))[order]
-    bounds = run_bounds(bucket)
-    packed = {field: binaries(values, bounds) for field, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int32)} | packed)
-
-
-def _spans(found: DataFrame, before: int, after: int) -> DataFrame:
-    """Widen each position by some words on either side, and merge what touches, for each row."""
-    keys, gap = [key for key in ROW_KEY if key in found.columns], before + after
-    rows = found.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("p"))
-    firsts = f"filter(p, (at, i) -> coalesce(at - get(p, i - 1) > {gap}, true))"
-    lasts = f"filter(p, (at, i) -> coalesce(get(p, i + 1) - at > {gap}, true))"
-    return rows.selectExpr(
-        *keys,
-        f"transform({firsts}, at -> greatest(at - {before}, 0)) AS starts",
-        f"transform({lasts}, at -> at + {after}) AS stops",
-    )
+    chosen = np.append(sent, settled)
+    addressed = {field: values[chosen] for field, values in entries.items()}
+    addressed["print"] = hashes.astype(np.uint32)[chosen]
+    addressed["role"][len(sent) :] = _SETTLED
+    by_row = _bucket_of_row(entries["doc_key"][settled], buckets)
+    return np.append(_bucket_of(hashes[sent], buckets), by_row), addressed
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    scaled = (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
+    return scaled.astype(np.min_scalar_type(buckets))
+
+
+def _bucket_of_row(doc_keys: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of(scrambled(doc_keys.view(np.uint64)), buckets)
+
+
+def _parcel_columns(fields: list[str]) -> str:
+    return ", ".join(["bucket int", *(f"{field} binary" for field in fields)])
+
+
+def _packed(bucket: np.ndarray, entries: Entries) -> pa.RecordBatch:
+    order = np.argsort(bucket, kind="stable")
+    bounds = run_bounds(bucket[order])
+    packed = {field: binaries(values[order], bounds) for field, values in entries.items()}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32)} | packed)
+
+
+def _unpacked(parcels: Iterator[pa.RecordBatch], fields: list[str]) -> Entries:
+    received = {field: bytearray() for field in fields}
+    for batch in parcels:
+        for field, content in received.items():
+            content += flat_bytes(batch[field])[0].data
+    return {field: np.frombuffer(content, _ENTRY[field]) for field, content in received.items()}
 
 
 def _flat_spans(starts: pa.Array, stops: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
