@@ -141,7 +141,10 @@ class _Search:
         self._k, self._dimension, self._capacity = k, dimension, capacity
 
     def by_brute_force(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        one_bucket = {"shard": F.lit(0), "buckets": F.array(F.lit(0).cast("long"))}
+        """Every block of queries against every block of candidates."""
+        # With a literal key, Spark would look up the numbers of blocks by a nested loop.
+        zero = F.pmod("id", F.lit(1))
+        one_bucket = {"shard": zero, "buckets": F.array(zero)}
         return self.in_buckets(queries.withColumns(one_bucket), candidates.withColumns(one_bucket))
 
     def in_buckets(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -195,9 +198,13 @@ class _Best:
         if len(queries) * len(rows) > _SCORES_AT_ONCE:
             rows = self._without_surplus_copies(rows)
         vectors, step = self._rows[rows].T, _SCORES_AT_ONCE // len(rows) + 1
+        one_per_id = run_bounds(self._ids[rows])[:-1]
         for start in range(0, len(queries), step):
             some = queries[start : start + step]
             scores = self._queries[some] @ vectors
+            # Of any k + 1 ids, at least k are not the query's own.
+            if (place := len(one_per_id) - self._k - 1) >= 0:
+                self._raise_floors(some, np.partition(scores[:, one_per_id], place)[:, place])
             passed = np.nonzero(scores >= self._floors[some, np.newaxis])
             self._held.append((some[passed[0]], rows[passed[1]], scores[passed]))
             self._unranked += len(passed[0])
@@ -216,13 +223,17 @@ class _Best:
         kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
         order = np.argsort(kinds, kind="stable")
         order = order[run_bounds(kinds[order], self._ids[rows[order]])[:-1]]
-        return rows[order[rank_in_run(kinds[order]) <= self._k]]
+        return np.sort(rows[order[rank_in_run(kinds[order]) <= self._k]])
+
+    def _raise_floors(self, queries: np.ndarray, scores: np.ndarray) -> None:
+        """Note that each query has ``k`` rows that are at least this good."""
+        self._floors[queries] = np.maximum(self._floors[queries], scores - self._rounding[queries])
 
     def _rank(self) -> None:
         queries, rows, scores = map(np.concatenate, zip(*self._held))
         top = self._top(queries, rows, scores)
         last = top[rank_in_run(queries[top]) == self._k - 1]
-        self._floors[queries[last]] = scores[last] - self._rounding[queries[last]]
+        self._raise_floors(queries[last], scores[last])
         close = np.flatnonzero(scores >= self._floors[queries])
         queries, rows, scores = queries[close], rows[close], scores[close]
         for start in range(0, len(close), _PAIRS_RESCORED_AT_ONCE):
