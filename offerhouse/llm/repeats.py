@@ -43,7 +43,7 @@ from offerhouse.llm.frames import (
 )
 from offerhouse.llm.words import EXACT, Words
 
-_TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
+TEXT_BYTES_PER_TASK = 12 * 1024 * 1024
 _MARKS = 2**22
 
 # An entry probes the index, is in the index too, or is already known to repeat.
@@ -61,7 +61,12 @@ Entries = dict[str, np.ndarray]
 
 
 def remove_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 35
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 35,
+    text_bytes_per_task: int = TEXT_BYTES_PER_TASK,
 ) -> DataFrame:
     """Cut out every word of every window that also occurs elsewhere, in any row or the same one.
 
@@ -72,8 +77,12 @@ def remove_repeats(
     Texts of any length are searched whole. A null text stays null, and like an empty one has no
     words. Ids may be null or repeated. Repeated rows are repeats like any other, so they lose all
     their words unless they are shorter than a window. An empty table stays empty.
+
+    There is a bucket for every ``text_bytes_per_task`` of the corpus, and its task needs about ten
+    times that memory. Larger executors should be given more; the result is the same.
     """
-    repeats = find_repeats(docs, id_col=id_col, text_col=text_col, window=window)
+    columns = {"id_col": id_col, "text_col": text_col}
+    repeats = find_repeats(docs, **columns, window=window, text_bytes_per_task=text_bytes_per_task)
     joined, name = join_findings(docs, repeats, id_col, text_col, "left")
     found = F.col(name)
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
@@ -85,13 +94,18 @@ def remove_repeats(
 
 
 def find_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 35
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 35,
+    text_bytes_per_task: int = TEXT_BYTES_PER_TASK,
 ) -> DataFrame:
-    """The row key of each text with repeats, and the ``starts`` and ``stops`` of those, in words."""
+    """The row key of each text with repeats, and their ``starts`` and ``stops`` in words."""
     texts, block = keyed_texts(docs, id_col, text_col), (window + 1) // 2
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    buckets = max(cores, math.ceil(size / text_bytes_per_task))
 
     # Rows that share an id share their anchors, which costs some work and saves a column.
     post = _Post(buckets, keys=["doc_key"], digests=["print"])
@@ -280,9 +294,8 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
 
     stretches = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    lost_bytes, lost_words = (
-        np.bincount(rows, lost, len(texts)).astype(np.int64) for lost in (ends - begins, stops - starts)
-    )
+    lost_bytes = np.bincount(rows, ends - begins, len(texts)).astype(np.int64)
+    lost_words = np.bincount(rows, stops - starts, len(texts)).astype(np.int64)
     rest = binaries(kept, offsets - offsets_of(lost_bytes)).view(pa.string())
     return pa.StructArray.from_arrays(
         [rest, words.counts, lost_words], ["text", "n_words", "n_removed"]
