@@ -8,6 +8,7 @@ almost as well, the text is rejected: it is too short, mixed, or in a language t
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ MODEL_LIMIT_BYTES = 32 * 1024 * 1024
 
 # A long text soon serves as its own dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 256
-# Digits, ASCII marks and white space say nothing about a language. Each run of them is one space.
+# The compressor seeks no match near the end of its input, and gives up on one that barely shrinks.
+_PADDING = b"0" * 32
+# Digits, ASCII marks and white space say nothing about a language, so each run of them becomes one
+# gap. Between its gaps even a short word is long enough to match, and a stray syllable is not.
+_GAP, _LEAST_MATCH_BYTES = "  ", 7
 _WORD = r"[a-z\P{ASCII}]{1,24}"
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -69,13 +74,13 @@ def learn_dictionaries(
         sample.select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .withColumn("filled", F.sum(F.octet_length("word") + 1).over(best_first))
+        .withColumn("filled", F.sum(F.octet_length("word") + len(_GAP)).over(best_first))
         .where(F.col("filled") <= dictionary_bytes)
     )
     best_last = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)
-    contents = chosen.groupBy("lang").agg(F.array_join(best_last["word"], " ")).collect()
+    contents = chosen.groupBy("lang").agg(F.array_join(best_last["word"], _GAP)).collect()
     contents.sort(key=lambda row: (-dict(sizes)[row.lang], row.lang))
-    return {lang: f"{content} ".encode() for lang, content in contents}
+    return {lang: f"{content}{_GAP}".encode() for lang, content in contents}
 
 
 def identify_languages(
@@ -129,7 +134,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_FAST,
         target_length=1,
-        min_match=5,
+        min_match=_LEAST_MATCH_BYTES,
         hash_log=17,
         window_log=(len(content) + 1024).bit_length(),
         write_content_size=False,
@@ -147,11 +152,11 @@ def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompresso
     is_surplus[offsets[:-1]] = False
     offsets = offsets - np.searchsorted(np.flatnonzero(is_surplus), offsets)
     letters, owners, pieces = data[~is_surplus].tobytes(), [], []
-    for row, (start, stop) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
-        for at in range(start, stop, _PIECE_BYTES):
+    for row, (start, stop) in enumerate(pairwise(offsets.tolist())):
+        words = letters[start:stop].replace(b" ", _GAP.encode())
+        for at in range(0, len(words), _PIECE_BYTES):
             owners.append(row)
-            # The compressor seeks no match in the last eight bytes, so those are padding.
-            pieces.append(letters[at : min(at + _PIECE_BYTES, stop)] + b"01234567")
+            pieces.append(words[at : at + _PIECE_BYTES] + _PADDING)
     sizes = np.zeros((len(texts), len(compressors)))
     for column, compressor in zip(sizes.T, compressors):
         np.add.at(column, owners, [len(compressor.compress(piece)) for piece in pieces])
