@@ -121,14 +121,14 @@ def uniform_draw(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
-def part_counts(rows: DataFrame, key: str, weight: Column, capacity: int) -> DataFrame:
+def part_counts(rows: DataFrame, key: str, weight: Column | str, capacity: int) -> DataFrame:
     """The number of ``parts`` to cut each key's rows into, so one weighs about ``capacity``."""
     parts = F.least(F.ceil(F.sum(weight) / capacity), F.count("*"))
     return rows.groupBy(key).agg(parts.cast("int").alias("parts"))
 
 
 def tiles(
-    left: DataFrame, right: DataFrame, key: str, member: str, weight: Column, capacity: int
+    left: DataFrame, right: DataFrame, key: str, member: str, weight: Column | str, capacity: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add the ``TILE`` columns to both sides, so that no key is too large for one task.
 

@@ -6,8 +6,10 @@
 3. A task settles a neighbourhood, or one part of a crowded one. For members that share a bucket and
    are not yet connected, it estimates the similarity from the sketches, and verifies the likely
    ones on their full sets. It emits only links that connect something new.
-4. In a crowded neighbourhood, members outside its largest component then meet all parts, tile by
-   tile. So nothing is capped, and a huge group of near copies costs no more than its size.
+4. If a crowded neighbourhood is still divided, its members that share too few shingles with other
+   components to link to any are set aside. Of the rest, those outside the largest component meet
+   all parts, tile by tile. So nothing is capped, and neither a huge group of near copies nor a
+   passage that very many documents share costs more than its size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerhouse.llm.arrays import binaries, flat_bytes, lists
+from offerhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of
 from offerhouse.llm.frames import (
     ROW_KEY,
     TILE,
@@ -145,35 +147,63 @@ def _evidence(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> Data
 def _verified_links(
     members: DataFrame, evidence: DataFrame, rule: _LinkRule, capacity: int
 ) -> DataFrame:
-    weight = F.col("weight")
-    crowded = lookup(stored(part_counts(members, "hub", weight, capacity).where("parts > 1")))
-    # Every part has the hub, through which the parts of one large group connect.
+    crowded = lookup(stored(part_counts(members, "hub", "weight", capacity).where("parts > 1")))
+    links = stored(_links_within_parts(members.join(crowded, "hub", "left"), evidence, rule))
+    if crowded.isEmpty():
+        return links
+
+    crowds = stored(_with_components(members.join(crowded, "hub", "left_semi"), links))
+    is_divided = (F.min("component") != F.max("component")).alias("is_divided")
+    divided = stored(crowds.groupBy("hub").agg(is_divided).where("is_divided"))
+    if divided.isEmpty():
+        return links
+    contenders = _contenders(crowds.join(lookup(divided), "hub", "left_semi"), evidence, rule)
+    return links.unionByName(_links_across_parts(contenders, evidence, rule, capacity))
+
+
+def _links_within_parts(members: DataFrame, evidence: DataFrame, rule: _LinkRule) -> DataFrame:
+    """Every part has the hub, through which the parts of one large group connect."""
     parts = F.coalesce("parts", F.lit(1))
     own_part = F.array(F.pmod(F.xxhash64("hub", "id"), parts).cast("int"))
     in_parts = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), parts - 1))
-    placed = members.join(crowded, "hub", "left").select(
-        "hub", "id", "bands", F.explode(in_parts.otherwise(own_part)).alias("part")
-    )
-    within = placed.join(evidence, "id").withColumnRenamed("id", "component").groupBy("hub", "part")
-    links = stored(within.applyInArrow(lambda part: rule.links(part), _LINKS))
-    if crowded.isEmpty():
-        return links
+    part = F.explode(in_parts.otherwise(own_part)).alias("part")
+    placed = members.select("hub", "id", "bands", part).join(evidence, "id")
+    grouped = placed.withColumnRenamed("id", "component").groupBy("hub", "part")
+    return grouped.applyInArrow(lambda rows: rule.links(rows), _LINKS)
+
+
+def _contenders(crowds: DataFrame, evidence: DataFrame, rule: _LinkRule) -> DataFrame:
+    """The members that could still link: the threshold's share of their shingles, at least, also
+    occurs in other components."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = ShingleSets(texts, rule.shingle_words)
+        return lists(sets.hashes.view(np.int64), offsets_of(sets.sizes))
 
-    crowd = stored(_with_components(members.join(crowded, "hub", "left_semi"), links))
-    sizes = crowd.groupBy("hub", "component").count()
+    labelled = evidence.join(lookup(stored(crowds.select("id", "component").distinct())), "id")
+    held = labelled.withColumn("shingle", F.explode(shingles("text")))
+    contested = _shared_by_several(held.selectExpr("component AS id", "shingle"), "shingle")
+    counts = held.join(lookup(contested), "shingle", "semi").groupBy("id", "n_shingles").count()
+    share, whole = rule.threshold.as_integer_ratio()
+    able = counts.where(whole * F.col("count") >= share * F.col("n_shingles")).select("id")
+    return crowds.join(lookup(stored(able)), "id", "left_semi")
+
+
+def _links_across_parts(
+    crowds: DataFrame, evidence: DataFrame, rule: _LinkRule, capacity: int
+) -> DataFrame:
+    sizes = crowds.groupBy("hub", "component").count()
     largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "component")).alias("largest"))
     largest = lookup(stored(largest.select("hub", "largest.component")))
-    strays = crowd.join(largest, ["hub", "component"], "left_anti")
-    if strays.isEmpty():
-        return links
+    strays = crowds.join(largest, ["hub", "component"], "left_anti")
     # Both sides come from the same tables. Naming their columns anew lets Spark tell them apart.
     columns = ["hub", *TILE, *_LinkRule.COLUMNS]
     left, right = (
         side.join(evidence, "id").select(columns).toDF(*columns).groupBy("hub", *TILE)
-        for side in tiles(strays, crowd, "hub", "id", weight, capacity)
+        for side in tiles(strays, crowds, "hub", "id", "weight", capacity)
     )
-    across = left.cogroup(right).applyInArrow(lambda some, rest: rule.links(some, rest), _LINKS)
-    return links.unionByName(across)
+    return left.cogroup(right).applyInArrow(lambda some, rest: rule.links(some, rest), _LINKS)
 
 
 @dataclass(frozen=True)
@@ -185,7 +215,8 @@ class _LinkRule:
 
     def links(self, members: pa.Table, others: pa.Table | None = None) -> pa.Table:
         """Enough links to connect what is similar among the members, or between them and others."""
-        rows = members if others is None else pa.concat_tables([members, others.cast(members.schema)])
+        sides = [members] if others is None else [members, others.cast(members.schema)]
+        rows = pa.concat_tables(sides)
         components, bands, sizes = (rows[name].to_numpy().copy() for name in self.COLUMNS[:3])
         registers = flat_bytes(rows["registers"].combine_chunks())[0].view(np.uint16)
         registers, bits, links = registers.reshape(-1, BUCKETS), None, []

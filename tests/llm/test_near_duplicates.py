@@ -68,6 +68,22 @@ def test_borderline_groups_chains_and_odd_rows(spark, monkeypatch, is_cramped):
     assert_rows(groups.drop(*frames.ROW_KEY), by_brute_force(docs, 85))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_paired_off(spark, monkeypatch):
+    random, paired = Random(8), set()
+    passage = prose(random, 80)
+    texts = [passage + prose(random, 20) for _ in range(300)]
+    docs = list(enumerate(map(" ".join, [*texts, texts[250][:-1], passage, passage + ["end"]])))
+
+    def recording(strays, crowds, *details):
+        paired.update(row.id for row in crowds.collect())
+        return frames.tiles(strays, crowds, *details)
+
+    monkeypatch.setattr(near_duplicates, "tiles", recording)
+    groups = near_duplicate_groups(documents(spark, docs), threshold=0.85, shingles_per_task=4000)
+    assert_rows(groups.drop(*frames.ROW_KEY), by_brute_force(docs, 85))
+    assert {301, 302} <= paired <= {250, 300, 301, 302}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = [(2, "a b"), (1, "A  b"), (None, "a b"), (3, ""), (4, "")]
     given = with_clashes(documents(spark, docs))
