@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
 MODEL_DESCRIPTIONS = {
     "staged_offers": "The latest version of each offer, flattened and with parsed times.",
@@ -88,9 +88,8 @@ COLUMN_DESCRIPTIONS = {
 
 def with_comments(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     """The same rows with column comments, which ``DESCRIBE`` shows and Parquet files keep."""
-
-    def commented(field: StructField) -> StructField:
-        metadata = {"comment": comments[field.name]} if field.name in comments else {}
-        return StructField(field.name, field.dataType, field.nullable, metadata)
-
-    return rows.to(StructType(list(map(commented, rows.schema))))
+    columns = [
+        F.col(name).alias(name, metadata={"comment": comments[name]}) if name in comments else name
+        for name in rows.columns
+    ]
+    return rows.select(columns)
