@@ -7,15 +7,22 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerhouse.functions import ColumnOrName, column
-
-_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)?"
-_USUAL_FORM = rf"^\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?{_ZONE})?\z"
-# ISO-8601 also allows a time without seconds or minutes, a decimal comma, and no separators.
-_ANY_FORM = (
-    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)"
-    rf"(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}\z"
-)
+from offerhouse.functions import ColumnOrName
+
+# Text is matched behind "00", from where a missing hour, minute or second takes its zeros. The form
+# that the source uses is left as it is, since the cast allows zeros before a year.
+_ISO_8601 = r"""(?sx)
+    ^00 (?! \d{4}-\d\d-\d\d T \d\d:\d\d:\d\d (?:\.\d+)? Z\z )
+    (?:
+        (?<year>\d{4}) -? (?<month>\d\d) -? (?<day>\d\d)
+        (?: [T\x20] (?<h>\d\d)                      | (?<= ^(?<h0>00) .{8,20}) \z )
+        (?: :? (?<m>\d\d)                           | (?<= ^(?<m0>00) .{8,20}) )
+        (?: :? (?<s>\d\d) (?:[.,](?<fraction>\d+))? | (?<= ^(?<s0>00) .{8,20}) )
+        (?<zone> Z | [+-]\d\d (?::?\d\d)? )?
+        | .*
+    ) \z
+"""
+_SPELT_OUT = "${year}-${month}-${day}T${h}${h0}:${m}${m0}:${s}${s0}.${fraction}0${zone}"
 
 _CALENDAR_PARTS = {
     "day": F.dayofmonth,
@@ -40,12 +47,12 @@ def instant(moment: datetime) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """ISO-8601 text as a timestamp, null if it is anything else.
 
-    The patterns keep out what Spark's cast would guess at, such as a bare year or time of day.
+    Seconds, minutes and separators may be left out, and a fraction may follow a comma. The pattern
+    keeps out what Spark's cast would guess at, such as a bare year or time of day. It is a single
+    replacement, since more would make the code for a wide row too large for the JVM to compile.
     """
-    spelt_out = F.regexp_replace(text, _ANY_FORM, "$1-$2-$3T$4:$5:$6.$7$8")
-    filled = F.regexp_replace(spelt_out, r"(?<=[:.])(?!\d)", "00")
-    usual = F.when(F.regexp_like(text, F.lit(_USUAL_FORM)), column(text))
-    return F.try_to_timestamp(usual.when(F.regexp_like(text, F.lit(_ANY_FORM)), filled))
+    padded = F.concat(F.lit("00"), text)
+    return F.try_to_timestamp(F.regexp_replace(padded, _ISO_8601, _SPELT_OUT))
 
 
 def age(unit: str, since: ColumnOrName, as_of: datetime) -> Column:

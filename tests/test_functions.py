@@ -34,6 +34,9 @@ def test_only_iso_times_are_parsed(evaluate):
         "2025-02-11T09:00:00,5Z": at("2025-02-11 09:00:00.5"),
         "20250211T090000Z": at("2025-02-11 09:00"),
         "20250211T09-0130": at("2025-02-11 10:30"),
+        "2025-02-11": at("2025-02-11 00:00"),
+        "2025-02-11 09:00:00.123456789": at("2025-02-11 09:00:00.123456"),
+        **dict.fromkeys(["2025-02-11T09:00.5Z", "2025-02-11#00", "2025-02-11\n", "2025-02-11Z"]),
         **dict.fromkeys(["2025-02-11T25:00Z", "2025-02-11T9:00Z", "2025-02"]),
         **dict.fromkeys(["2024-02-30T09:00:00Z", "2024", "09:00:00", "now", "", None]),
     }
