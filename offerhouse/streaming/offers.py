@@ -1,7 +1,8 @@
 """Tables that follow a stream of raw offer rows, which may come late, repeated and in any order.
 
 There is no watermark: a row is never too late to count. Each batch is reduced to one row for each
-id before it is shuffled, and only the offers that it touches are written.
+id before it is shuffled, and only the offers that it touches are written. The stored tables are all
+the state there is, so executors keep nothing between batches.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from offerhouse.models.staging import (
     with_place,
 )
 from offerhouse.operators.keyed import KeyedTable, RunningTally
+from offerhouse.operators.reuse import materialize
 from offerhouse.sources.store import Draft, Store
 from offerhouse.streaming.sink import drain
 
@@ -32,25 +34,32 @@ LIVE_FIELDS = (
 )
 
 
+def _latest_with_loads(versions: DataFrame) -> DataFrame:
+    """Each offer's row of greatest rank, with the ``n_loads`` of all its rows."""
+    latest = F.max_by(F.struct(*LIVE_FIELDS, VERSION_RANK), VERSION_RANK).alias("latest")
+    offers = versions.groupBy(OFFER_ID).agg(latest, F.sum("n_loads").alias("n_loads"))
+    return offers.select(OFFER_ID, "latest.*", "n_loads")
+
+
 class LiveOffers(Store):
     """The latest version of each offer, and ``n_loads``: the rows seen for it."""
 
-    _table = KeyedTable("live_offers", (OFFER_ID,))
+    _table = KeyedTable("live_versions", (OFFER_ID,))
 
     def follow(self, raw_rows: DataFrame) -> None:
-        latest = (
-            ranked_versions(raw_rows.where("id IS NOT NULL"), *LIVE_FIELDS)
-            .groupBy(OFFER_ID)
-            .agg(
-                F.max_by(F.struct(*LIVE_FIELDS), VERSION_RANK).alias("latest"),
-                F.count("*").alias("n_loads"),
-            )
-            .select(OFFER_ID, "latest.*", "n_loads")
-        )
-        drain(latest, self, self._table.name, self._table.upsert, output_mode="update")
+        def merge(draft: Draft, versions: DataFrame) -> None:
+            offers = _latest_with_loads(versions.withColumn("n_loads", F.lit(1)))
+            if self._table.name in draft:
+                offers = materialize(offers)
+                known = self._table.read(draft, matching=offers.select(OFFER_ID))
+                offers = _latest_with_loads(offers.unionByName(known))
+            self._table.upsert(draft, offers)
+
+        versions = ranked_versions(raw_rows.where("id IS NOT NULL"), *LIVE_FIELDS)
+        drain(versions, self, self._table.name, merge)
 
     def current(self) -> DataFrame:
-        return self._table.read(self.snapshot())
+        return self._table.read(self.snapshot()).drop(VERSION_RANK)
 
 
 class LiveRegionCounts(Store):

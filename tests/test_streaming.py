@@ -59,6 +59,8 @@ def test_live_offers_equal_the_batch_result(spark, tmp_path, inbox, shuffled):
     loads = history.groupBy(F.col("id").alias("job_offer_id")).count()
     expected = current_offers(history, *LIVE_FIELDS).join(loads, "job_offer_id")
     assert_rows(live.current(), rows(expected))
+    progress = {folder.name for folder in tmp_path.glob("live/_streams/*/*")}
+    assert "offsets" in progress and "state" not in progress
 
 
 def test_live_region_counts_equal_the_batch_result(spark, tmp_path, inbox, shuffled):
