@@ -12,6 +12,7 @@ from offerhouse.history.table import OFFERS, History, append_offers, read_offers
 from offerhouse.operators.joins import broadcast_if_small, join_null_safe
 from offerhouse.operators.ranking import first_per_key
 from offerhouse.operators.reuse import materialize
+from offerhouse.operators.sequences import HEAVY_KEY_ROWS
 from offerhouse.sources.schemas import CREATION_DAY
 
 
@@ -19,15 +20,30 @@ def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(CREATION_DAY).agg(F.count("*").alias(name))
 
 
-def compact(history: History) -> DataFrame:
+def thin_heavy_offers(rows: DataFrame, heavy_rows: int) -> DataFrame:
+    """Drop the exact copies of the ids, null included, that have more than ``heavy_rows`` rows.
+
+    Only the id column is read to find them. Each task drops its own copies before the shuffle.
+    """
+    sizes = rows.groupBy("id").count()
+    heavy = broadcast_if_small(sizes.where(F.col("count") > heavy_rows).select("id"))
+    if heavy.isEmpty():
+        return rows
+    thinned = join_null_safe(rows, heavy, ["id"], "semi").distinct()
+    return join_null_safe(rows, heavy, ["id"], "anti").unionByName(thinned)
+
+
+def compact(history: History, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """Rewrite the history without its exact copies, and report each day's rows before and after.
 
     Every distinct row stays, so no model changes. The small files of many loads become one set.
+    Ids with over ``heavy_rows`` rows are thinned first, so that no task gets all their copies.
     """
     with history.update() as draft:
         before = read_offers(draft)
+        thinned = thin_heavy_offers(before, heavy_rows)
         # One shuffle brings copies together and lays the rows out by day, a huge day on many tasks.
-        hashed = before.withColumn("_content", F.xxhash64(F.struct("*")))
+        hashed = thinned.withColumn("_content", F.xxhash64(F.struct("*")))
         distinct = hashed.repartitionByRange(CREATION_DAY, "_content").distinct()
         draft.forget(OFFERS)
         draft.append(OFFERS, distinct.drop("_content"), CREATION_DAY, arranged=True)

@@ -4,7 +4,7 @@ import pytest
 
 from offerhouse.history.current import merge_current_offers
 from offerhouse.history.table import History
-from offerhouse.history.upkeep import backfill, compact
+from offerhouse.history.upkeep import backfill, compact, thin_heavy_offers
 from offerhouse.history.versions import field_changes, version_history
 from offerhouse.operators.sequences import HEAVY_KEY_ROWS
 from offerhouse.sources.evolution import SchemaConflict
@@ -36,7 +36,15 @@ def test_absent_fields_are_stored_as_null_and_wrong_types_are_refused(spark, his
     assert rows(history.offers(), "id", "lieuTravail.latitude") == [("a", None)]
 
 
-def test_compaction_removes_only_exact_copies(spark, history):
+def test_only_heavy_ids_lose_their_copies_ahead_of_compaction(spark):
+    heavy = [offer("a"), offer("a", intitule="edited"), offer(None)]
+    light = [offer("b")] * 3
+    thinned = thin_heavy_offers(raw_rows(spark, *heavy * 50, *light), heavy_rows=3)
+    assert rows(thinned) == rows(raw_rows(spark, *heavy, *light))
+
+
+@pytest.mark.parametrize("heavy_rows", [HEAVY_KEY_ROWS, 2])
+def test_compaction_removes_only_exact_copies(spark, history, heavy_rows):
     different = [
         offer("a"),
         offer("a", departement_recherche="2A"),
@@ -50,8 +58,8 @@ def test_compaction_removes_only_exact_copies(spark, history):
     ]
     history.append(raw_rows(spark, *different, *different[:3]))
     history.append(raw_rows(spark, *different))
-    assert_rows(compact(history), [(date(2024, 1, 2), 21, 9, 1)])
-    assert_rows(compact(history), [(date(2024, 1, 2), 9, 9, 1)])
+    assert_rows(compact(history, heavy_rows), [(date(2024, 1, 2), 21, 9, 1)])
+    assert_rows(compact(history, heavy_rows), [(date(2024, 1, 2), 9, 9, 1)])
     assert rows(history.offers().drop("date_creation")) == rows(raw_rows(spark, *different))
 
 
