@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -22,6 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from offerhouse.llm.frames import BATCH_BYTES, bound_batches, lookup, stored
 from offerhouse.llm.warc_records import format_record, gzip_member, labelled_digest, read_records
 
+# Spark's writer starts a new file by counting lines, so records are packed into lines of one size.
+_LINES_PER_ARCHIVE = 64
+
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -54,9 +57,13 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
     min_revisit_bytes: int = 0,
+    archive_bytes: int = 64 * 1024 * 1024,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write a record for each page into a new folder, one archive for each partition.
+    """Write a record for each page into a new folder, as archives of up to ``archive_bytes``.
+
+    Only records that compress to over a 64th of that size can make an archive larger. So a huge
+    partition is read back by many tasks, and through Spark's own readers.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others revisit it. Null HTML is an empty payload, and a payload of any length
@@ -79,14 +86,15 @@ def write_archives(
         .where("copies > 1")
     )
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (_page_record(date, **page) for page in batch.to_pylist())
-            yield pa.record_batch({"member": pa.array(map(_as_line, records), pa.binary())})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
+        for line in _lines(map(gzip_member, records), archive_bytes // _LINES_PER_ARCHIVE):
+            yield pa.record_batch({"line": pa.array([line], pa.binary())})
 
     marked = pages.join(lookup(stored(repeated)), "content", "left").drop("content", "copies")
-    lines = marked.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
+    lines = marked.mapInArrow(pack, "line binary").select(F.col("line").cast("string"))
+    writer = lines.write.option("maxRecordsPerFile", _LINES_PER_ARCHIVE)
+    writer.text(folder, compression="none", lineSep="\0")
 
 
 def _page_record(
@@ -112,14 +120,25 @@ def _page_record(
     return format_record(headers, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
-def _as_line(record: bytes) -> bytes:
-    """A record's gzip member without its final zero, which the writer puts back as the line end.
+def _lines(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Whole gzip members joined into lines of up to ``size`` bytes. A larger one stands alone."""
+    joined = bytearray()
+    for member in members:
+        if joined and len(joined) + len(member) > size:
+            yield _as_line(joined)
+            joined.clear()
+        joined += member
+    if joined:
+        yield _as_line(joined)
+
+
+def _as_line(members: bytearray) -> bytes:
+    """Gzip members without their final zero, which the writer puts back as the line end.
 
-    That byte is the top of the record's length. From 16 MiB on it may not be zero; an empty member,
-    which readers pass over, then follows.
+    That byte is the top of the last record's length. From 16 MiB on it may not be zero; an empty
+    member, which readers pass over, then follows.
     """
-    member = gzip_member(record)
-    return (member + gzip_member(b"") if member[-1] else member)[:-1]
+    return bytes(members + gzip_member(b"") if members[-1] else members)[:-1]
 
 
 def read_archives(

@@ -71,6 +71,18 @@ def test_payloads_under_the_least_size_are_all_responses(spark, tmp_path):
     assert rows(revisits, "page_id", "payload_digest") == [(2, labelled_digest(b"abc"))]
 
 
+def test_a_large_partition_is_cut_into_archives_of_bounded_size(spark, tmp_path):
+    htmls = [Random(n).randbytes(1 + n % 300).hex() + str(n) for n in range(1500)]
+    given = pages(spark, *((n, "u", html) for n, html in enumerate(htmls))).coalesce(1)
+    write_archives(given, str(tmp_path / "out"), archive_bytes=200_000)
+    sizes = [part.stat().st_size for part in tmp_path.glob("out/part-*")]
+    assert len(sizes) > 3 and 150_000 < max(sizes) <= 200_000
+    assert_rows(
+        read_archives(spark, str(tmp_path / "out")).select("page_id", "payload", "problem"),
+        [(n, html.encode(), None) for n, html in enumerate(htmls)],
+    )
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark), str(tmp_path / "out"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "out"))).isEmpty()
