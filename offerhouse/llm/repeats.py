@@ -9,6 +9,7 @@ a million documents costs a million entries.
 
 The index is partitioned by hash into buckets of a fixed size. Entries travel to their bucket as
 packed arrays, and a run that repeats within a batch is sent only once, so no passage is a hot key.
+Nor is an id: findings return by id and text together, and a batch sends a repeated row only twice.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ _MARKS = 2**22
 _PROBE, _INDEXED, _SETTLED = range(3)
 _ENTRY = {
     "role": np.uint8,
+    "row_hash": np.int64,
     "doc_key": np.int64,
     "text_key": np.int64,
     "position": np.int32,
@@ -107,13 +109,14 @@ def find_repeats(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(size / text_bytes_per_task))
 
-    # Rows that share an id share their anchors, which costs some work and saves a column.
-    post = _Post(buckets, keys=["doc_key"], digests=["print"])
+    # One column stands for the row key. Rows that collide in it merely share their anchors.
+    texts = texts.withColumn("row_hash", F.xxhash64(*ROW_KEY))
+    post = _Post(buckets, keys=["row_hash"], digests=["print"])
     hits = post.matches(texts, partial(_runs, block), _hit_blocks)
     anchored = stored(post.spans(hits, before=window - block, after=1))
 
     post = _Post(buckets, keys=ROW_KEY, digests=["print", "check"])
-    around_hits = texts.join(lookup(anchored), "doc_key")
+    around_hits = texts.join(lookup(anchored), "row_hash")
     confirmed = post.matches(around_hits, partial(_extensions, window), _equal_windows)
     return stored(post.spans(confirmed, before=0, after=window))
 
@@ -122,7 +125,7 @@ def _runs(block: int, batch: pa.RecordBatch) -> tuple[np.ndarray, Entries]:
     """The hash and entry of every run of ``block`` words. The aligned ones are indexed."""
     words = Words(batch["text"], EXACT)
     first = words.window_starts(block)
-    entries = _located(batch, words, first, ["doc_key"])
+    entries = _located(batch, words, first, ["row_hash"])
     entries["role"] = (entries["position"] % block == 0).view(np.uint8) * _INDEXED
     return words.rolling()(first, block), entries
 
@@ -183,12 +186,12 @@ class _Post(NamedTuple):
         matching: Callable[[Entries], np.ndarray],
     ) -> DataFrame:
         """Parcels of the row and position of each entry that matches another."""
-        buckets, place = self.buckets, [*self.keys, "position"]
+        buckets, keys, place = self.buckets, self.keys, [*self.keys, "position"]
         fields = [*place, "role", *self.digests]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bucket, entries = _addressed(*entries_of(batch), buckets)
+                bucket, entries = _addressed(*entries_of(_at_most_twice(batch)), keys, buckets)
                 yield _packed(bucket, {field: entries[field] for field in fields})
 
         def compare(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +199,7 @@ class _Post(NamedTuple):
             is_found = entries["role"] == _SETTLED
             is_found[matching(entries)] = True
             found = {field: entries[field][is_found] for field in place}
-            yield _packed(_bucket_of_row(found["doc_key"], buckets), found)
+            yield _packed(_bucket_of_row([found[key] for key in keys], buckets), found)
 
         # The sort gives a task that is run again the same batches, and so the same parcels.
         sent = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(send, _parcel_columns(fields))
@@ -222,7 +225,17 @@ class _Post(NamedTuple):
         return matches.repartitionById(self.buckets, "bucket").mapInArrow(merge, columns)
 
 
-def _addressed(hashes: np.ndarray, entries: Entries, buckets: int) -> tuple[np.ndarray, Entries]:
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Two of each row of a sorted batch: they show that it repeats, and all copies share a key."""
+    keys = np.column_stack([batch[key].to_numpy() for key in ROW_KEY])
+    is_needed = np.ones(len(keys), bool)
+    is_needed[2:] = (keys[2:] != keys[:-2]).any(axis=1)
+    return batch if is_needed.all() else batch.filter(is_needed)
+
+
+def _addressed(
+    hashes: np.ndarray, entries: Entries, keys: list[str], buckets: int
+) -> tuple[np.ndarray, Entries]:
     """The entries that a batch sends, with the bucket of each.
 
     Of equal entries, one goes to the bucket of their hash on behalf of all. That they repeat is
@@ -244,7 +257,7 @@ def _addressed(hashes: np.ndarray, entries: Entries, buckets: int) -> tuple[np.n
     addressed = {field: values[chosen] for field, values in entries.items()}
     addressed["print"] = hashes.astype(np.uint32)[chosen]
     addressed["role"][len(sent) :] = _SETTLED
-    by_row = _bucket_of_row(entries["doc_key"][settled], buckets)
+    by_row = _bucket_of_row([entries[key][settled] for key in keys], buckets)
     return np.append(_bucket_of(hashes[sent], buckets), by_row), addressed
 
 
@@ -253,8 +266,8 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return scaled.astype(np.min_scalar_type(buckets))
 
 
-def _bucket_of_row(doc_keys: np.ndarray, buckets: int) -> np.ndarray:
-    return _bucket_of(scrambled(doc_keys.view(np.uint64)), buckets)
+def _bucket_of_row(keys: list[np.ndarray], buckets: int) -> np.ndarray:
+    return _bucket_of(scrambled(np.bitwise_xor.reduce(keys).view(np.uint64)), buckets)
 
 
 def _parcel_columns(fields: list[str]) -> str:

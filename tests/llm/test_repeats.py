@@ -3,8 +3,9 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from offerhouse.llm import frames
+from offerhouse.llm import frames, repeats
 from offerhouse.llm.repeats import remove_repeats
 from tests.comparing import assert_rows, in_order, rows
 from tests.llm.texts import documents, prose, with_clashes, with_odd_rows
@@ -46,6 +47,26 @@ def test_exactly_the_words_of_repeated_windows_go(spark, monkeypatch, window, br
     )
 
 
+def test_neither_a_shared_id_nor_a_repeated_row_fills_one_bucket(spark, monkeypatch):
+    random, spans, largest_shares = Random(0), repeats._Post.spans, []
+
+    def measuring(post, matches, **widening):
+        loads = dict(matches.groupBy("bucket").agg(F.sum(F.length("position"))).collect())
+        largest_shares.append(max(loads.values()) / sum(loads.values()))
+        return spans(post, matches, **widening)
+
+    monkeypatch.setattr(repeats._Post, "spans", measuring)
+    common = prose(random, 60)
+    docs = [(7, " ".join(prose(random, 20) + common)) for _ in range(400)]
+    docs += [(None, " ".join(prose(random, 60))), (8, "too short to repeat")] * 2000
+    cut = remove_repeats(documents(spark, docs), text_bytes_per_task=100_000)
+    found = rows(cut, "doc_id", "n_words", "n_removed", "text")
+    assert in_order((*row[:3], words_of(row[3])) for row in found) == in_order(
+        by_brute_force(docs, 35)
+    )
+    assert len(largest_shares) == 2 and max(largest_shares) < 1 / 3
+
+
 def test_what_stays_keeps_its_spacing_and_its_columns(spark):
     docs = [
         (1, " é\n\nx a b c\ty  z\n"),
