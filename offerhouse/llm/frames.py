@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from offerhouse.functions import computed_once
 from offerhouse.operators.reuse import materialize
 from offerhouse.session import set_default
+from offerhouse.sources.files import HadoopPath
 
 BATCH_BYTES = 4 * 1024 * 1024
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROW_KEY = ["doc_key", "text_key"]
 TILE = ["left_part", "right_part"]
 
+_FILES_TO_WEIGH = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -93,8 +97,12 @@ def stored(rows: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame) -> DataFrame:
     """Measure stored rows, and mark them for broadcast if they are within the limit.
 
-    Beyond it they are shuffled, and adaptive execution splits the hot keys of the join.
+    Beyond it they are shuffled, and adaptive execution splits the hot keys of the join. A table
+    whose first few files already exceed the limit is not read to be measured.
     """
+    files = (HadoopPath(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    if sum(file.size() for file in islice(files, _FILES_TO_WEIGH)) > BROADCAST_LIMIT_BYTES:
+        return rows
     size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*))) + 32), 0)").first()[0]
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
