@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 
 
+def releasing_buffers(work: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """After each call, give back the memory that Arrow has freed. A reused worker would keep it."""
+
+    @wraps(work)
+    def work_and_release(*args: object) -> pa.Array:
+        result = work(*args)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return work_and_release
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive parts starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

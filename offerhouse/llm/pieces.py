@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby, islice
 
 import ahocorasick
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from offerhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of
+from offerhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of, releasing_buffers
 from offerhouse.llm.frames import bound_batches, once_per_worker, whole_text
 from offerhouse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, parse_model
 from offerhouse.llm.tables import read_tokenizer_file
@@ -110,9 +110,11 @@ class Encoder:
         inner = np.frombuffer(b"\xff".join(map(str.encode, self._ids)), np.uint8)
         self._is_cut = np.ones((256, 256), bool)
         self._is_cut[inner[:-1], inner[1:]] = self._is_cut[:, 0x80:0xC0] = False
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        # Caching a method would form a cycle, and keep a dropped encoder in the worker's memory.
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_survives_merging, self._scores))
         self._known: dict[str, bytes] = {}
 
+    @releasing_buffers
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each distinct word of the batch is encoded once."""
         texts = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
@@ -165,19 +167,20 @@ class Encoder:
                     continue
             piece = shorter(piece)
 
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best score first, gives these two back."""
-        parts, score = list(left + right), self._scores.get
-        gains = [score(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
-        while gains and (best := max(gains)) > _NO_MERGE:
-            at = gains.index(best)
-            parts[at] += parts.pop(at + 1)
-            del gains[at]
-            if at > 0:
-                gains[at - 1] = score(parts[at - 1] + parts[at], _NO_MERGE)
-            if at < len(gains):
-                gains[at] = score(parts[at] + parts[at + 1], _NO_MERGE)
-        return parts == ([left, right] if left else [right])
+
+def _survives_merging(scores: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best score first, gives these two back."""
+    parts, score = list(left + right), scores.get
+    gains = [score(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
+    while gains and (best := max(gains)) > _NO_MERGE:
+        at = gains.index(best)
+        parts[at] += parts.pop(at + 1)
+        del gains[at]
+        if at > 0:
+            gains[at - 1] = score(parts[at - 1] + parts[at], _NO_MERGE)
+        if at < len(gains):
+            gains[at] = score(parts[at] + parts[at + 1], _NO_MERGE)
+    return parts == ([left, right] if left else [right])
 
 
 class Decoder:
@@ -199,6 +202,7 @@ class Decoder:
         # The second half holds each piece as it reads at the start of a text.
         self._surfaces = pa.array(surfaces + openers, pa.large_binary())
 
+    @releasing_buffers
     def decode_all(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = id_lists.flatten(), offsets_of(id_lists.value_lengths().to_numpy())
         if ids.null_count:

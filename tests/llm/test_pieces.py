@@ -1,3 +1,4 @@
+import weakref
 from pathlib import Path
 from random import Random
 
@@ -66,6 +67,14 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample_export):
     )
 
 
+def test_a_dropped_encoder_is_freed_at_once():
+    encoder = Encoder(MODEL)
+    encoder.encode_all(pa.array(["a few words to remember"]))
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None
+
+
 def test_a_model_of_another_kind_is_refused():
     # A second trainer section, made up for the test, sets the model type to unigram.
     with pytest.raises(ValueError, match="merge type"):
