@@ -9,9 +9,13 @@ from offerhouse.ingest.drift import raw_offers
 from offerhouse.ingest.pages import REJECTED_PAGES, in_departments, rejected_pages, validated_once
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.store import Draft
-from offerhouse.streaming.sink import drain
+from offerhouse.streaming.arrivals import arrival_stream
+from offerhouse.streaming.sink import drain, has_progress
 
-PAGES_PER_BATCH = 5000
+# Most pages are a few kilobytes, and each commit costs several jobs and a file for each day.
+PAGES_PER_BATCH = 250_000
+
+_BY_FILE_SOURCE, _BY_ARRIVALS = "pages", "arrivals"
 
 
 def ingest_pages(
@@ -23,6 +27,10 @@ def ingest_pages(
 
     Repeats and late pages are all appended; staging resolves them. A history should be fed either
     by this stream or by the batch loader, since neither knows what the other has loaded.
+
+    The executors list the pages, and those seen so far are a stored table. Spark's file source,
+    which holds all their names in memory, is used where the executors cannot list the folder, and
+    for a history whose progress it already keeps.
     """
     departments = landing.departments()
 
@@ -31,5 +39,11 @@ def ingest_pages(
             append_offers(draft, raw_offers(validated, stored_schema(draft)))
             draft.append(REJECTED_PAGES, rejected_pages(validated).hint("rebalance"))
 
-    if landing.has_pages():
-        drain(landing.page_stream(pages_per_batch), history, "pages", append)
+    if not landing.has_pages():
+        return
+    by_arrivals = landing.is_listed_by_tasks() or has_progress(history, _BY_ARRIVALS)
+    if by_arrivals and not has_progress(history, _BY_FILE_SOURCE):
+        files = arrival_stream(landing.page_files(), f"{history.root}/arrivals", pages_per_batch)
+        drain(landing.pages_in(files), history, _BY_ARRIVALS, append)
+    else:
+        drain(landing.page_stream(pages_per_batch), history, _BY_FILE_SOURCE, append)

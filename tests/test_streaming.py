@@ -118,6 +118,47 @@ def test_a_field_that_changes_shape_stops_no_batch(spark, tmp_path, pages_per_ba
     assert history.snapshot().commit_no == commits
 
 
+def test_the_progress_of_a_page_stream_does_not_grow_with_its_pages(spark, tmp_path):
+    fetcher, history = Fetcher(tmp_path / "landing zone"), History(spark, tmp_path / "history")
+    for run in range(60):
+        fetcher.page(run, "01", body(offer(str(run))))
+    ingest_pages(Landing(spark, fetcher.folder), history)
+    assert history.offers().select("id").distinct().count() == history.offers().count() == 60
+    (log,) = tmp_path.glob("history/_streams/*/sources/0/[0-9]*")
+    assert log.read_text().count('"path"') == 1
+
+
+@pytest.mark.parametrize("store", ["arrivals", "history"])
+def test_pages_are_ingested_once_after_a_crash(spark, tmp_path, monkeypatch, store):
+    fetcher, history = Fetcher(tmp_path / "landing"), History(spark, tmp_path / "history")
+    commit = Journal.write
+
+    def crash(journal, number, entry):
+        if str(journal.folder).endswith(f"/{store}/_commits"):
+            raise OSError("crash made up for the test")
+        commit(journal, number, entry)
+
+    fetcher.page(1, "01", body(offer("a")))
+    with monkeypatch.context() as patched:
+        patched.setattr(Journal, "write", crash)
+        with pytest.raises((OSError, StreamingQueryException), match="made up"):
+            ingest_pages(Landing(spark, fetcher.folder), history)
+    fetcher.page(2, "01", body(offer("b")))
+    ingest_pages(Landing(spark, fetcher.folder), history)
+    assert rows(history.offers(), "id") == [("a",), ("b",)]
+
+
+def test_a_page_stream_begun_on_the_file_source_resumes_on_it(spark, tmp_path, monkeypatch):
+    fetcher, history = Fetcher(tmp_path / "landing"), History(spark, tmp_path / "history")
+    fetcher.page(1, "01", body(offer("a")))
+    with monkeypatch.context() as patched:
+        patched.setattr(Landing, "is_listed_by_tasks", lambda _: False)
+        ingest_pages(Landing(spark, fetcher.folder), history)
+    fetcher.page(2, "01", body(offer("b")))
+    ingest_pages(Landing(spark, fetcher.folder), history)
+    assert rows(history.offers(), "id") == [("a",), ("b",)]
+
+
 def test_a_run_waits_completes_or_fails_for_good(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "fetch_manifest")
     progress = RunProgress(spark, tmp_path / "progress")
