@@ -238,6 +238,16 @@ def test_closed_runs_are_listed_only_in_turn_and_late_pages_load(fetcher, histor
     assert rows(history.offers(), "id") == [("late",)] + [("on time",)] * 3
 
 
+def test_a_backlog_of_small_runs_takes_one_commit_and_its_late_page_another(fetcher, history):
+    for run in range(600):
+        fetcher.run(run)
+        fetcher.page(run, "01", body(offer("on time")))
+    assert load(fetcher, history).commit_no == 1
+    fetcher.page(599, "2A", body(offer("late")))
+    assert load(fetcher, history, closed_runs=None).commit_no == 2
+    assert rows(history.offers().groupBy("id").count()) == [("late", 1), ("on time", 600)]
+
+
 def test_the_next_fetch_starts_six_hours_before_the_mark(spark, history):
     as_of = at("2024-02-01T10:00+02:00")
     assert rows(fetch_window(history.snapshot(), as_of)) == [(None, None, None, True)]
