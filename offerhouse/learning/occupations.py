@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerhouse.functions.text import strip_accents
 from offerhouse.functions.times import instant
 from offerhouse.models.staging import OFFER_ID, current_offers
 from offerhouse.operators.joins import broadcast_if_small
 from offerhouse.operators.reuse import checkpoint, materialize
+from offerhouse.session import ship_with_tasks
 
+ship_with_tasks(__name__)
+
+OFFERS_PER_BLOCK = 25_000
+
+_PREDICTION = pa.schema(
+    {OFFER_ID: pa.string(), "predicted_rome_code": pa.string(), "confidence": pa.float64()}
+)
 _SMOOTHING = 0.0005
 # At unit length, an offer's many overlapping terms no longer make the model overconfident.
 _WEIGHTED_TERMS = ("explode(terms) AS term", "pow(size(terms), -0.5) AS weight")
@@ -74,8 +86,9 @@ def occupation_imputation(source: DataFrame, cutoff: datetime) -> DataFrame:
 def _likeliest(wanted: DataFrame, training: DataFrame, occupations: DataFrame) -> DataFrame:
     """Each offer's likeliest occupation among those that were seen with any of its terms.
 
-    The model is a table with a row for each term and occupation that occur together, and offers are
-    scored by joining it. Neither terms nor occupations are limited in number.
+    The model is a table with a row for each term and occupation that occur together. Offers are
+    scored in blocks, each of which is sent the rows of its own terms, so no pair of an offer and an
+    occupation is ever shuffled. Neither terms nor occupations are limited in number.
     """
     masses = checkpoint(
         training.selectExpr("rome_code", *_WEIGHTED_TERMS)
@@ -84,21 +97,49 @@ def _likeliest(wanted: DataFrame, training: DataFrame, occupations: DataFrame) -
     )
     (n_terms,) = masses.agg(F.count_distinct("term")).first()
     gains = masses.select("term", "rome_code", F.log1p(F.col("mass") / _SMOOTHING).alias("gain"))
-    evidence = (
-        wanted.selectExpr(OFFER_ID, "sqrt(size(terms)) AS length", *_WEIGHTED_TERMS)
-        .join(broadcast_if_small(gains), "term")
-        .groupBy(OFFER_ID, "length", "rome_code")
-        .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
-    )
     # Every term starts from the likelihood of one that the occupation never had.
-    score = F.expr(f"ln(n_offers) + gain - length * ln(mass + {_SMOOTHING * n_terms}D)")
-    scored = evidence.join(broadcast_if_small(occupations), "rome_code").withColumn("score", score)
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(OFFER_ID)))
-    return (
-        scored.withColumn("odds", odds)
-        .groupBy(OFFER_ID)
-        .agg(
-            F.expr("min(rome_code) FILTER (WHERE odds > 1 - 1e-9)").alias("predicted_rome_code"),
-            (1 / F.sum("odds")).alias("confidence"),
-        )
+    baselines = occupations.selectExpr(
+        "rome_code", "ln(n_offers) AS prior", f"ln(mass + {_SMOOTHING * n_terms}D) AS unseen"
     )
+    n_blocks = 1 + wanted.count() // OFFERS_PER_BLOCK
+    block = F.pmod(F.xxhash64(OFFER_ID), F.lit(n_blocks)).alias("block")
+    offers = wanted.select(block, OFFER_ID, "terms")
+    model = (
+        wanted.select(block, F.explode("terms").alias("term"))
+        .distinct()
+        .join(gains.hint("merge"), "term")
+        .join(broadcast_if_small(baselines), "rome_code")
+    )
+    # A block is little data and much work, so blocks are not left to be merged by their bytes.
+    left, right = (rows.repartition(n_blocks, "block").groupBy("block") for rows in (offers, model))
+    return left.cogroup(right).applyInArrow(_score_block, from_arrow_schema(_PREDICTION))
+
+
+def _score_block(offers: pa.Table, model: pa.Table) -> pa.Table:
+    """The predictions for those offers that have a term of the model."""
+    if not len(model):
+        return _PREDICTION.empty_table()
+    codes, terms = pc.unique(model["rome_code"]).sort(), pc.unique(model["term"])
+    code_nos = pc.index_in(model["rome_code"], codes).to_numpy()
+    term_nos = pc.index_in(model["term"], terms).to_numpy()
+    prior, unseen = np.zeros((2, len(codes)))
+    prior[code_nos], unseen[code_nos] = model["prior"].to_numpy(), model["unseen"].to_numpy()
+    by_term, ends = np.argsort(term_nos), np.cumsum(np.bincount(term_nos))
+    codes_of, gains_of = (
+        dict(zip(terms.to_pylist(), np.split(values[by_term], ends)))
+        for values in (code_nos, model["gain"].to_numpy())
+    )
+
+    predictions = []
+    for offer_id, own in zip(offers[OFFER_ID].to_pylist(), offers["terms"].to_pylist()):
+        if known := [term for term in own if term in codes_of]:
+            gain = np.bincount(
+                np.concatenate([codes_of[term] for term in known]),
+                np.concatenate([gains_of[term] for term in known]),
+            )
+            seen, length = np.flatnonzero(gain), len(own) ** 0.5
+            score = prior[seen] + gain[seen] / length - length * unseen[seen]
+            odds = np.exp(score - score.max())
+            likeliest = codes[seen[np.argmax(odds > 1 - 1e-9)]].as_py()
+            predictions.append(dict(zip(_PREDICTION.names, (offer_id, likeliest, 1 / odds.sum()))))
+    return pa.Table.from_pylist(predictions, _PREDICTION)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerhouse.definitions import expand
 from offerhouse.inputs import source_and_postal
-from offerhouse.learning import queries
+from offerhouse.learning import occupations, queries
 from offerhouse.learning.forecast import regional_forecast
 from offerhouse.learning.occupations import occupation_imputation
 from offerhouse.learning.offer_models import hard_to_fill_scores, salary_estimates
@@ -117,6 +117,35 @@ def test_thousands_of_occupations_are_told_apart(spark):
     assert len(predicted) == 286 and all(own == guess for _, own, guess, _ in predicted)
 
 
+def test_offers_are_not_shuffled_once_for_each_occupation(spark, awkward_export, capsys):
+    queries.occupation_imputation(spark, awkward_export).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("job_offer_id" in by and "rome_code" in by for by in shuffles)
+
+
+@pytest.mark.parametrize("offers_per_block", [1, 100])
+def test_occupation_scores_do_not_depend_on_the_blocks(spark, monkeypatch, offers_per_block):
+    def skilled(name, created, code, *wanted):
+        listed = [{"code": skill} for skill in wanted]
+        return offer(name, created, romeCode=code, intitule=None, competences=listed)
+
+    monkeypatch.setattr(occupations, "OFFERS_PER_BLOCK", offers_per_block)
+    past = [("B", "x"), ("A", "x"), ("C", "y"), ("C", "y"), ("D", "y")]
+    new = {"tie": ["x"], "unequal": ["y", "z"], "unknown": ["z"], "bare": []}
+    history = raw_rows(
+        spark,
+        *(skilled(str(n), "2024-01-02", *example) for n, example in enumerate(past)),
+        *(skilled(name, "2025-01-02", None, *wanted) for name, wanted in new.items()),
+    )
+    c, d = (n * (1 + n / 0.0005) ** 0.5**0.5 / (n + 0.001) ** 2**0.5 for n in (2, 1))
+    assert rows(occupation_imputation(history, TRAINING_CUTOFF).drop("rome_code")) == [
+        ("bare", "C", 0.4),
+        ("tie", "A", 0.5),
+        ("unequal", "C", pytest.approx(c / (c + d))),
+        ("unknown", "C", 0.4),
+    ]
+
+
 def test_the_forecast_beats_each_regions_mean(spark, sample_export):
     days = exact(sample_export, "FROM {{regional_daily_counts}}")
     means = days[days.offer_date <= "2025-01-12"].groupby("region_name").n_offers.mean()
