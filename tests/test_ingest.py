@@ -248,6 +248,23 @@ def test_a_backlog_of_small_runs_takes_one_commit_and_its_late_page_another(fetc
     assert rows(history.offers().groupBy("id").count()) == [("late", 1), ("on time", 600)]
 
 
+def test_each_commit_of_a_backlog_reads_only_its_own_reports(fetcher, history, monkeypatch):
+    gated = []
+
+    def recording(seen, runs, reports, *rest):
+        gated.append(rows(reports.select("run_id").distinct()))
+        assert not any(name.endswith(".json") for name in reports.inputFiles())
+        return load_gate(seen, runs, reports, *rest)
+
+    monkeypatch.setattr(landed, "load_gate", recording)
+    monkeypatch.setattr(landed, "RUNS_PER_COMMIT", 2)
+    for run in (1, 2, 3):
+        fetcher.run(run)
+        fetcher.page(run, "01", body(offer("a")))
+    load(fetcher, history)
+    assert gated == [[(1,), (2,)], [(3,)]] and history.offers().count() == 3
+
+
 def test_the_next_fetch_starts_six_hours_before_the_mark(spark, history):
     as_of = at("2024-02-01T10:00+02:00")
     assert rows(fetch_window(history.snapshot(), as_of)) == [(None, None, None, True)]
