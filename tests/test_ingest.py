@@ -265,6 +265,38 @@ def test_each_commit_of_a_backlog_reads_only_its_own_reports(fetcher, history, m
     assert gated == [[(1,), (2,)], [(3,)]] and history.offers().count() == 3
 
 
+def test_many_runs_are_listed_by_tasks_as_the_file_source_lists_them(spark, fetcher):
+    for run in range(-1, 20):
+        fetcher.page(run, "01", body(offer(f"é{run}")), range_start=150)
+    for department in ("a%2Fb +c", "__HIVE_DEFAULT_PARTITION__"):
+        fetcher.page(1, department, "é")
+    folder = fetcher.folder / "pages/run_id=1/departement_recherche=01"
+    for name in ("_0-1.json", ".0-2.json", "0-3.txt", "notes.json"):
+        (folder / name).write_text("{}")
+    (folder / "0-4.json").touch()
+
+    landing = Landing(spark, fetcher.folder)
+    by_tasks = landing.pages(range(-1, 30))
+    assert not any(name.endswith(".json") for name in by_tasks.inputFiles())
+    assert by_tasks.count() == 24
+    assert_rows(landing.opened_last(by_tasks), rows(landing.pages()))
+
+
+def test_tasks_open_only_the_pages_that_are_still_to_load(spark, fetcher, history):
+    fetcher.run(1)
+    fetcher.page(1, "01", body(offer("a")))
+    state, landing = load(fetcher, history), Landing(spark, fetcher.folder)
+    long_page = "{}" + " " * 3_000_000
+    for start in (0, 150, 300):
+        fetcher.page(1, "2A", long_page, start)
+
+    runs = landed.run_standings(landing.runs(), landing.manifest(), state)
+    _, pages, _ = landed.pending_work(runs, landing.pages(range(30)), state)
+    # The page has been listed by now, so an attempt to read it would fail.
+    next(fetcher.folder.glob("pages/*/*=01/*.json")).unlink()
+    assert rows(landing.opened_last(pages).selectExpr("length(body)")) == [(len(long_page),)] * 3
+
+
 def test_the_next_fetch_starts_six_hours_before_the_mark(spark, history):
     as_of = at("2024-02-01T10:00+02:00")
     assert rows(fetch_window(history.snapshot(), as_of)) == [(None, None, None, True)]
