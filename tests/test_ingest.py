@@ -307,6 +307,15 @@ def test_the_next_fetch_starts_six_hours_before_the_mark(spark, history):
     ]
 
 
+def test_a_backlog_moves_the_mark_without_the_file_source(fetcher, history, monkeypatch):
+    monkeypatch.delattr(Landing, "_page_rows")
+    for run in range(1, 21):
+        fetcher.run(run, reported=["01"] if run == 20 else Fetcher.DEPARTMENTS)
+        fetcher.page(run, "01", body(offer(str(run), f"2024-01-{run:02d}")))
+    window = fetch_window(load(fetcher, history), at("2024-02-01"))
+    assert rows(window, "min_creation_date") == [("2024-01-18T18:00:00Z",)]
+
+
 def test_a_bare_landing_folder_expects_all_departments_and_loads_nothing(spark, tmp_path, history):
     landing = Landing(spark, tmp_path)
     assert landing.departments().distinct().count() == 100
