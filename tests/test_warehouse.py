@@ -21,6 +21,7 @@ from offerhouse.plans.refresh import Warehouse, refresh
 from offerhouse.plans.target import CHECK_REPORT, Target, publish
 from offerhouse.quality.checks import ERROR, ChecksFailed, NotNull
 from offerhouse.sources.files import HadoopPath, Journal
+from offerhouse.sources.landing import Landing
 from offerhouse.sources.layout import DEV, PROD
 from tests.building import POSTAL_HEADER, Fetcher, at, body, offer, raw_rows, table, town
 from tests.comparing import assert_matches_sql, assert_rows, rows
@@ -270,3 +271,12 @@ def test_queries_take_their_parameters_from_the_command_line(spark, awkward_expo
     assert "2024-01-02" in shown and "2024-01-03" not in shown
     with pytest.raises(SystemExit):
         main([*query, "unknown=1"])
+
+
+def test_a_refresh_loads_a_backlog_without_the_file_source(site, monkeypatch):
+    monkeypatch.delattr(Landing, "_page_rows")
+    for run in range(2, 21):
+        site.fetcher.run(run)
+        site.fetcher.page(run, "2A", body(offer(str(run))))
+    site.refresh()
+    assert published(site.root, MART).num_rows == 21
