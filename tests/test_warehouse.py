@@ -280,3 +280,23 @@ def test_a_refresh_loads_a_backlog_without_the_file_source(site, monkeypatch):
         site.fetcher.page(run, "2A", body(offer(str(run))))
     site.refresh()
     assert published(site.root, MART).num_rows == 21
+
+
+def test_a_refresh_stopped_in_a_backlog_resumes_with_one_commit(site, monkeypatch):
+    history, commit = site.warehouse.history, Journal.write
+
+    def crash(journal, number, entry):
+        if str(journal.folder) == f"{history.root}/_commits":
+            raise OSError("crash made up for the test")
+        commit(journal, number, entry)
+
+    for run in range(2, 601):
+        site.fetcher.run(run)
+        site.fetcher.page(run, "2A", body(offer(str(run))))
+    with monkeypatch.context() as patched:
+        patched.setattr(Journal, "write", crash)
+        with pytest.raises(OSError, match="made up"):
+            site.refresh()
+    for _ in range(2):
+        site.refresh()
+        assert (history.snapshot().commit_no, history.offers().count()) == (1, 602)
