@@ -14,6 +14,8 @@ from offerhouse.streaming.sink import drain, has_progress
 
 # Most pages are a few kilobytes, and each commit costs several jobs and a file for each day.
 PAGES_PER_BATCH = 250_000
+# Spark's file source plans a batch with all of its names in memory.
+_PAGES_PER_FILE_SOURCE = 5000
 
 _BY_FILE_SOURCE, _BY_ARRIVALS = "pages", "arrivals"
 
@@ -46,4 +48,5 @@ def ingest_pages(
         files = arrival_stream(landing.page_files(), f"{history.root}/arrivals", pages_per_batch)
         drain(landing.pages_in(files), history, _BY_ARRIVALS, append)
     else:
-        drain(landing.page_stream(pages_per_batch), history, _BY_FILE_SOURCE, append)
+        pages = landing.page_stream(min(pages_per_batch, _PAGES_PER_FILE_SOURCE))
+        drain(pages, history, _BY_FILE_SOURCE, append)
