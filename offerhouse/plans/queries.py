@@ -49,7 +49,7 @@ def published_models(
 ) -> DataFrame:
     """Build both targets before and after a load, clear dev, and read prod as an outsider would."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.history.append(read_history(spark, data_dir))
+    warehouse.history.append(read_history(spark, data_dir), is_scan=True)
     warehouse.postal.replace(POSTAL_CODES, read_lookup(spark, data_dir))
     with HadoopPath(spark, warehouse.targets[DEV].root).as_temporary_folder():
         for target in warehouse.targets:

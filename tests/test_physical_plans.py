@@ -7,18 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerhouse.catalog import QUERIES
-from offerhouse.history.table import History
+from offerhouse.history.table import History, read_offers
 from offerhouse.history.upkeep import compact
 from offerhouse.ingest.drift import raw_offers
 from offerhouse.ingest.landed import load_landed_runs, pending_work, run_standings
 from offerhouse.ingest.pages import rejected_pages, validate_pages, validated_once
+from offerhouse.models.staging import ALL_FIELDS, latest_offers
+from offerhouse.operators import joins
 from offerhouse.operators.joins import broadcast_if_small
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.schemas import STORED_OFFER
 from offerhouse.sources.store import Draft
 from offerhouse.sources.tables import read_table
 from tests.building import Fetcher, body, offer, page, raw_rows, table
-from tests.comparing import rows
+from tests.comparing import assert_rows, rows
 
 
 @pytest.fixture
@@ -114,3 +116,43 @@ def test_compaction_shuffles_the_history_once(spark, tmp_path, monkeypatch, plan
     monkeypatch.setattr(Draft, "append", recording)
     compact(history)
     assert written == [(1, True)]
+
+
+def test_staging_a_stored_history_shuffles_no_field(spark, awkward_export, tmp_path, monkeypatch):
+    raw, plans, measured = read_table(spark, awkward_export, "offer_history"), [], joins.measured
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return measured(frame)
+
+    history = History(spark, tmp_path)
+    history.append(raw.withColumn("prime", F.lit(1).cast("long")))
+    state = history.append(raw.withColumn("prime", F.lit("x")))
+    monkeypatch.setattr(joins, "measured", recording)
+    latest = latest_offers(read_offers(state, with_position=True), *ALL_FIELDS)
+    (ranking,) = plans
+    assert "job_title" not in ranking
+    assert "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+    # Compared as text, since some coordinates are NaN.
+    assert repr(rows(latest)) == repr(rows(latest_offers(raw, *ALL_FIELDS)))
+
+
+@pytest.mark.parametrize("limit_bytes", [0, 1_000_000])
+def test_rows_are_picked_by_position_within_and_beyond_the_limit(spark, limit_bytes):
+    stored = spark.range(20_000).selectExpr("id", "struct(id % 2 AS file, id DIV 2 AS row) AS spot")
+    picked = joins.rows_at(stored, stored.where("id % 7 = 0"), "spot", limit_bytes)
+    assert sorted(row.id for row in picked.collect()) == list(range(0, 20_000, 7))
+
+
+def test_rows_that_lie_together_by_day_are_stored_without_a_shuffle(spark, tmp_path):
+    export, history = str(tmp_path / "export"), History(spark, tmp_path / "history")
+    offers = [offer("a", "2024-01-01")] * 1000 + [offer("b", "2024-01-02"), {"id": "undated"}]
+    for _ in range(2):
+        raw_rows(spark, *offers).coalesce(1).write.mode("append").parquet(export)
+    history.append(spark.read.parquet(export), is_scan=True)
+    assert_rows(
+        history.offers().groupBy("id", "date_creation").count(),
+        [("a", date(2024, 1, 1), 2000), ("b", date(2024, 1, 2), 2), ("undated", None, 2)],
+    )
+    files = [len(list(tmp_path.rglob(f"date_creation=2024-01-0{day}/*.parquet"))) for day in (1, 2)]
+    assert files == [2, 1]
