@@ -10,6 +10,7 @@ from offerhouse.catalog import QUERIES
 from offerhouse.history.table import History, read_offers
 from offerhouse.history.upkeep import compact
 from offerhouse.ingest.drift import raw_offers
+from offerhouse.ingest.gate import load_gate
 from offerhouse.ingest.landed import load_landed_runs, pending_work, run_standings
 from offerhouse.ingest.pages import rejected_pages, validate_pages, validated_once
 from offerhouse.models.staging import ALL_FIELDS, latest_offers
@@ -36,6 +37,32 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def broadcast_bytes(step):
+    """The size of all that was broadcast at or below a step of a plan that has run."""
+    name = step.nodeName()
+    if name.endswith("QueryStage"):
+        return broadcast_bytes(step.plan())
+    own = step.metrics().apply("dataSize").value() if name == "BroadcastExchange" else 0
+    below = step.children()
+    return own + sum(broadcast_bytes(below.apply(n)) for n in range(below.size()))
+
+
+def test_the_gate_broadcasts_nothing_for_departments_that_succeeded(spark):
+    runs, pages = spark.range(2000).toDF("run_id"), validate_pages(table(spark, "search_pages", []))
+
+    def sent_for(n_departments):
+        departments = spark.range(n_departments).selectExpr("string(id) AS departement_recherche")
+        manifest = spark.range(2000 * n_departments).selectExpr(
+            "id % 2000 AS run_id", "string(id DIV 2000) AS departement_recherche", "id != 7 AS ok"
+        )
+        verdicts = load_gate(pages, runs, manifest, departments)
+        refused = [row for row in verdicts.collect() if row.verdict == "failed"]
+        assert [(row.run_id, row.failed_departments) for row in refused] == [(7, "0")]
+        return broadcast_bytes(verdicts._jdf.queryExecution().executedPlan().executedPlan())
+
+    assert sent_for(100) < 1.1 * sent_for(2)
+
+
 def test_staging_shuffles_once_and_drops_repeats_first(spark, sample_export, plan_of):
     plan = plan_of(QUERIES["staged_offers"](spark, sample_export))
     steps = operators(plan)
