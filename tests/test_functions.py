@@ -65,6 +65,15 @@ def test_geolocation_is_plain_decimal_text(evaluate):
     assert evaluate(geolocation("a", "b"), "a double, b double", cases) == cases
 
 
+def test_a_geolocation_rounds_halves_up_at_any_magnitude(evaluate):
+    cases = {
+        (5e-7, -4.9e-7): "0.000001,0",
+        (48.1234565, -99.9999995): "48.123457,-100",
+        (999999.9999996, -1e20): "1000000,-100000000000000000000",
+    }
+    assert evaluate(geolocation("a", "b"), "a double, b double", cases) == cases
+
+
 def test_points_lie_on_the_globe(evaluate):
     cases = {(90.0, -180.0): True, (0.0, 1.0): True, (0.0, -0.0): False, (math.nan, 1.0): False}
     assert evaluate(is_point("a", "b"), "a double, b double", cases) == cases

@@ -57,6 +57,37 @@ def test_each_page_gets_the_first_status_that_applies(spark):
     )
 
 
+def test_only_doubtful_pages_are_checked_value_by_value(spark, monkeypatch):
+    monkeypatch.setattr("offerhouse.ingest.pages.fits", lambda *_: "false")
+    nested = {"contact": {"liens": [{"url": "x", "poids": 0.5}]}, "permis": [None, {}]}
+    places = ({"lieuTravail": {"latitude": degrees}} for degrees in (48, 48.5, None))
+    bodies = [body(offer("a", **nested), {}), body(*places), body({"id": 7}, {"id": "b"})]
+    pages = table(spark, "search_pages", (page(n, text) for n, text in enumerate(bodies)))
+    assert_rows(
+        validate_pages(pages).select("page_id", "status"), [(0, "ok"), (1, "ok"), (2, "bad_type")]
+    )
+
+
+def test_an_offer_s_neighbours_do_not_change_whether_it_fits(spark):
+    # The mistyped offers are made up for this test.
+    cases = [
+        (body({"Alternance": "oui"}, {"alternance": "oui"}), "bad_type"),
+        (body({"alternance": True}, {"Alternance": "oui"}), "ok"),
+        (body({"nombrePostes": 1}, {"nombrePostes": 1.5}), "bad_type"),
+        (body({"id": "a"}, {"id": {"n": 1}}), "bad_type"),
+        (body({"id": "a"}, {"id": 7}, {"id": True}), "ok"),
+        (body({"salaire": {}}, {"salaire": []}), "bad_type"),
+        (body({"permis": [{}, "B"]}), "bad_type"),
+        (body({"a": {"<": 1}, "nombrePostes": "deux", "z": {">": 1}}), "bad_type"),
+        (body({"a": [[[[[[1]]]]]], "date-limite": "demain"}), "ok"),
+    ]
+    pages = table(spark, "search_pages", (page(n, text) for n, (text, _) in enumerate(cases)))
+    assert_rows(
+        validate_pages(pages).select("page_id", "status"),
+        [(n, status) for n, (_, status) in enumerate(cases)],
+    )
+
+
 def test_a_search_is_capped_from_the_cap_on_and_copies_count_once(spark):
     pages = [
         page(1, body({}, {})),
