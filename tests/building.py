@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -99,6 +100,14 @@ def write_export(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def mount_table(spark: SparkSession, links: dict[str, Path]) -> str:
+    """The address of a new viewfs mount table that shows each folder under the given path."""
+    name, settings = f"t{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    for path, folder in links.items():
+        settings.set(f"fs.viewfs.mounttable.{name}.link.{path}", folder.as_uri())
+    return f"viewfs://{name}"
+
+
 class Fetcher:
     """Writes a landing folder in which departments 01 and 2A are expected."""
 

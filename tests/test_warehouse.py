@@ -23,7 +23,17 @@ from offerhouse.quality.checks import ERROR, ChecksFailed, NotNull
 from offerhouse.sources.files import HadoopPath, Journal
 from offerhouse.sources.landing import Landing
 from offerhouse.sources.layout import DEV, PROD
-from tests.building import POSTAL_HEADER, Fetcher, at, body, offer, raw_rows, table, town
+from tests.building import (
+    POSTAL_HEADER,
+    Fetcher,
+    at,
+    body,
+    mount_table,
+    offer,
+    raw_rows,
+    table,
+    town,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows
 
 AS_OF = at("2024-01-03 08:00")
@@ -300,3 +310,14 @@ def test_a_refresh_stopped_in_a_backlog_resumes_with_one_commit(site, monkeypatc
     for _ in range(2):
         site.refresh()
         assert (history.snapshot().commit_no, history.offers().count()) == (1, 602)
+
+
+def test_a_refresh_loads_a_mounted_backlog_without_the_file_source(spark, site, monkeypatch):
+    monkeypatch.delattr(Landing, "_page_rows")
+    for run in range(2, 21):
+        site.fetcher.run(run)
+        site.fetcher.page(run, "2A", body(offer(str(run))))
+    mounts = mount_table(spark, {"/landing": site.fetcher.folder})
+    refresh(spark, f"{mounts}/landing", site.postal_file, site.root, AS_OF, [HAS_OCCUPATION])
+    ids = published(site.root, MART)["job_offer_id"].to_pylist()
+    assert sorted(ids) == sorted(["a", "b", *map(str, range(2, 21))])
